@@ -1,0 +1,17 @@
+"""Join helpers that broadcast only what has a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The rows are counted first (the caller passes a small, usually already
+    materialised table); a larger table is returned unmarked so the planner
+    falls back to a shuffle join.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
