@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelcube.plans import reports
-from reelcube.plans.warehouse import ReportView
+from reelcube.plans import audits, build, reports
+from reelcube.plans.warehouse import ReportView, StarBuild, Warehouse
+from reelcube.sources import storage
 from reelcube.sources.raw import RawTables
 
 
@@ -113,3 +114,112 @@ def votes_localization_regression(spark: SparkSession, tables_dir: str) -> DataF
 
 def genre_region_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.genre_region_long(report_view(spark, tables_dir))
+
+
+# --- warehouse tables -----------------------------------------------------------
+
+
+def _written(spark: SparkSession, job: str, df: DataFrame) -> DataFrame:
+    """Write a job's table into a fresh run directory and return it read back."""
+    return storage.write_parquet(df, storage.run_dir(spark, job))
+
+
+def star(spark: SparkSession, tables_dir: str) -> StarBuild:
+    return StarBuild(raw_tables(spark, tables_dir))
+
+
+def stage_basics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _written(spark, "stage_basics", star(spark, tables_dir).staged_basics)
+
+
+def stage_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _written(spark, "stage_ratings", star(spark, tables_dir).staged_ratings)
+
+
+def stage_akas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _written(spark, "stage_akas", star(spark, tables_dir).staged_akas)
+
+
+def dim_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _written(spark, "dim_region", star(spark, tables_dir).dim_region)
+
+
+def dim_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _written(spark, "dim_language", star(spark, tables_dir).dim_language)
+
+
+def dim_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _written(spark, "dim_genre", star(spark, tables_dir).dim_genre)
+
+
+def dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _written(spark, "dim_time", star(spark, tables_dir).dim_time)
+
+
+def title_version_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star(spark, tables_dir).title_version_stats
+
+
+def dim_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _written(spark, "dim_title", star(spark, tables_dir).dim_title)
+
+
+def bridge_title_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _written(spark, "bridge_title_genre", star(spark, tables_dir).bridge_title_genre)
+
+
+def fact_film_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _written(spark, "fact_film_version", star(spark, tables_dir).fact_film_version)
+
+
+def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return build.build_warehouse(spark, raw_tables(spark, tables_dir), build.warehouse_store(spark))
+
+
+# --- audits ---------------------------------------------------------------------
+
+
+def _audit_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
+    return star(spark, tables_dir).warehouse()
+
+
+def audit_unknown_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.audit_unknown_members(_audit_warehouse(spark, tables_dir))
+
+
+def audit_orphan_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.audit_orphan_titles(_audit_warehouse(spark, tables_dir))
+
+
+def audit_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.audit_unique_keys(_audit_warehouse(spark, tables_dir))
+
+
+def audit_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.audit_not_null_columns(_audit_warehouse(spark, tables_dir))
+
+
+def audit_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.audit_foreign_keys(_audit_warehouse(spark, tables_dir))
+
+
+def audit_fact_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = raw_tables(spark, tables_dir)
+    return audits.audit_fact_count(raw, StarBuild(raw).warehouse())
+
+
+def audit_title_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = raw_tables(spark, tables_dir)
+    return audits.audit_title_values(raw, StarBuild(raw).warehouse())
+
+
+def audit_raw_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.audit_raw_keys(raw_tables(spark, tables_dir))
+
+
+def orphan_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.orphan_versions(raw_tables(spark, tables_dir))
+
+
+def duplicate_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.duplicate_versions(raw_tables(spark, tables_dir))

@@ -1,11 +1,14 @@
 """Surrogate keys, unknown members and key lookups.
 
-Dimension and fact rows get dense integer keys. A global ``row_number`` would
-pull every row through one task, so :func:`dense_keys` range-partitions on the
-ordering columns, counts each range, and adds a range's running offset to the
-row's position inside it. The result equals a global ``row_number`` over the
-same order, while every step runs in parallel and only one small table (one row
-per range) is broadcast.
+Keys are unique positive integers derived from the rows' values alone, so a
+rerun, a retried task or a different input split gives every row the same key.
+A global ``row_number`` would pull every row through one task; instead each row
+is hashed into one of ``buckets`` buckets on its ordering columns, numbered
+within its bucket, and the key interleaves bucket and position:
+``start + bucket + buckets * (position - 1)``. Rows spread evenly over the
+buckets as long as the ordering columns make rows distinct (callers add a row
+tag for that), so a hot title or a large group of copied rows never lands in
+one task. Keys are unique but not dense.
 """
 
 from __future__ import annotations
@@ -17,44 +20,76 @@ from pyspark.sql import functions as F
 
 from reelcube.operators.joins import bounded_broadcast
 
+# Number of hash buckets keys are spread over; each bucket is numbered by one task.
+KEY_BUCKETS = 4096
 
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-
-def dense_keys(
+def surrogate_keys(
     df: DataFrame,
     order_by: Sequence[str | Column],
     name: str,
     start: int = 1,
-    partitions: int | None = None,
+    buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
-    """Add ``name`` numbering the rows ``start, start+1, ...`` in ``order_by`` order.
+    """Add ``name``: a unique key of at least ``start`` for every row.
+
+    Rows that tie on every ordering column get their keys in an unspecified
+    order, so callers order by enough columns that tied rows are identical.
+    """
+    order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    bucket = F.pmod(F.xxhash64(*order), F.lit(buckets))
+    position = F.row_number().over(Window.partitionBy("_key_bucket").orderBy(*order))
+    return (
+        df.withColumn("_key_bucket", bucket)
+        .withColumn(
+            name,
+            (F.lit(start) + F.col("_key_bucket") + F.lit(buckets) * (position - F.lit(1))).cast("bigint"),
+        )
+        .drop("_key_bucket")
+    )
+
+
+# Largest run of consecutive keys handed to one row before the rows are spread.
+KEY_CHUNK_ROWS = 100_000
 
-    Rows that tie on every ordering column get consecutive numbers in an
-    unspecified order, so callers order by enough columns that ties are rows
-    whose output is identical.
+
+def expand_counted_keys(
+    df: DataFrame,
+    order_by: Sequence[str | Column],
+    count_col: str,
+    name: str,
+    start: int = 1,
+    buckets: int = KEY_BUCKETS,
+    chunk_rows: int = KEY_CHUNK_ROWS,
+) -> DataFrame:
+    """Expand rows that stand for ``count_col`` identical copies, keying each copy.
+
+    ``df`` holds distinct rows (distinct on ``order_by``) with a copy count.
+    Every copy gets its own unique key, and the keys depend only on the rows'
+    values. A row with many copies is first cut into chunks of at most
+    ``chunk_rows`` keys and the chunks are spread over all tasks before they
+    are expanded, so even a group of copies holding a third of the data is
+    expanded by many tasks in parallel.
     """
-    n = partitions or _shuffle_partitions(df)
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_key_part", F.spark_partition_id()).withColumn(
-        "_key_pos",
-        F.monotonically_increasing_id()
-        - F.shiftleft(F.col("_key_part").cast("long"), 33),
+    before = Window.partitionBy("_key_bucket").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    counts = tagged.groupBy("_key_part").agg(F.count(F.lit(1)).alias("_key_rows"))
-    before = Window.orderBy("_key_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_key_part",
-        F.coalesce(F.sum("_key_rows").over(before), F.lit(0)).alias("_key_offset"),
+    copies = F.col(count_col).cast("long")
+    placed = df.withColumn("_key_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets))).withColumn(
+        "_key_before", F.coalesce(F.sum(count_col).over(before), F.lit(0)).cast("long")
     )
-    # One row per range partition: the size is bounded by ``n``.
-    keyed = tagged.join(F.broadcast(offsets), "_key_part")
-    return keyed.withColumn(
+    chunks = placed.withColumn(
+        "_key_chunk",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((copies - 1) / F.lit(chunk_rows)).cast("long"))),
+    ).repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    first = F.col("_key_before") + F.col("_key_chunk") * F.lit(chunk_rows) + F.lit(1)
+    last = F.least(F.col("_key_before") + copies, first + F.lit(chunk_rows - 1))
+    expanded = chunks.withColumn("_key_pos", F.explode(F.sequence(first, last)))
+    return expanded.withColumn(
         name,
-        (F.lit(start) + F.col("_key_offset") + F.col("_key_pos")).cast("bigint"),
-    ).drop("_key_part", "_key_pos", "_key_offset")
+        (F.lit(start) + F.col("_key_bucket") + F.lit(buckets) * (F.col("_key_pos") - F.lit(1))).cast("bigint"),
+    ).drop("_key_bucket", "_key_before", "_key_chunk", "_key_pos", count_col)
 
 
 def with_unknown_member(
@@ -74,7 +109,7 @@ def with_unknown_member(
     others = members.where(
         F.col(natural_key).isNull() | (F.col(natural_key) != F.lit(unknown_value))
     )
-    keyed = dense_keys(others, order_by or [natural_key], key_name, start=2)
+    keyed = surrogate_keys(others, order_by or [natural_key], key_name, start=2)
     unknown = spark.createDataFrame([unknown_row], schema=members.schema).withColumn(
         key_name, F.lit(1).cast("bigint")
     )
@@ -125,7 +160,7 @@ def insert_if_absent(
         .join(existing.select(natural_key), natural_key, "left_anti")
     )
     top = existing.agg(F.coalesce(F.max(key_col), F.lit(0))).first()[0]
-    added = dense_keys(new_values, [natural_key], key_col, start=int(top) + 1).select(
+    added = surrogate_keys(new_values, [natural_key], key_col, start=int(top) + 1).select(
         key_col, natural_key, F.lit(True).alias("is_new")
     )
     kept = existing.select(key_col, natural_key, F.lit(False).alias("is_new"))

@@ -33,6 +33,12 @@ LEVEL_ONE = "Localized (1 region)"
 LEVEL_MANY = "Highly Localized (2+ regions)"
 
 
+def versions_count(condition: F.Column | None = None) -> F.Column:
+    """Number of fact rows in a group: the sum of the distinct rows' copies."""
+    copies = F.col("copies") if condition is None else F.when(condition, F.col("copies"))
+    return F.coalesce(F.sum(copies), F.lit(0)).cast("bigint")
+
+
 def localized(v: ReportView) -> DataFrame:
     return v.versions.where(~F.col("is_original_title"))
 
@@ -48,7 +54,7 @@ def top_region_languages(v: ReportView, k: int = 20) -> DataFrame:
     counts = (
         _known_codes(localized(v))
         .groupBy("region_code", "language_code")
-        .agg(F.count(F.lit(1)).alias("localized_count"))
+        .agg(versions_count().alias("localized_count"))
     )
     return (
         counts.orderBy(F.desc("localized_count"), "region_code", "language_code")
@@ -77,7 +83,7 @@ def top_regions_true(v: ReportView, k: int = 10) -> DataFrame:
     return (
         _known_codes(localized(v))
         .groupBy(F.col("region_code").alias("region_name"))
-        .agg(F.count(F.lit(1)).alias("localized_count"))
+        .agg(versions_count().alias("localized_count"))
         .orderBy(F.desc("localized_count"), "region_name")
         .limit(k)
     )
@@ -86,8 +92,8 @@ def top_regions_true(v: ReportView, k: int = 10) -> DataFrame:
 def per_title_versions(v: ReportView) -> DataFrame:
     """Per title with versions: all versions and localized versions."""
     return v.versions.groupBy("tconst").agg(
-        F.count(F.lit(1)).alias("total_versions"),
-        F.count(F.when(~F.col("is_original_title"), 1)).alias("localized_count"),
+        versions_count().alias("total_versions"),
+        versions_count(~F.col("is_original_title")).alias("localized_count"),
     )
 
 
@@ -132,7 +138,7 @@ def genre_by_region(v: ReportView, regions: Sequence[str] = MARKETS) -> DataFram
         localized(v)
         .where(F.col("region_code").isin(list(regions)))
         .groupBy("tconst", "region_code")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(versions_count().alias("n"))
     )
     genres = v.genres.where(F.col("genre_name") != F.lit(UNKNOWN_GENRE))
     return (
@@ -168,7 +174,7 @@ def genre_trend(
         .withColumn("decade", decade_of("year"))
         .where(F.col("decade").between(low, high))
         .groupBy("tconst", "decade")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(versions_count().alias("n"))
     )
     return (
         per_title.join(v.genres.where(F.col("genre_name").isin(list(genres))), "tconst", "inner")
@@ -217,7 +223,7 @@ def localization_correlation_significance(v: ReportView) -> DataFrame:
 def region_language_matrix(v: ReportView) -> DataFrame:
     """Localized versions per region and language pair, unknown members included."""
     return localized(v).groupBy("region_code", "language_code").agg(
-        F.count(F.lit(1)).alias("localized_count")
+        versions_count().alias("localized_count")
     )
 
 
@@ -234,7 +240,7 @@ def region_decade_versions(v: ReportView) -> DataFrame:
         localized(v)
         .withColumn("decade", decade_or_unknown(F.when(F.col("year") >= 0, F.col("year"))))
         .groupBy("region_code", "decade")
-        .agg(F.count(F.lit(1)).alias("localized_count"), F.countDistinct("tconst").alias("titles"))
+        .agg(versions_count().alias("localized_count"), F.countDistinct("tconst").alias("titles"))
     )
 
 
@@ -244,7 +250,7 @@ def genre_trend_all(v: ReportView) -> DataFrame:
         localized(v)
         .withColumn("decade", decade_or_unknown(F.when(F.col("year") >= 0, F.col("year"))))
         .groupBy("tconst", "decade")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(versions_count().alias("n"))
     )
     return (
         per_title.join(v.genres, "tconst", "inner")
@@ -351,11 +357,11 @@ def per_title_reach(v: ReportView) -> DataFrame:
     known_region = F.when(F.col("region_code") != F.lit(UNKNOWN_CODE), F.col("region_code"))
     known_language = F.when(F.col("language_code") != F.lit(UNKNOWN_CODE), F.col("language_code"))
     return v.versions.groupBy("tconst").agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.count(F.when(~F.col("is_original_title"), 1)).alias("localized_versions"),
+        versions_count().alias("versions"),
+        versions_count(~F.col("is_original_title")).alias("localized_versions"),
         F.countDistinct(known_region).alias("known_regions"),
         F.countDistinct(known_language).alias("known_languages"),
-        F.count(F.when(F.col("is_original_title"), 1)).alias("original_versions"),
+        versions_count(F.col("is_original_title")).alias("original_versions"),
     )
 
 
@@ -373,7 +379,7 @@ def top_titles_by_reach(v: ReportView, k: int = 100) -> DataFrame:
     """The k kept movies reaching the most known regions."""
     known_region = F.when(F.col("region_code") != F.lit(UNKNOWN_CODE), F.col("region_code"))
     reach = v.versions.groupBy("tconst").agg(
-        F.countDistinct(known_region).alias("known_regions"), F.count(F.lit(1)).alias("versions")
+        F.countDistinct(known_region).alias("known_regions"), versions_count().alias("versions")
     )
     return (
         v.titles.select("tconst", "primary_title", "num_votes", "average_rating")
@@ -428,7 +434,7 @@ def genre_region_long(v: ReportView) -> DataFrame:
         localized(v)
         .where(F.col("region_code") != F.lit(UNKNOWN_CODE))
         .groupBy("tconst", "region_code")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(versions_count().alias("n"))
     )
     counts = (
         per_title.join(v.genres, "tconst", "inner")

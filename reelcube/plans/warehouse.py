@@ -42,7 +42,7 @@ from reelcube.functions.text import (
     present,
 )
 from reelcube.operators.joins import bounded_broadcast
-from reelcube.operators.keys import dense_keys, lookup_key, with_unknown_member
+from reelcube.operators.keys import expand_counted_keys, lookup_key, surrogate_keys, with_unknown_member
 from reelcube.sources.raw import RawTables
 
 # Largest dimension broadcast to the fact without a shuffle.
@@ -210,30 +210,36 @@ DIM_TITLE_COLUMNS = [
 
 def dim_title(staged_basics: DataFrame, staged_ratings: DataFrame, stats: DataFrame) -> DataFrame:
     rows = title_rows(staged_basics, staged_ratings, stats)
-    return dense_keys(rows, ["tconst"], "title_id").select(DIM_TITLE_COLUMNS)
+    return surrogate_keys(rows, ["tconst"], "title_id").select(DIM_TITLE_COLUMNS)
 
 
 # --- versions ---------------------------------------------------------------
 
 
-def version_rows(akas: DataFrame, kept_titles: DataFrame) -> DataFrame:
-    """Versions of kept movies with their natural keys.
+def version_tuples(akas: DataFrame, kept_titles: DataFrame) -> DataFrame:
+    """Versions of kept movies as distinct natural-key rows with a ``copies`` count.
 
     ``kept_titles`` holds ``tconst`` and ``startYear`` (and optionally
     ``title_id``) of kept movies. Missing regions and languages become ``UNK``,
-    a missing or negative year -1, and a NULL original flag false.
+    a missing or negative year -1, and a NULL original flag false. Versions are
+    counted per title, region, language and flag before the join, so a title
+    with a very large number of versions sends only a few rows into it.
     """
-    extra = [c for c in ("title_id",) if c in kept_titles.columns]
-    extra += [c for c in ("_row_tag",) if c in akas.columns]
-    return akas.join(
-        kept_titles.withColumnRenamed("tconst", "titleId"), "titleId", "inner"
-    ).select(
+    counted = akas.groupBy(
         F.col("titleId").alias("tconst"),
         code_or_unknown("region").alias("region_code"),
         code_or_unknown("language").alias("language_code"),
-        year_or_unknown("startYear").alias("year"),
         F.coalesce(F.col("isOriginalTitle"), F.lit(False)).alias("is_original_title"),
+    ).agg(F.count(F.lit(1)).alias("copies"))
+    extra = [c for c in ("title_id",) if c in kept_titles.columns]
+    return counted.join(kept_titles, "tconst", "inner").select(
+        "tconst",
+        "region_code",
+        "language_code",
+        year_or_unknown("startYear").alias("year"),
+        "is_original_title",
         *extra,
+        "copies",
     )
 
 
@@ -259,22 +265,23 @@ def fact_film_version(
     dim_language_df: DataFrame,
     dim_time_df: DataFrame,
 ) -> DataFrame:
-    """One row per version of a kept movie, repeats kept, with all member keys."""
+    """One row per version of a kept movie, repeats kept, with all member keys.
+
+    Keys are looked up once per distinct version row; the copies are expanded
+    (and given their version ids) last.
+    """
     kept_titles = dim_title_df.select("tconst", "title_id").join(
         staged_basics.select("tconst", "startYear"), "tconst", "inner"
     )
-    tagged = staged_akas.withColumn("_row_tag", F.monotonically_increasing_id())
-    versions = version_rows(tagged, kept_titles)
-    versions = lookup_key(versions, dim_region_df, "region_code", "region_code", "region_id",
-                          max_broadcast_rows=MAX_BROADCAST_DIM_ROWS)
-    versions = lookup_key(versions, dim_language_df, "language_code", "language_code",
-                          "language_id", max_broadcast_rows=MAX_BROADCAST_DIM_ROWS)
-    versions = lookup_key(versions, dim_time_df, "year", "year", "time_id",
-                          max_broadcast_rows=MAX_BROADCAST_DIM_ROWS)
-    keyed = dense_keys(
-        versions,
-        ["tconst", "region_code", "language_code", "is_original_title", "_row_tag"],
-        "version_id",
+    tuples = version_tuples(staged_akas, kept_titles)
+    for natural, key, dim in (
+        ("region_code", "region_id", dim_region_df),
+        ("language_code", "language_id", dim_language_df),
+        ("year", "time_id", dim_time_df),
+    ):
+        tuples = lookup_key(tuples, dim, natural, natural, key, max_broadcast_rows=MAX_BROADCAST_DIM_ROWS)
+    keyed = expand_counted_keys(
+        tuples, ["tconst", "region_code", "language_code", "is_original_title"], "copies", "version_id"
     )
     return keyed.select(FACT_COLUMNS)
 
@@ -408,8 +415,9 @@ class ReportView:
 
     * ``titles``: kept movies -- tconst, primary_title, average_rating,
       num_votes, localization_count, num_regions, num_languages.
-    * ``versions``: fact rows -- tconst, region_code, language_code, year,
-      is_original_title.
+    * ``versions``: distinct fact rows with a ``copies`` count -- tconst,
+      region_code, language_code, year, is_original_title, copies. Reports
+      sum ``copies`` where they would count fact rows.
     * ``genres``: bridge rows -- tconst, genre_name.
     """
 
@@ -425,7 +433,7 @@ class ReportView:
         staged_akas = stage_akas(raw.title_akas, raw.title_basics)
         titles = title_rows(movies, stage_ratings(raw.title_ratings, raw.title_basics),
                             title_version_stats(staged_akas))
-        versions = version_rows(raw.title_akas, kept.select("tconst", "startYear"))
+        versions = version_tuples(raw.title_akas, kept.select("tconst", "startYear"))
         return cls(titles=titles, versions=versions, genres=movie_genres(kept))
 
     @classmethod
@@ -433,7 +441,8 @@ class ReportView:
         return cls(
             titles=wh.dim_title.drop("title_id"),
             versions=wh.fact_film_version.select(
-                "tconst", "region_code", "language_code", "year", "is_original_title"
+                "tconst", "region_code", "language_code", "year", "is_original_title",
+                F.lit(1).cast("bigint").alias("copies"),
             ),
             genres=wh.bridge_title_genre.select("tconst", "genre_name"),
         )
