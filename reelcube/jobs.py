@@ -10,11 +10,13 @@ what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelcube.plans import audits, build, reports
+from reelcube.plans import audits, build, reports, variants
+from reelcube.plans import feed as feed_plans
 from reelcube.plans.warehouse import ReportView, StarBuild, Warehouse
-from reelcube.sources import storage
-from reelcube.sources.raw import RawTables
+from reelcube.sources import feed, storage
+from reelcube.sources.raw import RawTables, read_feed_lines
 
 
 def raw_tables(spark: SparkSession, tables_dir: str) -> RawTables:
@@ -223,3 +225,181 @@ def orphan_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.duplicate_versions(raw_tables(spark, tables_dir))
+
+
+# --- deliveries -------------------------------------------------------------------
+
+
+def _load_source(spark: SparkSession, tables_dir: str, source: str, job: str) -> DataFrame:
+    lines = read_feed_lines(spark, tables_dir)
+    out = storage.run_dir(spark, job)
+    storage.write_parquet(feed.bad_records(lines, source), f"{out}/quarantine")
+    typed = feed.good_records(lines, source).drop("received_at")
+    return storage.write_parquet(typed, f"{out}/records")
+
+
+def load_title_basics_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load_source(spark, tables_dir, "title.basics", "load_title_basics_tsv")
+
+
+def load_title_akas_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load_source(spark, tables_dir, "title.akas", "load_title_akas_tsv")
+
+
+def load_title_ratings_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load_source(spark, tables_dir, "title.ratings", "load_title_ratings_tsv")
+
+
+def load_feed_files_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load whole files only: one bad line rejects its file; report every file."""
+    lines = read_feed_lines(spark, tables_dir)
+    out = storage.run_dir(spark, "load_feed_files_strict")
+    status = storage.write_parquet(feed.file_load_status(lines), f"{out}/files")
+    accepted = status.where("loaded").select("file_path")
+    for source in feed.SOURCE_FIELDS:
+        rows = feed.good_records(lines, source).join(accepted, "file_path", "left_semi")
+        storage.write_parquet(rows, f"{out}/rows/{source}")
+    return status
+
+
+def merge_feed_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = raw_tables(spark, tables_dir)
+    merged = feed_plans.merge_feed_ratings(raw.title_ratings, read_feed_lines(spark, tables_dir))
+    return _written(spark, "merge_feed_ratings", merged)
+
+
+def merge_feed_basics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = raw_tables(spark, tables_dir)
+    merged = feed_plans.merge_feed_basics(raw.title_basics, read_feed_lines(spark, tables_dir))
+    return _written(spark, "merge_feed_basics", merged)
+
+
+def merge_feed_akas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = raw_tables(spark, tables_dir)
+    merged = feed_plans.merge_feed_akas(raw.title_akas, read_feed_lines(spark, tables_dir))
+    return _written(spark, "merge_feed_akas", merged)
+
+
+def extend_dim_region_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    dim = feed_plans.extend_dim_region(raw_tables(spark, tables_dir), read_feed_lines(spark, tables_dir))
+    return _written(spark, "extend_dim_region_from_feed", dim)
+
+
+def extend_dim_language_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    dim = feed_plans.extend_dim_language(raw_tables(spark, tables_dir), read_feed_lines(spark, tables_dir))
+    return _written(spark, "extend_dim_language_from_feed", dim)
+
+
+def extend_dim_genre_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    dim = feed_plans.extend_dim_genre(raw_tables(spark, tables_dir), read_feed_lines(spark, tables_dir))
+    return _written(spark, "extend_dim_genre_from_feed", dim)
+
+
+def refresh_warehouse_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine bad lines, write the merged raw tables, then build and publish."""
+    raw = raw_tables(spark, tables_dir)
+    lines = read_feed_lines(spark, tables_dir)
+    out = storage.run_dir(spark, "refresh_warehouse_from_feed")
+    for source in feed.SOURCE_FIELDS:
+        storage.write_parquet(feed.bad_records(lines, source), f"{out}/quarantine/{source}")
+    merged = feed_plans.merged_raw(raw, lines)
+    written = RawTables(
+        storage.write_parquet(merged.title_basics, f"{out}/title_basics"),
+        storage.write_parquet(merged.title_akas, f"{out}/title_akas"),
+        storage.write_parquet(merged.title_ratings, f"{out}/title_ratings"),
+    )
+    return build.build_warehouse(spark, written, build.warehouse_store(spark))
+
+
+def incremental_fact_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = raw_tables(spark, tables_dir)
+    existing = StarBuild(raw).fact_film_version
+    refreshed = feed_plans.incremental_fact_refresh(existing, raw, read_feed_lines(spark, tables_dir))
+    return _written(spark, "incremental_fact_refresh", refreshed)
+
+
+# --- alternative models -----------------------------------------------------------
+
+
+def wide_clean_akas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return variants.wide_clean_akas(raw_tables(spark, tables_dir))
+
+
+def wide_clean_basics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return variants.wide_clean_basics(raw_tables(spark, tables_dir))
+
+
+def wide_dim_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return variants.WideModel(raw_tables(spark, tables_dir)).dim_region
+
+
+def wide_dim_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return variants.WideModel(raw_tables(spark, tables_dir)).dim_language
+
+
+def wide_dim_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return variants.WideModel(raw_tables(spark, tables_dir)).dim_genre
+
+
+def wide_dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return variants.WideModel(raw_tables(spark, tables_dir)).dim_time
+
+
+def wide_version_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return variants.WideModel(raw_tables(spark, tables_dir)).version_stats
+
+
+def wide_fact_localization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return variants.WideModel(raw_tables(spark, tables_dir)).fact_localization()
+
+
+def wide_fact_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model = variants.WideModel(raw_tables(spark, tables_dir))
+    fact = storage.write_parquet(model.fact_localization(), storage.run_dir(spark, "wide_fact_localization"))
+    return model.fact_genre(fact)
+
+
+def build_wide_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the wide model's six tables as one publication, apart from the main warehouse."""
+    model = variants.WideModel(raw_tables(spark, tables_dir))
+    store = storage.storage_root(spark) + "/wide_model"
+    build_id = storage.new_run_id()
+    location = f"{store}/builds/{build_id}"
+    written = {
+        "dim_region": storage.write_parquet(model.dim_region, f"{location}/dim_region"),
+        "dim_language": storage.write_parquet(model.dim_language, f"{location}/dim_language"),
+        "dim_genre": storage.write_parquet(model.dim_genre, f"{location}/dim_genre"),
+        "dim_time": storage.write_parquet(model.dim_time, f"{location}/dim_time"),
+    }
+    written["fact_localization"] = storage.write_parquet(model.fact_localization(), f"{location}/fact_localization")
+    written["fact_genre"] = storage.write_parquet(
+        model.fact_genre(written["fact_localization"]), f"{location}/fact_genre"
+    )
+    storage.publish(spark, store, build_id, location, {t: df.count() for t, df in written.items()})
+    return build.published_counts(spark, store)
+
+
+def _sentinel_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
+    return star(spark, tables_dir).warehouse()
+
+
+def sentinel_dims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    dims = variants.sentinel_dims(_sentinel_warehouse(spark, tables_dir))
+    out = storage.run_dir(spark, "sentinel_dims")
+    for dimension in ("region", "language", "genre", "time"):
+        storage.write_parquet(dims.where(F.col("dimension") == dimension), f"{out}/dim_{dimension}")
+    return spark.read.schema(dims.schema).parquet(*[f"{out}/dim_{d}" for d in ("region", "language", "genre", "time")])
+
+
+def sentinel_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return variants.sentinel_fact(_sentinel_warehouse(spark, tables_dir))
+
+
+def sentinel_genre_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _sentinel_warehouse(spark, tables_dir)
+    return variants.sentinel_genre_bridge(variants.sentinel_fact(wh), wh)
+
+
+def model_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = raw_tables(spark, tables_dir)
+    return variants.model_reconciliation(raw, StarBuild(raw).dim_title)
