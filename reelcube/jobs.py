@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcube.plans import audits, build, reports, variants
+from reelcube.plans import approx, audits, build, layout, models, reports, variants, version_text
 from reelcube.plans import feed as feed_plans
 from reelcube.plans.warehouse import ReportView, StarBuild, Warehouse
 from reelcube.sources import feed, storage
@@ -403,3 +403,60 @@ def sentinel_genre_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = raw_tables(spark, tables_dir)
     return variants.model_reconciliation(raw, StarBuild(raw).dim_title)
+
+
+# --- version text, approximations, models and layouts ----------------------------
+
+
+def translated_title_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return version_text.translated_title_share(raw_tables(spark, tables_dir))
+
+
+def version_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return version_text.version_type_counts(raw_tables(spark, tables_dir))
+
+
+def original_version_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return version_text.original_version_anomalies(raw_tables(spark, tables_dir))
+
+
+def approx_distinct_regions_per_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_regions_per_title(raw_tables(spark, tables_dir))
+
+
+def approx_distinct_movies_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_movies_per_region(report_view(spark, tables_dir))
+
+
+def approx_top_region_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_region_languages(report_view(spark, tables_dir))
+
+
+def approx_vote_quantiles_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_vote_quantiles_by_level(report_view(spark, tables_dir))
+
+
+def approx_versions_per_movie_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_versions_per_movie_quantiles(report_view(spark, tables_dir))
+
+
+def votes_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = raw_tables(spark, tables_dir)
+    return models.votes_prediction_model(raw, ReportView.from_raw(raw))
+
+
+def rating_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = raw_tables(spark, tables_dir)
+    return models.rating_prediction_model(raw, ReportView.from_raw(raw))
+
+
+def localized_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact = star(spark, tables_dir).fact_film_version
+    return layout.write_localized_subset(fact, storage.run_dir(spark, "localized_subset"))
+
+
+def fact_layout_for_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run_id = storage.new_run_id()
+    location = storage.run_dir(spark, "fact_layout_for_reports", run_id)
+    suffix = run_id.replace("-", "_")
+    return layout.write_report_layout(spark, star(spark, tables_dir).warehouse(), location, suffix)
