@@ -17,6 +17,7 @@ from reelcube.plans import feed as feed_plans
 from reelcube.plans.warehouse import ReportView, StarBuild, Warehouse
 from reelcube.sources import feed, storage
 from reelcube.sources.raw import RawTables, read_feed_lines
+from reelcube.streaming import feed_stream
 
 
 def raw_tables(spark: SparkSession, tables_dir: str) -> RawTables:
@@ -460,3 +461,42 @@ def fact_layout_for_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     location = storage.run_dir(spark, "fact_layout_for_reports", run_id)
     suffix = run_id.replace("-", "_")
     return layout.write_report_layout(spark, star(spark, tables_dir).warehouse(), location, suffix)
+
+
+# --- streams ---------------------------------------------------------------------------
+
+
+def _feed_path(tables_dir: str) -> str:
+    """The delivered lines as a streaming source path.
+
+    A streaming file source watches a directory or a glob pattern; here the
+    lines are one Parquet file, so it is named by a glob matching only itself.
+    """
+    return f"{tables_dir.rstrip('/')}/[f]eed_lines.parquet"
+
+
+def stream_ratings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_stream.stream_ratings_upsert(
+        spark, _feed_path(tables_dir), raw_tables(spark, tables_dir).title_ratings,
+        storage.run_dir(spark, "stream_ratings_upsert"),
+    )
+
+
+def stream_feed_validation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_stream.stream_feed_validation_counts(
+        spark, _feed_path(tables_dir), storage.run_dir(spark, "stream_feed_validation_counts")
+    )
+
+
+def stream_new_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_stream.stream_new_titles(
+        spark, _feed_path(tables_dir), raw_tables(spark, tables_dir).title_basics,
+        storage.run_dir(spark, "stream_new_titles"),
+    )
+
+
+def stream_localized_counts_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_stream.stream_localized_counts_by_region(
+        spark, _feed_path(tables_dir), raw_tables(spark, tables_dir).title_akas,
+        storage.run_dir(spark, "stream_localized_counts_by_region"),
+    )

@@ -67,31 +67,53 @@ def _typed(value: Column, kind: str) -> Column:
     return F.when(word.isin(TRUE_WORDS), F.lit(True)).when(word.isin(FALSE_WORDS), F.lit(False))
 
 
-def parse_records(feed_lines: DataFrame, source: str) -> DataFrame:
-    """Every non-header line of ``source`` with typed fields and a ``bad_reason``.
-
-    ``bad_reason`` is NULL for a good record; the typed fields of a bad record
-    are not meaningful.
-    """
+def _fields_and_reason(source: str) -> tuple[list[Column], Column]:
+    """Typed field columns and the bad-record reason, read from the ``_parts`` column."""
     fields = SOURCE_FIELDS[source]
-    records = feed_lines.where((F.col("source") == F.lit(source)) & (F.col("line_no") != F.lit(1)))
-    parts = F.split(F.col("line"), "\t", -1)
-    with_parts = records.withColumn("_parts", parts)
     typed, problems = [], []
     for i, (name, kind) in enumerate(fields):
         raw = F.get(F.col("_parts"), i)
         is_null = raw == F.lit(NULL_TOKEN)
         value = F.when(~is_null, unescape_field(raw))
-        column = _typed(value, kind).alias(name)
-        typed.append(column)
+        typed.append(_typed(value, kind).alias(name))
         if kind != "text":
             problems.append(F.when(~is_null & _typed(value, kind).isNull(), F.lit(f"bad {name}")))
     count_problem = F.when(
         F.size("_parts") != F.lit(len(fields)),
         F.concat(F.lit(f"expected {len(fields)} fields, got "), F.size("_parts").cast("string")),
     )
-    reason = F.coalesce(count_problem, *problems).alias("bad_reason")
-    return with_parts.select(*RECORD_COLUMNS, "line", *typed, reason)
+    return typed, F.coalesce(count_problem, *problems)
+
+
+def parse_records(feed_lines: DataFrame, source: str) -> DataFrame:
+    """Every non-header line of ``source`` with typed fields and a ``bad_reason``.
+
+    ``bad_reason`` is NULL for a good record; the typed fields of a bad record
+    are not meaningful.
+    """
+    records = feed_lines.where((F.col("source") == F.lit(source)) & (F.col("line_no") != F.lit(1)))
+    typed, reason = _fields_and_reason(source)
+    return records.withColumn("_parts", F.split(F.col("line"), "\t", -1)).select(
+        *RECORD_COLUMNS, "line", *typed, reason.alias("bad_reason")
+    )
+
+
+def line_status(feed_lines: DataFrame) -> DataFrame:
+    """Every line of any source with ``is_data`` (not a header) and ``is_bad``."""
+    reason = F.lit(None).cast("string")
+    for source in SOURCE_FIELDS:
+        _, source_reason = _fields_and_reason(source)
+        reason = F.when(F.col("source") == F.lit(source), source_reason).otherwise(reason)
+    is_data = F.col("line_no") != F.lit(1)
+    return feed_lines.withColumn("_parts", F.split(F.col("line"), "\t", -1)).select(
+        "file_path",
+        "line_no",
+        "source",
+        "snapshot_at",
+        "received_at",
+        is_data.alias("is_data"),
+        (is_data & reason.isNotNull()).alias("is_bad"),
+    )
 
 
 def good_records(feed_lines: DataFrame, source: str) -> DataFrame:
@@ -111,22 +133,13 @@ def bad_records(feed_lines: DataFrame, source: str) -> DataFrame:
 
 def file_load_status(feed_lines: DataFrame) -> DataFrame:
     """Per delivered file: data lines, bad lines and whether the whole file loads."""
-    parsed = None
-    for source in SOURCE_FIELDS:
-        part = parse_records(feed_lines, source).select(
-            "file_path", F.lit(source).alias("source"), F.col("bad_reason").isNotNull().alias("_bad")
-        )
-        parsed = part if parsed is None else parsed.unionByName(part)
-    headers = feed_lines.where(F.col("line_no") == F.lit(1)).select(
-        "file_path", "source", F.lit(None).cast("boolean").alias("_bad")
-    )
     return (
-        parsed.unionByName(headers)
+        line_status(feed_lines)
         .groupBy("file_path")
         .agg(
             F.first("source").alias("source"),
-            F.count("_bad").alias("data_lines"),
-            F.count(F.when(F.col("_bad"), 1)).alias("bad_lines"),
+            F.count(F.when(F.col("is_data"), 1)).alias("data_lines"),
+            F.count(F.when(F.col("is_bad"), 1)).alias("bad_lines"),
         )
         .withColumn("loaded", F.col("bad_lines") == F.lit(0))
         .withColumn("rows_loaded", F.when(F.col("loaded"), F.col("data_lines")).otherwise(F.lit(0)).cast("bigint"))
