@@ -1,4 +1,4 @@
-, per_title AS (
+, movie_counts AS (
   SELECT titleId AS tconst, count(*) AS n,
          count(*) FILTER (WHERE isOriginalTitle = false) AS flag_false,
          count(*) FILTER (WHERE isOriginalTitle IS NOT TRUE) AS not_true
@@ -13,5 +13,5 @@ SELECT m.tconst,
        p.flag_false AS wide_localization,
        CAST(CASE WHEN t.tconst IS NOT NULL THEN COALESCE(p.not_true, 0) ELSE 0 END AS BIGINT) AS main_localized
 FROM movies m
-LEFT JOIN per_title p ON p.tconst = m.tconst
+LEFT JOIN movie_counts p ON p.tconst = m.tconst
 LEFT JOIN titles t ON t.tconst = m.tconst
