@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from helpers import assert_same_rows, duckdb_rows, normalized
+from helpers import assert_same_rows, normalized
 from reelcube import jobs
 from reelcube.plans.reference_sql import reference_sql
 
@@ -85,13 +85,7 @@ def test_fact_keys_do_not_depend_on_partitioning(spark):
                                   "orphan_versions", "duplicate_versions"])
 def test_audits_match_reference_sql(spark, name, scale):
     d = data_dir(scale)
-    got = getattr(jobs, name)(spark, d)
-    if name == "audit_raw_keys":
-        cols, want = duckdb_rows(d, reference_sql(name))
-        got_rows = {r["check"]: (r["expected"], r["actual"], r["passed"]) for r in got.collect()}
-        assert got_rows == {c: (e, a, a == e) for c, e, a in want}
-    else:
-        assert_same_rows(got, d, reference_sql(name))
+    assert_same_rows(getattr(jobs, name)(spark, d), d, reference_sql(name))
 
 
 @pytest.mark.parametrize("scale", SCALES)
