@@ -36,6 +36,7 @@ IDENTITY_TERMS = (
 )
 SAMPLE_ROWS = 20_000
 MAX_WORDS = 1_000
+BLOCK_ROWS = 1_000  # that training holds as numbers at a time
 MIN_CHI_SQUARE = 30.0  # chance alone hardly reaches it among millions of words
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 6)  # letters
@@ -72,25 +73,33 @@ def fit_weights(
     change of groups adds to and takes from a sentence's words; its squared score
     change counts ``fairness`` times.
     """
-    x = np.hstack([features, np.ones((len(features), 1))])
-    penalty = ridge * np.eye(x.shape[1])
+    size = features.shape[1]
+    penalty = ridge * np.eye(size + 1)
     penalty[-1, -1] = 1e-6
     penalty[:-1, :-1] += fairness * swaps.T @ swaps
-    weights = np.zeros(x.shape[1])
+    weights = np.zeros(size + 1)
+    blocks = [slice(at, at + BLOCK_ROWS) for at in range(0, len(features), BLOCK_ROWS)]
+
+    def logits(w: np.ndarray) -> np.ndarray:
+        return np.concatenate([features[rows] @ w[:-1] + w[-1] for rows in blocks])
 
     def loss(w: np.ndarray) -> float:
-        z = x @ w
+        z = logits(w)
         return float(np.logaddexp(0, z).sum() - toxic @ z + w @ penalty @ w / 2)
 
     now = loss(weights)
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-(x @ weights)))
-        gradient = x.T @ (p - toxic) + penalty @ weights
-        move = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + penalty, gradient)
-        size = 1.0
-        while (after := loss(weights - size * move)) > now and size > 1e-6:
-            size /= 2
-        weights = weights - size * move
+        p = 1 / (1 + np.exp(-logits(weights)))
+        gradient, curvature = penalty @ weights, penalty.copy()
+        for rows in blocks:
+            x = np.hstack([features[rows], np.ones((len(features[rows]), 1))])
+            gradient += x.T @ (p - toxic)[rows]
+            curvature += x.T @ (x * (p * (1 - p))[rows, None])
+        move = np.linalg.solve(curvature, gradient)
+        length = 1.0
+        while (after := loss(weights - length * move)) > now and length > 1e-6:
+            length /= 2
+        weights = weights - length * move
         if now - after < 1e-9 * max(1.0, abs(now)):
             break
         now = after
@@ -151,9 +160,9 @@ def train_toxicity_model(
     finally:
         sample.unpersist()
     column = {w: k for k, w in enumerate(words)}
-    present = np.zeros((len(rows), len(words)))
+    present = np.zeros((len(rows), len(words)), bool)
     for k, row in enumerate(rows):
-        present[k, [column[w] for w in row.words]] = 1
+        present[k, [column[w] for w in row.words]] = True
     swaps = counterfactual_swaps((row.words for row in rows), groups, column)
     weights = fit_weights(present, np.array([row.toxic for row in rows], float), swaps, fairness)
     return ToxicityModel({w: float(weights[k]) for w, k in column.items() if weights[k]}, float(weights[-1]))
