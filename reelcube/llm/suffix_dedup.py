@@ -253,7 +253,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         find, f"doc_id {id_type}, version int, place int, gram long, context long"
     )
     marks = write_parquet(marks, f"{folder}/anchors")
-    repeated = marks.groupBy("gram").count().where("count > 1")
+    # Stored, so that the join deals out both sides anew and can split a very common one.
+    repeated = write_parquet(marks.groupBy("gram").count().where("count > 1").select("gram"), f"{folder}/grams")
     live = write_parquet(marks.join(repeated, "gram", "left_semi"), f"{folder}/repeated")
 
     distinct = live.groupBy("gram", "context").agg(
@@ -266,15 +267,13 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     def same_row(left: str, right: str):
         return F.expr(f"{left}.doc_id <=> {right}.doc_id and {left}.version <=> {right}.version")
 
-    # Copies of a row would send its suffixes twice.
+    # Copies of a row send its suffixes twice, which yields the same spans twice.
     senders = texts.alias("t").join(to_send.alias("s"), same_row("t", "s")).select("t.text", "s.marks")
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     reach = (
         senders.mapInArrow(_runs(buckets), RUN_SCHEMA)
         .groupBy("bucket")
         .applyInArrow(_merge_bucket, "gram long, context long, farthest long, nearest long")
-        .groupBy("gram", "context")
-        .agg(F.max("farthest").alias("farthest"), F.min("nearest").alias("nearest"))
     )
     span = F.struct((F.col("place") - F.col("farthest")).alias("a"), (F.col("place") - F.col("nearest") + PASSAGE).alias("b"))
     spans = live.join(reach, ["gram", "context"]).groupBy("doc_id", "version").agg(F.collect_set(span).alias("spans"))
