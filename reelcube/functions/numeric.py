@@ -47,6 +47,13 @@ def pearson(x: str | Column, y: str | Column) -> Column:
     """
     x, y = col(x).cast("double"), col(y).cast("double")
     x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
-    denom = F.stddev_pop(x) * F.stddev_pop(y)
+    # Merged partial sums give a constant a tiny deviation, so its extremes are compared.
+    denom = F.when(varies(x) & varies(y), F.stddev_pop(x) * F.stddev_pop(y))
     r = F.try_divide(F.covar_pop(x, y), F.when(denom > 0, denom))
-    return F.when(F.count(x) >= 2, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    # least and greatest pass over nulls.
+    return F.when((F.count(x) >= 2) & r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+
+
+def varies(x: str | Column) -> Column:
+    """Whether a value takes more than one number, as an aggregate."""
+    return F.min(col(x)) < F.max(col(x))

@@ -8,6 +8,7 @@ helper from the regularised incomplete beta function,
 from __future__ import annotations
 
 import math
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import Column
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _TINY = 1e-300
+# Far beyond the steps needed, which grow with the root of the degrees of freedom.
+MAX_STEPS = 10_000_000
 
 
 def _beta_continued_fraction(a: float, b: float, x: float) -> float:
@@ -24,7 +27,7 @@ def _beta_continued_fraction(a: float, b: float, x: float) -> float:
     d = 1.0 - qab * x / qap
     d = 1.0 / (d if abs(d) > _TINY else _TINY)
     h = d
-    for m in range(1, 10_000):
+    for m in count(1):
         m2 = 2 * m
         for aa in (
             m * (b - m) * x / ((qam + m2) * (a + m2)),
@@ -36,9 +39,10 @@ def _beta_continued_fraction(a: float, b: float, x: float) -> float:
             c = c if abs(c) > _TINY else _TINY
             step = d * c
             h *= step
-        if abs(step - 1.0) < 1e-15:
-            break
-    return h
+        if abs(step - 1.0) < 4e-16:
+            return h
+        if m > MAX_STEPS:
+            raise ArithmeticError(f"no convergence for a={a}, b={b}, x={x}")
 
 
 def regularized_incomplete_beta(a: float, b: float, x: float) -> float:

@@ -179,6 +179,14 @@ def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build.build_warehouse(spark, raw_tables(spark, tables_dir), build.warehouse_store(spark))
 
 
+def localization_share_by_region_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.localization_share_by_region_decade(report_view(spark, tables_dir))
+
+
+def feed_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_plans.delivery_lag(read_feed_lines(spark, tables_dir))
+
+
 # --- audits ---------------------------------------------------------------------
 
 

@@ -18,7 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcube.operators.joins import bounded_broadcast
 
 # Number of hash buckets keys are spread over; each bucket is numbered by one task.
 KEY_BUCKETS = 4096
@@ -124,17 +123,14 @@ def lookup_key(
     dim_natural_col: str,
     key_col: str,
     unknown_key: int | None = 1,
-    max_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Replace a natural value with its dimension key; a miss gets ``unknown_key``.
 
-    The dimension is broadcast only after its row count has been checked;
-    beyond ``max_broadcast_rows`` the lookup is a shuffle join.
+    Spark broadcasts the dimension when its measured size allows that.
     """
     lookup = dim.select(
         F.col(dim_natural_col).alias("_lookup_value"), F.col(key_col).alias("_lookup_key")
     )
-    lookup = bounded_broadcast(lookup, max_broadcast_rows)
     joined = df.join(lookup, df[natural_col] == lookup["_lookup_value"], "left")
     key = F.col("_lookup_key")
     if unknown_key is not None:

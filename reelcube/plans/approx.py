@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcube.plans.reports import localized, voted_films_by_level
-from reelcube.plans.warehouse import ReportView
+from reelcube.plans.warehouse import ReportView, is_movie
 from reelcube.sources.raw import RawTables
-from reelcube.plans.version_text import movie_versions
 
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
+# Sketches of 2^14 registers err by under one percent.
+SKETCH_BITS = 14
 # Accuracy parameter of the quantile summaries (rank error about 1 / accuracy).
 QUANTILE_ACCURACY = 10_000
 # Counters kept by each task for heavy pairs, and the share of N reported.
@@ -32,9 +33,12 @@ PAIR_SUMMARY_SCHEMA = "region_code string, language_code string, approx_count lo
 
 
 def approx_distinct_regions_per_title(raw: RawTables) -> DataFrame:
-    return movie_versions(raw).groupBy(F.col("titleId").alias("tconst")).agg(
-        F.approx_count_distinct("region", DISTINCT_RSD).alias("approx_regions")
+    """Approximate number of regions per movie; a sketch stays small for the few regions of most."""
+    regions = F.hll_sketch_estimate(F.hll_sketch_agg("region", F.lit(SKETCH_BITS)))
+    per_title = raw.title_akas.groupBy(F.col("titleId").alias("tconst")).agg(
+        F.coalesce(regions, F.lit(0)).cast("bigint").alias("approx_regions")
     )
+    return per_title.join(raw.title_basics.where(is_movie()), "tconst", "left_semi")
 
 
 def approx_distinct_movies_per_region(v: ReportView) -> DataFrame:

@@ -11,7 +11,7 @@ restarted run never applies a delivery twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcube.functions.text import genre_tokens, present
@@ -153,3 +153,51 @@ def incremental_fact_refresh(existing_fact: DataFrame, raw: RawTables, feed_line
     )
     unchanged = existing_fact.join(touched, "tconst", "left_anti")
     return unchanged.select(INCREMENTAL_COLUMNS).unionByName(fresh.select(INCREMENTAL_COLUMNS))
+
+
+LAG_SHARES = {"p50_delay": 500, "p90_delay": 900, "p99_delay": 990, "p999_delay": 999}  # per mille
+
+
+def delivery_lag(feed_lines: DataFrame) -> DataFrame:
+    """How long each delivery's lines took to land, in seconds, to size the late-line window.
+
+    A quantile is the smallest delay within which its share of the lines landed. Lines are
+    first counted by the hour, which shows the hour each quantile lies in; only the delays
+    of those hours are put in order.
+    """
+    delay = (F.unix_micros("received_at") - F.unix_micros("snapshot_at")) / 1_000_000
+    delays = (
+        feed_lines.where("line_no != 1")
+        .groupBy("snapshot_at", delay.alias("delay"))
+        .agg(F.count("*").alias("n"))
+        .withColumn("hour", F.floor(F.col("delay") / 3600))
+    )
+    hours = delays.groupBy("snapshot_at", "hour").agg(
+        F.sum("n").alias("n"), F.min("delay").alias("least"), F.max("delay").alias("most")
+    )
+    delivery = Window.partitionBy("snapshot_at")
+    so_far = delivery.orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    placed = (
+        hours.withColumn("before", F.sum("n").over(so_far) - F.col("n"))
+        .withColumn("lines", F.sum("n").over(delivery))
+        .withColumn("min_delay", F.min("least").over(delivery))
+        .withColumn("max_delay", F.max("most").over(delivery))
+    )
+    asked = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(share).alias("share")) for name, share in LAG_SHARES.items()])
+    rank = F.expr("(lines * q.share + 999) div 1000")
+    wanted = (
+        placed.withColumn("q", F.explode(asked))
+        .withColumn("rank", rank)
+        .where("rank > before and rank <= before + n")
+        .select("snapshot_at", "hour", "lines", "min_delay", "max_delay", "before", F.col("q.name").alias("name"), "rank")
+    )
+    within = Window.partitionBy("snapshot_at", "hour").orderBy("delay").rowsBetween(Window.unboundedPreceding, 0)
+    needed = delays.join(wanted.select("snapshot_at", "hour").distinct(), ["snapshot_at", "hour"], "left_semi")
+    ranked = needed.withColumn("up_to", F.sum("n").over(within)).select("snapshot_at", "hour", "delay", "up_to")
+    found = ranked.join(wanted, ["snapshot_at", "hour"]).where("before + up_to >= rank")
+    return found.groupBy("snapshot_at").agg(
+        F.first("lines").alias("lines"),
+        F.first("min_delay").alias("min_delay"),
+        *[F.min(F.when(F.col("name") == name, F.col("delay"))).alias(name) for name in LAG_SHARES],
+        F.first("max_delay").alias("max_delay"),
+    )

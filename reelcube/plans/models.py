@@ -23,6 +23,8 @@ from reelcube.sources.raw import RawTables
 
 # One movie in this many is held out for evaluation.
 HOLDOUT_MODULUS = 5
+# No genre is left out of the vocabulary.
+ALL_GENRES = 2**31 - 1
 NUMERIC_FEATURES = [
     "localization_count",
     "num_regions",
@@ -70,7 +72,7 @@ def movie_features(raw: RawTables, v: ReportView) -> DataFrame:
 def _fit_and_score(data: DataFrame, label: str, numeric: list[str]) -> DataFrame:
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="genre_tokens", outputCol="genre_vec", binary=True),
+            CountVectorizer(inputCol="genre_tokens", outputCol="genre_vec", binary=True, vocabSize=ALL_GENRES),
             VectorAssembler(inputCols=numeric + ["genre_vec"], outputCol="features"),
             LinearRegression(featuresCol="features", labelCol=label, regParam=0.01, elasticNetParam=0.0),
         ]

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcube.functions.numeric import decade_of, decade_or_unknown, pearson
+from reelcube.functions.numeric import decade_of, decade_or_unknown, pearson, varies
 from reelcube.functions.stats import correlation_t_test
 from reelcube.functions.text import UNKNOWN_CODE, UNKNOWN_GENRE
 from reelcube.plans.warehouse import ReportView
@@ -244,6 +244,20 @@ def region_decade_versions(v: ReportView) -> DataFrame:
     )
 
 
+def localization_share_by_region_decade(v: ReportView) -> DataFrame:
+    """Share of localized versions per region and decade, to see when a market started localizing.
+
+    Regions and decades without a localized version stay, with share 0.
+    """
+    localized_copies = F.when(~F.col("is_original_title"), F.col("copies")).otherwise(0)
+    return (
+        v.versions.withColumn("decade", decade_or_unknown(F.when(F.col("year") >= 0, F.col("year"))))
+        .groupBy("region_code", "decade")
+        .agg(versions_count().alias("versions"), F.sum(localized_copies).cast("bigint").alias("localized_versions"))
+        .withColumn("localized_share", F.col("localized_versions") / F.col("versions"))
+    )
+
+
 def genre_trend_all(v: ReportView) -> DataFrame:
     """Localized versions and movies per decade and genre, over all decades and genres."""
     per_title = (
@@ -410,14 +424,16 @@ def votes_localization_regression(v: ReportView) -> DataFrame:
         F.var_pop("y").alias("vy"),
         F.avg("x").alias("mx"),
         F.avg("y").alias("my"),
+        varies("x").alias("x_varies"),
+        varies("y").alias("y_varies"),
     )
-    ok = (F.col("n") >= 2) & (F.col("vx") > 0)
+    ok = (F.col("n") >= 2) & F.col("x_varies")
     slope = F.when(ok, F.col("cxy") / F.col("vx"))
     return m.select(
         "n",
         slope.alias("slope"),
         F.when(ok, F.col("my") - slope * F.col("mx")).alias("intercept"),
-        F.when(ok & (F.col("vy") > 0), F.col("cxy") * F.col("cxy") / (F.col("vx") * F.col("vy"))).alias(
+        F.when(ok & F.col("y_varies"), F.col("cxy") * F.col("cxy") / (F.col("vx") * F.col("vy"))).alias(
             "r_squared"
         ),
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelcube.functions.numeric import narrow_rating
 from reelcube.functions.text import split_list
 from reelcube.operators.keys import expand_counted_keys, lookup_key, surrogate_keys
-from reelcube.plans.warehouse import MAX_BROADCAST_DIM_ROWS, Warehouse, is_movie, movie_ids
+from reelcube.plans.warehouse import Warehouse, is_movie, movie_ids
 from reelcube.sources.raw import RawTables
 
 # Key and name of every unknown member in the sentinel model.
@@ -113,7 +113,7 @@ class WideModel:
     def fact_localization(self) -> DataFrame:
         """One row per version of a wide movie, with the movie's measures repeated."""
         counted = (
-            self.clean_akas.groupBy(
+            self.raw.title_akas.groupBy(
                 F.col("titleId").alias("tconst"),
                 "region",
                 "language",
@@ -127,10 +127,8 @@ class WideModel:
         )
         stats = self.version_stats.withColumnRenamed("titleId", "tconst")
         rows = counted.join(movies, "tconst", "inner").join(ratings, "tconst", "left").join(stats, "tconst", "left")
-        rows = lookup_key(rows, self.dim_region, "region", "region_code", "region_id", unknown_key=None,
-                          max_broadcast_rows=MAX_BROADCAST_DIM_ROWS)
-        rows = lookup_key(rows, self.dim_language, "language", "language_code", "language_id", unknown_key=None,
-                          max_broadcast_rows=MAX_BROADCAST_DIM_ROWS)
+        rows = lookup_key(rows, self.dim_region, "region", "region_code", "region_id", unknown_key=None)
+        rows = lookup_key(rows, self.dim_language, "language", "language_code", "language_id", unknown_key=None)
         keyed = expand_counted_keys(rows, ["tconst", "region", "language", "is_original_title"], "copies", "fact_id")
         return keyed.select(WIDE_FACT_COLUMNS)
 

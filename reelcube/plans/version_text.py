@@ -84,9 +84,11 @@ def version_type_counts(raw: RawTables) -> DataFrame:
 
 def original_version_anomalies(raw: RawTables) -> DataFrame:
     """Movies with versions whose count of original-title rows is not exactly one."""
-    per_title = movie_versions(raw).groupBy(F.col("titleId").alias("tconst")).agg(
+    # Counted before the join, so that a title with very many versions sends one row into it.
+    per_title = raw.title_akas.groupBy(F.col("titleId").alias("tconst")).agg(
         F.count(F.lit(1)).alias("versions"),
         F.count(F.when(F.col("isOriginalTitle"), 1)).alias("original_versions"),
         F.count(F.when(F.col("isOriginalTitle").isNull(), 1)).alias("null_flags"),
     )
-    return per_title.where(F.col("original_versions") != 1)
+    anomalies = per_title.where(F.col("original_versions") != 1)
+    return anomalies.join(raw.title_basics.where(is_movie()), "tconst", "left_semi")

@@ -41,13 +41,9 @@ from reelcube.functions.text import (
     genre_tokens,
     present,
 )
-from reelcube.operators.joins import bounded_broadcast
 from reelcube.operators.keys import expand_counted_keys, lookup_key, surrogate_keys, with_unknown_member
 from reelcube.sources.raw import RawTables
 
-# Largest dimension broadcast to the fact without a shuffle.
-MAX_BROADCAST_DIM_ROWS = 2_000_000
-
 WAREHOUSE_TABLES = (
     "dim_region",
     "dim_language",
@@ -279,7 +275,7 @@ def fact_film_version(
         ("language_code", "language_id", dim_language_df),
         ("year", "time_id", dim_time_df),
     ):
-        tuples = lookup_key(tuples, dim, natural, natural, key, max_broadcast_rows=MAX_BROADCAST_DIM_ROWS)
+        tuples = lookup_key(tuples, dim, natural, natural, key)
     keyed = expand_counted_keys(
         tuples, ["tconst", "region_code", "language_code", "is_original_title"], "copies", "version_id"
     )
@@ -293,7 +289,7 @@ def bridge_title_genre(staged_basics: DataFrame, dim_title_df: DataFrame, dim_ge
     """One row per kept movie and distinct genre token; no row without genres."""
     pairs = movie_genres(kept_movies(staged_basics))
     with_title = pairs.join(dim_title_df.select("tconst", "title_id"), "tconst", "inner")
-    genre = bounded_broadcast(dim_genre_df.select("genre_name", "genre_id"), MAX_BROADCAST_DIM_ROWS)
+    genre = dim_genre_df.select("genre_name", "genre_id")
     return with_title.join(genre, "genre_name", "inner").select(BRIDGE_COLUMNS)
 
 
@@ -393,7 +389,8 @@ class StarBuild:
         return self._big(
             "fact_film_version",
             fact_film_version(
-                self.staged_akas,
+                # Versions are counted before they are joined, so unstored staging is skipped.
+                self.raw.title_akas if self._big is _pass else self.staged_akas,
                 self.staged_basics,
                 self.dim_title,
                 self.dim_region,

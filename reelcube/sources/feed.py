@@ -49,8 +49,8 @@ SOURCE_FIELDS: dict[str, list[tuple[str, str]]] = {
 TRUE_WORDS = ["1", "t", "true", "y", "yes", "on"]
 FALSE_WORDS = ["0", "f", "false", "n", "no", "off"]
 
-INT_PATTERN = r"^ *[+-]?[0-9]+ *$"
-DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+INT_PATTERN = r"^ *[+-]?[0-9]+ *\z"
+DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 RATING_TYPE = "decimal(38,18)"
 
 RECORD_COLUMNS = ["file_path", "line_no", "snapshot_at", "received_at"]

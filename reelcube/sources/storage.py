@@ -18,6 +18,7 @@ import datetime as _dt
 import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,6 +78,16 @@ MANIFEST_READ_SCHEMA = T.StructType(
 )
 
 
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one when nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def publish(spark: SparkSession, store: str, build_id: str, location: str, counts: Mapping[str, int]) -> None:
     """Make a complete build visible: write its manifest as the newest one."""
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
@@ -91,15 +102,11 @@ def publish(spark: SparkSession, store: str, build_id: str, location: str, count
 
 def published_manifest(spark: SparkSession, store: str) -> DataFrame | None:
     """Rows of the newest complete manifest, or None when nothing is published."""
-    path = f"{store}/published"
-    try:
-        manifests = spark.read.schema(MANIFEST_READ_SCHEMA).parquet(path)
-    except Exception:
-        return None
-    newest = manifests.agg(F.max("build_id")).first()[0]
+    manifests = read_if_present(spark, f"{store}/published", MANIFEST_READ_SCHEMA)
+    newest = manifests.agg(F.max(F.struct("published_at", "build_id"))).first()[0]
     if newest is None:
         return None
-    return manifests.where(F.col("build_id") == F.lit(newest))
+    return manifests.where(F.col("build_id") == F.lit(newest["build_id"]))
 
 
 def published_location(spark: SparkSession, store: str) -> str | None:

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from reelcube.functions.text import code_or_unknown, is_localized
 from reelcube.sources.feed import SOURCE_FIELDS, good_records, line_status
 from reelcube.sources.raw import FEED_LINES_SCHEMA
+from reelcube.sources.storage import read_if_present
 
 # Lines a delivery may land after its snapshot before they count as late.
 LATE_AFTER = "INTERVAL 7 DAYS"
@@ -53,13 +54,10 @@ def run_to_completion(updates: DataFrame, sink: str, checkpoint: str, prepare=No
     query.awaitTermination()
 
 
-def read_change_log(spark: SparkSession, sink: str, schema, keys: list[str]) -> DataFrame | None:
-    """Every key's row from the newest batch that changed it."""
-    try:
-        with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-        log = spark.read.schema(with_batch).parquet(sink)
-    except Exception:
-        return None
+def read_change_log(spark: SparkSession, sink: str, schema, keys: list[str]) -> DataFrame:
+    """Every key's row from the newest batch that changed it; empty before the first batch."""
+    with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    log = read_if_present(spark, sink, with_batch)
     newest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
     return log.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank", "batch_id")
 
@@ -80,10 +78,8 @@ def ratings_updates(lines: DataFrame) -> DataFrame:
     return good.groupBy("tconst").agg(F.max_by(payload, _order()).alias("r")).select("tconst", "r.*")
 
 
-def maintained_ratings(title_ratings: DataFrame, updates: DataFrame | None) -> DataFrame:
+def maintained_ratings(title_ratings: DataFrame, updates: DataFrame) -> DataFrame:
     base = title_ratings.select("tconst", "averageRating", "numVotes", F.lit(None).cast("timestamp").alias("updated_at"))
-    if updates is None:
-        return base
     return base.join(updates.select("tconst"), "tconst", "left_anti").unionByName(updates.select(RATINGS_COLUMNS))
 
 
@@ -136,17 +132,16 @@ def delivery_region_updates(lines: DataFrame) -> DataFrame:
     )
 
 
-def localized_counts_by_region(title_akas: DataFrame, deliveries: DataFrame | None) -> DataFrame:
+def localized_counts_by_region(title_akas: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Localized versions and titles per region once every delivery has replaced its titles' versions."""
     base = title_akas.groupBy("titleId", code_or_unknown("region").alias("region_code")).agg(
         F.count(F.when(is_localized("isOriginalTitle"), 1)).alias("localized")
     )
-    if deliveries is not None:
-        newest = deliveries.groupBy("titleId").agg(F.max("snapshot_at").alias("snapshot_at"))
-        current = deliveries.join(newest, ["titleId", "snapshot_at"], "left_semi").select(
-            "titleId", "region_code", "localized"
-        )
-        base = base.join(newest.select("titleId"), "titleId", "left_anti").unionByName(current)
+    newest = deliveries.groupBy("titleId").agg(F.max("snapshot_at").alias("snapshot_at"))
+    current = deliveries.join(newest, ["titleId", "snapshot_at"], "left_semi").select(
+        "titleId", "region_code", "localized"
+    )
+    base = base.join(newest.select("titleId"), "titleId", "left_anti").unionByName(current)
     return (
         base.where(F.col("localized") > 0)
         .groupBy("region_code")
@@ -171,7 +166,7 @@ def _quarantine(lines: DataFrame, source: str, location: str) -> None:
     )
 
 
-def _changes(spark: SparkSession, updates: DataFrame, location: str, keys: list[str], prepare=None) -> DataFrame | None:
+def _changes(spark: SparkSession, updates: DataFrame, location: str, keys: list[str], prepare=None) -> DataFrame:
     run_to_completion(updates, f"{location}/changes", f"{location}/_checkpoints/changes", prepare)
     schema = prepare(updates).schema if prepare else updates.schema
     return read_change_log(spark, f"{location}/changes", schema, keys)
