@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcube.plans import approx, audits, build, layout, models, reports, variants, version_text
+from reelcube.plans import approx, audits, build, history, layout, models, reports, variants, version_text
 from reelcube.plans import feed as feed_plans
 from reelcube.plans.warehouse import ReportView, StarBuild, Warehouse
 from reelcube.sources import feed, storage
-from reelcube.sources.raw import RawTables, read_feed_lines
+from reelcube.sources.raw import RawTables, read_feed_lines, read_title_withdrawals
 from reelcube.streaming import feed_stream
 
 
@@ -183,6 +183,19 @@ def localization_share_by_region_decade(spark: SparkSession, tables_dir: str) ->
     return reports.localization_share_by_region_decade(report_view(spark, tables_dir))
 
 
+def localization_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _written(spark, "localization_cube", reports.localization_cube(report_view(spark, tables_dir)))
+
+
+def local_title_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = _written(spark, "movie_names", version_text.movie_names(raw_tables(spark, tables_dir)))
+    return _written(spark, "local_title_lookup", version_text.title_lookup(names))
+
+
+def votes_growth_by_localization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.votes_growth_by_localization(report_view(spark, tables_dir), read_feed_lines(spark, tables_dir))
+
+
 def feed_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_plans.delivery_lag(read_feed_lines(spark, tables_dir))
 
@@ -191,7 +204,8 @@ def feed_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _audit_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    return star(spark, tables_dir).warehouse()
+    """The warehouse written once, so that no check computes it again."""
+    return build.build_tables(raw_tables(spark, tables_dir), storage.run_dir(spark, "audited_warehouse"))
 
 
 def audit_unknown_members(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,13 +229,11 @@ def audit_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_fact_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = raw_tables(spark, tables_dir)
-    return audits.audit_fact_count(raw, StarBuild(raw).warehouse())
+    return audits.audit_fact_count(raw_tables(spark, tables_dir), _audit_warehouse(spark, tables_dir))
 
 
 def audit_title_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = raw_tables(spark, tables_dir)
-    return audits.audit_title_values(raw, StarBuild(raw).warehouse())
+    return audits.audit_title_values(raw_tables(spark, tables_dir), _audit_warehouse(spark, tables_dir))
 
 
 def audit_raw_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -327,6 +339,30 @@ def incremental_fact_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written(spark, "incremental_fact_refresh", refreshed)
 
 
+def title_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = raw_tables(spark, tables_dir)
+    return _written(spark, "title_history", history.title_history(raw.title_basics, read_feed_lines(spark, tables_dir)))
+
+
+def apply_title_withdrawals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take withdrawn titles out of the merged tables, and publish the warehouse without them."""
+    applied = history.apply_withdrawals(
+        raw_tables(spark, tables_dir),
+        read_feed_lines(spark, tables_dir),
+        read_title_withdrawals(spark, tables_dir),
+        storage.run_dir(spark, "apply_title_withdrawals"),
+    )
+    build.build_warehouse(spark, applied.remaining, build.warehouse_store(spark))
+    return applied.report
+
+
+def warehouse_build_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the warehouse before and after deliveries and withdrawals, and compare both."""
+    build_warehouse(spark, tables_dir)
+    apply_title_withdrawals(spark, tables_dir)
+    return build.build_diff(spark, build.warehouse_store(spark))
+
+
 # --- alternative models -----------------------------------------------------------
 
 
@@ -389,7 +425,7 @@ def build_wide_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _sentinel_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    return star(spark, tables_dir).warehouse()
+    return build.build_tables(raw_tables(spark, tables_dir), storage.run_dir(spark, "sentinel_source"))
 
 
 def sentinel_dims(spark: SparkSession, tables_dir: str) -> DataFrame:

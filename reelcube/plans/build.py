@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelcube.operators.audits import union_all
 from reelcube.plans import audits
 from reelcube.plans.warehouse import WAREHOUSE_TABLES, StarBuild, Warehouse
 from reelcube.sources import storage
@@ -59,11 +60,11 @@ def build_warehouse(spark: SparkSession, raw: RawTables, store: str) -> DataFram
 
     counts = {name: df.count() for name, df in wh.tables().items()}
     storage.publish(spark, store, build_id, location, counts)
-    return published_counts(spark, store)
+    return published_counts(spark, store, build_id)
 
 
-def published_counts(spark: SparkSession, store: str) -> DataFrame:
-    manifest = storage.published_manifest(spark, store)
+def published_counts(spark: SparkSession, store: str, build_id: str | None = None) -> DataFrame:
+    manifest = storage.published_manifest(spark, store, build_id)
     return manifest.select("table_name", "row_count")
 
 
@@ -72,6 +73,60 @@ def published_warehouse(spark: SparkSession, store: str) -> Warehouse | None:
     return None if location is None else Warehouse.read(spark, location)
 
 
+# What identifies a row from build to build; generated keys don't. Fact rows have no identity.
+NATURAL_KEYS = {
+    "dim_region": ["region_code"],
+    "dim_language": ["language_code"],
+    "dim_genre": ["genre_name"],
+    "dim_time": ["year"],
+    "dim_title": ["tconst"],
+    "bridge_title_genre": ["tconst", "genre_name"],
+    "fact_film_version": [],
+}
+
+
+def table_diff(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
+    """One row: rows before and after, and how many were added, removed and changed.
+
+    Equal rows of both sides cancel out first; only what is left is matched by key.
+    Without keys, rows match when all their values are equal, each at most once.
+    """
+    columns = [c for c in before.columns if not c.endswith("_id")]
+    sides = before.select(*columns, F.lit(1).alias("old"), F.lit(0).alias("new")).unionByName(
+        after.select(*columns, F.lit(0).alias("old"), F.lit(1).alias("new"))
+    )
+    totals = sides.groupBy(*columns).agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    surplus = [F.greatest(F.col(a) - F.col(b), F.lit(0)).alias(a) for a, b in (("old", "new"), ("new", "old"))]
+    rows = totals.select(*columns, F.col("old").alias("rows_before"), F.col("new").alias("rows_after"), *surplus)
+    if keys:
+        rows = rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("rows_before", "rows_after", "old", "new")])
+        both = F.least("old", "new")
+    else:
+        both = F.lit(0)
+    counts = {
+        "rows_before": F.col("rows_before"),
+        "rows_after": F.col("rows_after"),
+        "added": F.col("new") - both,
+        "removed": F.col("old") - both,
+        "changed": both,
+    }
+    return rows.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name) for name, c in counts.items()])
+
+
+def build_diff(spark: SparkSession, store: str) -> DataFrame:
+    """Per table, what changed between the two builds published last."""
+    builds = storage.newest_builds(spark, store, 2)
+    if len(builds) < 2:
+        raise ValueError(f"{store} has fewer than two published builds to compare")
+    new, old = [Warehouse.read(spark, storage.published_location(spark, store, b)).tables() for b in builds]
+    return union_all(
+        [
+            table_diff(old[name], new[name], keys).select(F.lit(name).alias("table_name"), "*")
+            for name, keys in NATURAL_KEYS.items()
+        ]
+    )
+
+
 def warehouse_store(spark: SparkSession) -> str:
     return storage.storage_root(spark) + "/warehouse"
 
@@ -79,6 +134,7 @@ def warehouse_store(spark: SparkSession) -> str:
 __all__ = [
     "AuditFailure",
     "WAREHOUSE_TABLES",
+    "build_diff",
     "build_tables",
     "build_warehouse",
     "published_counts",

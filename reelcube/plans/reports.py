@@ -13,6 +13,7 @@ contributes a handful of rows to the join instead of all of them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -487,3 +488,24 @@ def genre_region_long(v: ReportView) -> DataFrame:
         "genre_name",
         F.coalesce("adaptation_count", F.lit(0)).cast("bigint").alias("adaptation_count"),
     )
+
+
+def localization_cube(v: ReportView) -> DataFrame:
+    """Versions, localized versions and movies by region, language, decade and genre.
+
+    Holds every combination with versions and all subtotals, where null stands for a column
+    left out. Each movie is first summed up within every combination; counting its rows then
+    counts movies, without keeping sets of ids.
+    """
+    members = ["region_code", "language_code", "decade"]
+    per_title = v.versions.groupBy(
+        "tconst", "region_code", "language_code", decade_or_unknown("year").alias("decade")
+    ).agg(versions_count().alias("versions"), versions_count(~F.col("is_original_title")).alias("localized_versions"))
+    genres = v.genres.groupBy("tconst").agg(F.collect_set("genre_name").alias("genres"))
+    # The added null genre carries the totals over genres, which count each version once.
+    genre = F.explode(F.concat(F.array(F.lit(None).cast("string")), F.coalesce("genres", F.array())))
+    rows = per_title.join(genres, "tconst", "left").withColumn("genre_name", genre)
+    sets = [["tconst", "genre_name", *kept] for n in range(4) for kept in combinations(members, n)]
+    sums = [F.sum(c).alias(c) for c in ("versions", "localized_versions")]
+    by_title = rows.groupingSets([[F.col(c) for c in s] for s in sets], "tconst", "genre_name", *members).agg(*sums)
+    return by_title.groupBy(*members, "genre_name").agg(*sums, F.count("*").alias("movies"))

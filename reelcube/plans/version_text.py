@@ -5,6 +5,7 @@ These read the raw versions (the fact keeps only codes), restricted to movies.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 import pandas as pd
@@ -17,9 +18,18 @@ from reelcube.plans.warehouse import is_kept_runtime, is_movie
 from reelcube.sources.raw import RawTables
 
 
+# The characters that Unicode counts as white space; Python's own rule adds four separators.
+WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+
+
 def normalize_title(text: str) -> str:
     """NFC, full case folding, trimmed, white space runs collapsed to one space."""
-    return " ".join(unicodedata.normalize("NFC", text).casefold().split())
+    return WHITE_SPACE.sub(" ", unicodedata.normalize("NFC", text).casefold()).strip(" ")
+
+
+@F.pandas_udf(T.StringType())
+def normalized_title(titles: pd.Series) -> pd.Series:
+    return titles.map(normalize_title)
 
 
 @F.pandas_udf(T.BooleanType())
@@ -92,3 +102,27 @@ def original_version_anomalies(raw: RawTables) -> DataFrame:
     )
     anomalies = per_title.where(F.col("original_versions") != 1)
     return anomalies.join(raw.title_basics.where(is_movie()), "tconst", "left_semi")
+
+
+def movie_names(raw: RawTables) -> DataFrame:
+    """Every name of every kept movie, normalised, with the number of versions that carry it.
+
+    Versions with the same text are counted before the join and before the names are
+    normalised, so a movie with very many versions costs one row per distinct text.
+    """
+    kept = raw.title_basics.where(is_movie() & is_kept_runtime())
+    versions = raw.title_akas.groupBy(F.col("titleId").alias("tconst"), "title").agg(F.count("*").alias("versions"))
+    own = kept.select("tconst", F.explode(F.array("primaryTitle", "originalTitle")).alias("title"), F.lit(0).alias("versions"))
+    names = own.unionByName(versions.join(kept.select("tconst"), "tconst", "left_semi")).where("title is not null")
+    return (
+        names.select("tconst", normalized_title("title").alias("name"), "versions")
+        .where("name != ''")
+        .groupBy("name", "tconst")
+        .agg(F.sum("versions").alias("versions"))
+    )
+
+
+def title_lookup(names: DataFrame) -> DataFrame:
+    """:func:`movie_names` with the number of movies that share each name."""
+    shared = names.groupBy("name").agg(F.count("*").alias("candidates"))
+    return names.join(shared, "name").select("name", "tconst", "versions", "candidates")

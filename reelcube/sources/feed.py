@@ -67,7 +67,7 @@ def _typed(value: Column, kind: str) -> Column:
     return F.when(word.isin(TRUE_WORDS), F.lit(True)).when(word.isin(FALSE_WORDS), F.lit(False))
 
 
-def _fields_and_reason(source: str) -> tuple[list[Column], Column]:
+def fields_and_reason(source: str) -> tuple[list[Column], Column]:
     """Typed field columns and the bad-record reason, read from the ``_parts`` column."""
     fields = SOURCE_FIELDS[source]
     typed, problems = [], []
@@ -92,7 +92,7 @@ def parse_records(feed_lines: DataFrame, source: str) -> DataFrame:
     are not meaningful.
     """
     records = feed_lines.where((F.col("source") == F.lit(source)) & (F.col("line_no") != F.lit(1)))
-    typed, reason = _fields_and_reason(source)
+    typed, reason = fields_and_reason(source)
     return records.withColumn("_parts", F.split(F.col("line"), "\t", -1)).select(
         *RECORD_COLUMNS, "line", *typed, reason.alias("bad_reason")
     )
@@ -102,7 +102,7 @@ def line_status(feed_lines: DataFrame) -> DataFrame:
     """Every line of any source with ``is_data`` (not a header) and ``is_bad``."""
     reason = F.lit(None).cast("string")
     for source in SOURCE_FIELDS:
-        _, source_reason = _fields_and_reason(source)
+        _, source_reason = fields_and_reason(source)
         reason = F.when(F.col("source") == F.lit(source), source_reason).otherwise(reason)
     is_data = F.col("line_no") != F.lit(1)
     return feed_lines.withColumn("_parts", F.split(F.col("line"), "\t", -1)).select(

@@ -57,11 +57,21 @@ FEED_LINES_SCHEMA = T.StructType(
     ]
 )
 
+TITLE_WITHDRAWALS_SCHEMA = T.StructType(
+    [
+        T.StructField("tconst", T.StringType()),
+        T.StructField("snapshot_at", T.TimestampType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
 RAW_SCHEMAS = {
     "title_basics": TITLE_BASICS_SCHEMA,
     "title_akas": TITLE_AKAS_SCHEMA,
     "title_ratings": TITLE_RATINGS_SCHEMA,
     "feed_lines": FEED_LINES_SCHEMA,
+    "title_withdrawals": TITLE_WITHDRAWALS_SCHEMA,
 }
 
 
@@ -89,3 +99,7 @@ class RawTables:
 
 def read_feed_lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "feed_lines")
+
+
+def read_title_withdrawals(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "title_withdrawals")

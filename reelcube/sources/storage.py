@@ -100,18 +100,22 @@ def publish(spark: SparkSession, store: str, build_id: str, location: str, count
     )
 
 
-def published_manifest(spark: SparkSession, store: str) -> DataFrame | None:
-    """Rows of the newest complete manifest, or None when nothing is published."""
+def newest_builds(spark: SparkSession, store: str, count: int) -> list[str]:
+    """Ids of the builds published last, newest first."""
     manifests = read_if_present(spark, f"{store}/published", MANIFEST_READ_SCHEMA)
-    newest = manifests.agg(F.max(F.struct("published_at", "build_id"))).first()[0]
-    if newest is None:
-        return None
-    return manifests.where(F.col("build_id") == F.lit(newest["build_id"]))
+    builds = manifests.groupBy("build_id").agg(F.max("published_at").alias("at"))
+    return [row["build_id"] for row in builds.orderBy(F.desc("at"), F.desc("build_id")).limit(count).collect()]
 
 
-def published_location(spark: SparkSession, store: str) -> str | None:
-    manifest = published_manifest(spark, store)
-    if manifest is None:
+def published_manifest(spark: SparkSession, store: str, build_id: str | None = None) -> DataFrame | None:
+    """Manifest rows of a build, by default the newest; None when nothing is published."""
+    newest = [build_id] if build_id else newest_builds(spark, store, 1)
+    if not newest:
         return None
-    row = manifest.select("location").first()
+    return read_if_present(spark, f"{store}/published", MANIFEST_READ_SCHEMA).where(F.col("build_id") == newest[0])
+
+
+def published_location(spark: SparkSession, store: str, build_id: str | None = None) -> str | None:
+    manifest = published_manifest(spark, store, build_id)
+    row = None if manifest is None else manifest.select("location").first()
     return None if row is None else row[0]
