@@ -209,7 +209,8 @@ def _audit_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
 
 
 def audit_unknown_members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.audit_unknown_members(_audit_warehouse(spark, tables_dir))
+    # Reads the small dimensions only, so the other tables aren't worth writing.
+    return audits.audit_unknown_members(star(spark, tables_dir).warehouse())
 
 
 def audit_orphan_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -425,7 +426,7 @@ def build_wide_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _sentinel_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    return build.build_tables(raw_tables(spark, tables_dir), storage.run_dir(spark, "sentinel_source"))
+    return star(spark, tables_dir).warehouse()
 
 
 def sentinel_dims(spark: SparkSession, tables_dir: str) -> DataFrame:
