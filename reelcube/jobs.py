@@ -131,6 +131,23 @@ def star(spark: SparkSession, tables_dir: str) -> StarBuild:
     return StarBuild(raw_tables(spark, tables_dir))
 
 
+def _paths(tables_dir: str, *names: str) -> list[str]:
+    return [f"{tables_dir.rstrip('/')}/{name}.parquet" for name in names]
+
+
+RAW_NAMES = ("title_basics", "title_akas", "title_ratings")
+
+
+def stored_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
+    """The warehouse of these raw tables, built when first asked for and then read."""
+    version = storage.input_version(spark, _paths(tables_dir, *RAW_NAMES))
+    location = storage.keep_tables(
+        spark, "stored_warehouse", version,
+        lambda path: build.build_tables(raw_tables(spark, tables_dir), path).tables(),
+    )
+    return Warehouse.read(spark, location)
+
+
 def stage_basics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written(spark, "stage_basics", star(spark, tables_dir).staged_basics)
 
@@ -203,38 +220,33 @@ def feed_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- audits ---------------------------------------------------------------------
 
 
-def _audit_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """The warehouse written once, so that no check computes it again."""
-    return build.build_tables(raw_tables(spark, tables_dir), storage.run_dir(spark, "audited_warehouse"))
-
-
 def audit_unknown_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Reads the small dimensions only, so the other tables aren't worth writing.
     return audits.audit_unknown_members(star(spark, tables_dir).warehouse())
 
 
 def audit_orphan_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.audit_orphan_titles(_audit_warehouse(spark, tables_dir))
+    return audits.audit_orphan_titles(stored_warehouse(spark, tables_dir))
 
 
 def audit_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.audit_unique_keys(_audit_warehouse(spark, tables_dir))
+    return audits.audit_unique_keys(stored_warehouse(spark, tables_dir))
 
 
 def audit_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.audit_not_null_columns(_audit_warehouse(spark, tables_dir))
+    return audits.audit_not_null_columns(stored_warehouse(spark, tables_dir))
 
 
 def audit_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.audit_foreign_keys(_audit_warehouse(spark, tables_dir))
+    return audits.audit_foreign_keys(stored_warehouse(spark, tables_dir))
 
 
 def audit_fact_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.audit_fact_count(raw_tables(spark, tables_dir), _audit_warehouse(spark, tables_dir))
+    return audits.audit_fact_count(raw_tables(spark, tables_dir), stored_warehouse(spark, tables_dir))
 
 
 def audit_title_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.audit_title_values(raw_tables(spark, tables_dir), _audit_warehouse(spark, tables_dir))
+    return audits.audit_title_values(raw_tables(spark, tables_dir), stored_warehouse(spark, tables_dir))
 
 
 def audit_raw_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -302,19 +314,33 @@ def merge_feed_akas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written(spark, "merge_feed_akas", merged)
 
 
+def _extended(spark: SparkSession, tables_dir: str, dimension: DataFrame, name: str, new_members) -> DataFrame:
+    """A stored dimension and the members that deliveries add, of which only new ones are written."""
+    version = storage.input_version(spark, _paths(tables_dir, *RAW_NAMES), *_paths(tables_dir, "feed_lines"))
+    path = f"{storage.storage_root(spark)}/added_members/{name}/{version}"
+    known = dimension.select(f"{name}_id", dimension.columns[1])
+    before = storage.read_if_present(spark, path, known.schema)
+    new = new_members(known.unionByName(before), raw_tables(spark, tables_dir), read_feed_lines(spark, tables_dir))
+    new = storage.write_parquet(new, storage.run_dir(spark, "new_members"))
+    if not new.isEmpty():
+        new.write.mode("append").parquet(path)
+    added = storage.read_if_present(spark, path, known.schema)
+    return known.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
+
+
 def extend_dim_region_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    dim = feed_plans.extend_dim_region(raw_tables(spark, tables_dir), read_feed_lines(spark, tables_dir))
-    return _written(spark, "extend_dim_region_from_feed", dim)
+    dimension = stored_warehouse(spark, tables_dir).dim_region
+    return _extended(spark, tables_dir, dimension, "region", feed_plans.new_regions)
 
 
 def extend_dim_language_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    dim = feed_plans.extend_dim_language(raw_tables(spark, tables_dir), read_feed_lines(spark, tables_dir))
-    return _written(spark, "extend_dim_language_from_feed", dim)
+    dimension = stored_warehouse(spark, tables_dir).dim_language
+    return _extended(spark, tables_dir, dimension, "language", feed_plans.new_languages)
 
 
 def extend_dim_genre_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    dim = feed_plans.extend_dim_genre(raw_tables(spark, tables_dir), read_feed_lines(spark, tables_dir))
-    return _written(spark, "extend_dim_genre_from_feed", dim)
+    dimension = stored_warehouse(spark, tables_dir).dim_genre
+    return _extended(spark, tables_dir, dimension, "genre", feed_plans.new_genres)
 
 
 def refresh_warehouse_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,10 +360,21 @@ def refresh_warehouse_from_feed(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def incremental_fact_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = raw_tables(spark, tables_dir)
-    existing = StarBuild(raw).fact_film_version
-    refreshed = feed_plans.incremental_fact_refresh(existing, raw, read_feed_lines(spark, tables_dir))
-    return _written(spark, "incremental_fact_refresh", refreshed)
+    """The stored fact, with the versions of delivered titles replaced as it is read.
+
+    Only those titles' rows are written, once for the same deliveries.
+    """
+    fact = stored_warehouse(spark, tables_dir).fact_film_version
+    raw, lines = raw_tables(spark, tables_dir), read_feed_lines(spark, tables_dir)
+
+    def changed_rows(path: str) -> dict[str, DataFrame]:
+        touched = storage.write_parquet(feed_plans.touched_titles(lines), f"{path}/touched")
+        versions = feed_plans.touched_versions(fact, touched, raw, lines)
+        return {"touched": touched, "versions": storage.write_parquet(versions, f"{path}/versions")}
+
+    version = storage.input_version(spark, _paths(tables_dir, *RAW_NAMES, "feed_lines"))
+    path = storage.keep_tables(spark, "incremental_fact_refresh", version, changed_rows)
+    return feed_plans.replace_titles(fact, spark.read.parquet(f"{path}/touched"), spark.read.parquet(f"{path}/versions"))
 
 
 def title_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -425,12 +462,8 @@ def build_wide_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build.published_counts(spark, store)
 
 
-def _sentinel_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    return star(spark, tables_dir).warehouse()
-
-
 def sentinel_dims(spark: SparkSession, tables_dir: str) -> DataFrame:
-    dims = variants.sentinel_dims(_sentinel_warehouse(spark, tables_dir))
+    dims = variants.sentinel_dims(star(spark, tables_dir).warehouse())
     out = storage.run_dir(spark, "sentinel_dims")
     for dimension in ("region", "language", "genre", "time"):
         storage.write_parquet(dims.where(F.col("dimension") == dimension), f"{out}/dim_{dimension}")
@@ -438,11 +471,11 @@ def sentinel_dims(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sentinel_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return variants.sentinel_fact(_sentinel_warehouse(spark, tables_dir))
+    return variants.sentinel_fact(stored_warehouse(spark, tables_dir))
 
 
 def sentinel_genre_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = _sentinel_warehouse(spark, tables_dir)
+    wh = stored_warehouse(spark, tables_dir)
     return variants.sentinel_genre_bridge(variants.sentinel_fact(wh), wh)
 
 
@@ -497,20 +530,29 @@ def rating_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def localized_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fact = star(spark, tables_dir).fact_film_version
+    fact = stored_warehouse(spark, tables_dir).fact_film_version
     return layout.write_localized_subset(fact, storage.run_dir(spark, "localized_subset"))
 
 
 def fact_layout_for_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run_id = storage.new_run_id()
-    location = storage.run_dir(spark, "fact_layout_for_reports", run_id)
-    suffix = run_id.replace("-", "_")
-    return layout.write_report_layout(spark, star(spark, tables_dir).warehouse(), location, suffix)
+    location = storage.run_dir(spark, "fact_layout_for_reports")
+    laid_out = layout.write_report_layout(stored_warehouse(spark, tables_dir), location)
+    return laid_out.fact_film_version.select(layout.SUBSET_COLUMNS)
 
 
 # --- streams ---------------------------------------------------------------------------
 
 
+def _stream_dir(spark: SparkSession, name: str, tables_dir: str, *start_tables: str) -> str:
+    """Where a stream keeps its progress and table, so that the next run goes on from there.
+
+    Other starting tables, or another landing area, begin a new stream.
+    """
+    landing = _paths(tables_dir, "feed_lines")[0]
+    version = storage.input_version(spark, _paths(tables_dir, *start_tables), landing)
+    return f"{storage.storage_root(spark)}/{name}/{version}"
+
+
 def _feed_path(tables_dir: str) -> str:
     """The delivered lines as a streaming source path.
 
@@ -523,25 +565,25 @@ def _feed_path(tables_dir: str) -> str:
 def stream_ratings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_stream.stream_ratings_upsert(
         spark, _feed_path(tables_dir), raw_tables(spark, tables_dir).title_ratings,
-        storage.run_dir(spark, "stream_ratings_upsert"),
+        _stream_dir(spark, "stream_ratings_upsert", tables_dir, "title_ratings"),
     )
 
 
 def stream_feed_validation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_stream.stream_feed_validation_counts(
-        spark, _feed_path(tables_dir), storage.run_dir(spark, "stream_feed_validation_counts")
+        spark, _feed_path(tables_dir), _stream_dir(spark, "stream_feed_validation_counts", tables_dir)
     )
 
 
 def stream_new_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_stream.stream_new_titles(
         spark, _feed_path(tables_dir), raw_tables(spark, tables_dir).title_basics,
-        storage.run_dir(spark, "stream_new_titles"),
+        _stream_dir(spark, "stream_new_titles", tables_dir, "title_basics"),
     )
 
 
 def stream_localized_counts_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_stream.stream_localized_counts_by_region(
         spark, _feed_path(tables_dir), raw_tables(spark, tables_dir).title_akas,
-        storage.run_dir(spark, "stream_localized_counts_by_region"),
+        _stream_dir(spark, "stream_localized_counts_by_region", tables_dir, "title_akas"),
     )

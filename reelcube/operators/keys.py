@@ -138,16 +138,16 @@ def lookup_key(
     return joined.withColumn(key_col, key).drop("_lookup_value", "_lookup_key")
 
 
-def insert_if_absent(
+def absent_members(
     existing: DataFrame,
     incoming: DataFrame,
     natural_key: str,
     key_col: str,
 ) -> DataFrame:
-    """Add rows whose natural key is new; existing rows and their keys never change.
+    """Rows ``(key_col, natural_key)`` to append to a dimension: incoming values it lacks.
 
     New values collapse to one row each and are numbered after the largest
-    existing key. Adds a boolean ``is_new`` column.
+    existing key, so no existing row or key changes.
     """
     new_values = (
         incoming.select(natural_key)
@@ -156,8 +156,4 @@ def insert_if_absent(
         .join(existing.select(natural_key), natural_key, "left_anti")
     )
     top = existing.agg(F.coalesce(F.max(key_col), F.lit(0))).first()[0]
-    added = surrogate_keys(new_values, [natural_key], key_col, start=int(top) + 1).select(
-        key_col, natural_key, F.lit(True).alias("is_new")
-    )
-    kept = existing.select(key_col, natural_key, F.lit(False).alias("is_new"))
-    return kept.unionByName(added)
+    return surrogate_keys(new_values, [natural_key], key_col, start=int(top) + 1).select(key_col, natural_key)

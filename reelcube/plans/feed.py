@@ -15,13 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcube.functions.text import genre_tokens, present
-from reelcube.operators.keys import expand_counted_keys, insert_if_absent
-from reelcube.plans.warehouse import (
-    StarBuild,
-    is_kept_runtime,
-    is_movie,
-    version_tuples,
-)
+from reelcube.operators.keys import absent_members, expand_counted_keys
+from reelcube.plans.warehouse import is_kept_runtime, is_movie, version_tuples
 from reelcube.sources.feed import SOURCE_FIELDS, good_records
 from reelcube.sources.raw import RawTables
 
@@ -90,36 +85,27 @@ def _delivered_movie_versions(raw: RawTables, feed_lines: DataFrame) -> DataFram
     return good_records(feed_lines, "title.akas").join(merged_movies, "titleId", "left_semi")
 
 
-def extend_dim_region(raw: RawTables, feed_lines: DataFrame) -> DataFrame:
-    """Region codes first seen in delivered movie versions, added after the existing ones."""
-    existing = StarBuild(raw).dim_region
-    incoming = _delivered_movie_versions(raw, feed_lines).where(present("region")).select(
-        F.col("region").alias("region_code")
-    )
-    return insert_if_absent(existing, incoming, "region_code", "region_id")
+def new_regions(existing: DataFrame, raw: RawTables, feed_lines: DataFrame) -> DataFrame:
+    """Region codes first seen in delivered movie versions, with ids above the existing ones."""
+    incoming = _delivered_movie_versions(raw, feed_lines).where(present("region"))
+    return absent_members(existing, incoming.select(F.col("region").alias("region_code")), "region_code", "region_id")
 
 
-def extend_dim_language(raw: RawTables, feed_lines: DataFrame) -> DataFrame:
-    """Language codes first seen in delivered movie versions, added after the existing ones."""
-    existing = StarBuild(raw).dim_language
-    incoming = _delivered_movie_versions(raw, feed_lines).where(present("language")).select(
-        F.col("language").alias("language_code")
-    )
-    return insert_if_absent(existing, incoming, "language_code", "language_id")
+def new_languages(existing: DataFrame, raw: RawTables, feed_lines: DataFrame) -> DataFrame:
+    """Language codes first seen in delivered movie versions, with ids above the existing ones."""
+    incoming = _delivered_movie_versions(raw, feed_lines).where(present("language"))
+    codes = incoming.select(F.col("language").alias("language_code"))
+    return absent_members(existing, codes, "language_code", "language_id")
 
 
-def extend_dim_genre(raw: RawTables, feed_lines: DataFrame) -> DataFrame:
-    """Genre tokens first seen in delivered movie records, added after the existing ones."""
-    existing = StarBuild(raw).dim_genre
-    incoming = (
-        good_records(feed_lines, "title.basics")
-        .where(is_movie())
-        .select(F.explode(genre_tokens("genres")).alias("genre_name"))
-    )
-    return insert_if_absent(existing, incoming, "genre_name", "genre_id")
+def new_genres(existing: DataFrame, raw: RawTables, feed_lines: DataFrame) -> DataFrame:
+    """Genre tokens first seen in delivered movie records, with ids above the existing ones."""
+    movies = good_records(feed_lines, "title.basics").where(is_movie())
+    names = movies.select(F.explode(genre_tokens("genres")).alias("genre_name"))
+    return absent_members(existing, names, "genre_name", "genre_id")
 
 
-INCREMENTAL_COLUMNS = ["version_id", "tconst", "region_code", "language_code", "year", "is_original_title"]
+FACT_COLUMNS = ["version_id", "tconst", "region_code", "language_code", "year", "is_original_title"]
 
 
 def touched_titles(feed_lines: DataFrame) -> DataFrame:
@@ -129,30 +115,27 @@ def touched_titles(feed_lines: DataFrame) -> DataFrame:
     return basics.unionByName(akas).distinct()
 
 
-def incremental_fact_refresh(existing_fact: DataFrame, raw: RawTables, feed_lines: DataFrame) -> DataFrame:
-    """The version fact brought up to date, rewriting only the titles deliveries touch.
-
-    Rows of untouched titles keep their version ids; the touched titles' rows
-    are rebuilt from the merged tables and get new ids above every existing one.
-    """
-    touched = touched_titles(feed_lines)
+def touched_versions(existing_fact: DataFrame, touched: DataFrame, raw: RawTables, feed_lines: DataFrame) -> DataFrame:
+    """Fact rows of the touched titles after all deliveries, with ids above every existing one."""
     merged = merged_raw(raw, feed_lines)
     kept = (
         merged.title_basics.where(is_movie() & is_kept_runtime())
         .join(touched, "tconst", "left_semi")
         .select("tconst", "startYear")
     )
-    akas = merged.title_akas.join(touched.withColumnRenamed("tconst", "titleId"), "titleId", "left_semi")
     top = existing_fact.agg(F.coalesce(F.max("version_id"), F.lit(0))).first()[0]
-    fresh = expand_counted_keys(
-        version_tuples(akas, kept),
+    return expand_counted_keys(
+        version_tuples(merged.title_akas, kept),
         ["tconst", "region_code", "language_code", "is_original_title"],
         "copies",
         "version_id",
         start=int(top) + 1,
-    )
-    unchanged = existing_fact.join(touched, "tconst", "left_anti")
-    return unchanged.select(INCREMENTAL_COLUMNS).unionByName(fresh.select(INCREMENTAL_COLUMNS))
+    ).select(FACT_COLUMNS)
+
+
+def replace_titles(existing_fact: DataFrame, touched: DataFrame, versions: DataFrame) -> DataFrame:
+    """The fact with the touched titles' rows replaced; all other rows keep their ids."""
+    return existing_fact.join(touched, "tconst", "left_anti").select(FACT_COLUMNS).unionByName(versions)
 
 
 LAG_SHARES = {"p50_delay": 500, "p90_delay": 900, "p99_delay": 990, "p999_delay": 999}  # per mille

@@ -1,69 +1,57 @@
 """Physical layouts of the fact and bridge that let reports read less.
 
-* The localized subset keeps only non-original versions, range-partitioned and
-  sorted by region and language, so region-language reports scan one small,
-  ordered table and Parquet min/max statistics skip row groups.
-* The report layout partitions the fact by the original flag (most reports
-  read only the localized side) and buckets fact and bridge alike on the title
-  id, so their join needs no shuffle.
-
-Neither changes any row; they are read back with explicit schemas so the
-partition column keeps its boolean type.
+* The localized subset keeps only non-original versions, sorted by region and language,
+  so region-language reports scan one small, ordered table.
+* The report layout stores the fact by original flag and title group. Within a group rows
+  are sorted by region and year, so Parquet's statistics let a filter on either skip the
+  rest. The bridge has the same title groups: a join on group and title reads only the
+  groups that the other side has.
+
+Rows are dealt out by ranges that end in the version id, so neither a common region nor a
+title with very many versions lands in one task or file. Neither layout changes any row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcube.plans.warehouse import Warehouse
+from reelcube.sources.storage import write_parquet
 
 SUBSET_COLUMNS = ["tconst", "region_code", "language_code", "year", "is_original_title"]
-# Buckets of the fact and bridge on the title id.
-LAYOUT_BUCKETS = 64
-LAYOUT_DATABASE = "reelcube_layout"
-
-
-def localized_subset(fact: DataFrame) -> DataFrame:
-    """Localized fact rows, laid out by region and language."""
-    n = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        fact.where(~F.col("is_original_title"))
-        .select(SUBSET_COLUMNS)
-        .repartitionByRange(n, "region_code", "language_code")
-        .sortWithinPartitions("region_code", "language_code", "tconst")
-    )
+# Fact rows in a title group, on average.
+GROUP_ROWS = 50_000_000
 
 
 def write_localized_subset(fact: DataFrame, path: str) -> DataFrame:
-    subset = localized_subset(fact)
-    subset.write.mode("overwrite").parquet(path)
-    return fact.sparkSession.read.schema(subset.schema).parquet(path)
-
-
-def write_report_layout(spark: SparkSession, wh: Warehouse, location: str, suffix: str) -> DataFrame:
-    """Write fact (partitioned by flag, bucketed by title) and bridge (bucketed by title).
-
-    The tables are registered in the catalog, which records their bucketing so
-    later joins of fact and bridge on ``title_id`` read co-located buckets.
-    Returns the fact rows read back.
-    """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {LAYOUT_DATABASE}")
-    fact_table = f"{LAYOUT_DATABASE}.fact_by_flag_{suffix}"
-    bridge_table = f"{LAYOUT_DATABASE}.bridge_by_title_{suffix}"
-    (
-        wh.fact_film_version.write.mode("overwrite")
-        .partitionBy("is_original_title")
-        .bucketBy(LAYOUT_BUCKETS, "title_id")
-        .sortBy("title_id")
-        .option("path", f"{location}/fact_film_version")
-        .saveAsTable(fact_table)
-    )
-    (
-        wh.bridge_title_genre.write.mode("overwrite")
-        .bucketBy(LAYOUT_BUCKETS, "title_id")
-        .sortBy("title_id")
-        .option("path", f"{location}/bridge_title_genre")
-        .saveAsTable(bridge_table)
+    """Localized fact rows, ordered by region and language."""
+    order = ["region_code", "language_code", "tconst", "version_id"]
+    localized = fact.where(~F.col("is_original_title")).repartitionByRange(*order).sortWithinPartitions(*order)
+    return write_parquet(localized.select(SUBSET_COLUMNS), path)
+
+
+def write_report_layout(wh: Warehouse, location: str, group_rows: int = GROUP_ROWS) -> Warehouse:
+    """Write fact and bridge laid out for reports; returns the warehouse with these two."""
+    groups = 1 + wh.fact_film_version.count() // group_rows
+    title_group = F.pmod(F.xxhash64("title_id"), F.lit(groups)).cast("int")
+
+    def laid_out(table: DataFrame, name: str, folders: list[str], order: list[str]) -> DataFrame:
+        keys = [*folders, *order]
+        rows = table.withColumn("title_group", title_group).repartitionByRange(*keys).sortWithinPartitions(*keys)
+        return write_parquet(rows, f"{location}/{name}", partition_by=folders)
+
+    return replace(
+        wh,
+        fact_film_version=laid_out(
+            wh.fact_film_version,
+            "fact_film_version",
+            ["is_original_title", "title_group"],
+            ["region_code", "year", "title_id", "version_id"],
+        ),
+        bridge_title_genre=laid_out(
+            wh.bridge_title_genre, "bridge_title_genre", ["title_group"], ["title_id", "genre_id"]
+        ),
     )
-    return spark.table(fact_table).select(SUBSET_COLUMNS)

@@ -15,8 +15,9 @@ new one, never a mix.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROOT_SETTING = "reelcube.storage.root"
+# Raise this when a change of code changes tables that are kept from run to run.
+KEPT_FORMAT = 1
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -35,17 +38,6 @@ def storage_root(spark: SparkSession) -> str:
     return conf.get("spark.sql.warehouse.dir").rstrip("/") + "/reelcube"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint directory, set below the storage root only if unset."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    target = storage_root(spark) + "/_checkpoints"
-    sc.setCheckpointDir(target)
-    return target
-
-
 def new_run_id() -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
@@ -119,3 +111,40 @@ def published_location(spark: SparkSession, store: str, build_id: str | None = N
     manifest = published_manifest(spark, store, build_id)
     row = None if manifest is None else manifest.select("location").first()
     return None if row is None else row[0]
+
+
+def _files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Path, modification time and length of all data files; their content isn't read."""
+    return spark.read.format("binaryFile").load(paths).select("path", "modificationTime", "length")
+
+
+def input_version(spark: SparkSession, tables: list[str], landing: str | None = None) -> str:
+    """A name for the present state of some tables, which changes with any of their files.
+
+    A landing area only grows, so just its oldest file counts.
+    """
+    file_hash = F.xxhash64("path", "modificationTime", "length")
+    parts = [KEPT_FORMAT]
+    if tables:
+        parts.append(_files(spark, tables).agg(F.bit_xor(file_hash)).first()[0])
+    if landing:
+        parts.append(_files(spark, [landing]).agg(F.min_by(file_hash, F.struct("modificationTime", "path"))).first()[0])
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
+
+
+def keep_tables(
+    spark: SparkSession, name: str, version: str, make: Callable[[str], Mapping[str, DataFrame]]
+) -> str:
+    """Where the tables of a job lie that are written once for each version of its input.
+
+    ``make`` writes them below the location it is given. A run that stops before all are
+    written leaves nothing that later runs read.
+    """
+    store = f"{storage_root(spark)}/{name}/{version}"
+    location = published_location(spark, store)
+    if location is None:
+        build_id = new_run_id()
+        location = f"{store}/builds/{build_id}"
+        tables = make(location)
+        publish(spark, store, build_id, location, {table: df.count() for table, df in tables.items()})
+    return location

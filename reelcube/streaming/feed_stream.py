@@ -1,13 +1,14 @@
 """Structured Streaming jobs over delivered lines as they land.
 
-Each job keeps its per-key state in Spark's state store (checkpointed, so a
-restarted query resumes exactly where it stopped) and emits the keys changed by
-every micro-batch, in update mode, to a change log: one directory per batch,
-``<sink>/batch_id=<n>/``, overwritten if the batch is replayed. Reading a
-job's table takes, for every key, its row from the newest batch. Because each
-state holds the newest (or earliest) record by ``(snapshot_at, file_path,
-line_no)`` and never depends on arrival order, late lines and replays change
-nothing that a batch run would not.
+A stream keeps a change log and a table at its location. Every micro-batch leaves what
+its lines say about each key in the log, in a directory of its own that a replay
+overwrites. When a run has read all there is, the batches that the table lacks are merged
+into it, and the new table is published under the number of its last batch. A run that is
+stopped anywhere goes on from there: no line is lost or counted twice.
+
+Merging keeps the newest or earliest record by ``(snapshot_at, file_path, line_no)``, or
+adds counts, so the order in which lines arrive changes nothing. All that a stream
+remembers is in its table; Spark's state store stays empty however many titles there are.
 """
 
 from __future__ import annotations
@@ -19,189 +20,189 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelcube.functions.text import code_or_unknown, is_localized
-from reelcube.sources.feed import SOURCE_FIELDS, good_records, line_status
+from reelcube.sources.feed import SOURCE_FIELDS, bad_records, good_records, line_status
 from reelcube.sources.raw import FEED_LINES_SCHEMA
-from reelcube.sources.storage import read_if_present
+from reelcube.sources.storage import newest_builds, publish, read_if_present, write_parquet
 
 # Lines a delivery may land after its snapshot before they count as late.
 LATE_AFTER = "INTERVAL 7 DAYS"
 
+Step = Callable[[DataFrame], DataFrame]
 
-def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(FEED_LINES_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
 
+def read_feed_stream(spark: SparkSession, path: str) -> DataFrame:
+    return spark.readStream.schema(FEED_LINES_SCHEMA).parquet(path)
 
-def _change_log_writer(sink: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch) if prepare else batch
-        rows.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
-    return write
+def log_new_lines(spark: SparkSession, feed_path: str, location: str, changes: Step, source: str | None) -> None:
+    """Write what lines not yet read say to the change log, and bad lines of ``source`` aside."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changes(batch).write.mode("overwrite").parquet(f"{location}/changes/batch_id={batch_id}")
+        if source:
+            bad_records(batch, source).write.mode("overwrite").parquet(f"{location}/quarantine/batch_id={batch_id}")
 
-def run_to_completion(updates: DataFrame, sink: str, checkpoint: str, prepare=None) -> None:
-    """Process everything available now, write the change log and stop."""
-    query = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(_change_log_writer(sink, prepare))
-        .option("checkpointLocation", checkpoint)
+    (
+        read_feed_stream(spark, feed_path)
+        .writeStream.foreachBatch(write)
+        .option("checkpointLocation", f"{location}/_checkpoint")
         .trigger(availableNow=True)
         .start()
+        .awaitTermination()
     )
-    query.awaitTermination()
 
 
-def read_change_log(spark: SparkSession, sink: str, schema, keys: list[str]) -> DataFrame:
-    """Every key's row from the newest batch that changed it; empty before the first batch."""
-    with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    log = read_if_present(spark, sink, with_batch)
-    newest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return log.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank", "batch_id")
-
-
-def _order() -> F.Column:
-    return F.struct("snapshot_at", "file_path", "line_no")
+def maintain(
+    spark: SparkSession,
+    feed_path: str,
+    location: str,
+    rows: Step,
+    merge: Step,
+    start: DataFrame | None = None,
+    source: str | None = None,
+) -> DataFrame:
+    """Bring the table at ``location`` up to date with all lines that have landed.
+
+    ``rows`` turns lines into rows of the table, and ``merge`` brings rows down to one for
+    each key. The table begins with the rows of ``start``. Each new table is written apart
+    from the one before, which readers may still use.
+    """
+    log_new_lines(spark, feed_path, location, lambda lines: merge(rows(lines)), source)
+    schema = merge(rows(spark.createDataFrame([], FEED_LINES_SCHEMA))).schema
+    newest = newest_builds(spark, location, 1)
+    done = int(newest[0].removeprefix("batch-")) if newest else -1
+
+    logged = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    new = read_if_present(spark, f"{location}/changes", logged).where(F.col("batch_id") > done)
+    last = new.agg(F.max("batch_id")).first()[0]
+    table = spark.read.schema(schema).parquet(f"{location}/tables/{newest[0]}") if newest else start
+    if newest and last is None:
+        return table
+    found = new.drop("batch_id")
+    build = f"batch-{done if last is None else last}"
+    path = f"{location}/tables/{build}"
+    table = write_parquet(merge(found if table is None else table.unionByName(found)), path)
+    publish(spark, location, build, path, {"table": table.count()})
+    return table
 
 
 # --- ratings ---------------------------------------------------------------------
 
-RATINGS_COLUMNS = ["tconst", "averageRating", "numVotes", "updated_at"]
 
+def _record_order(snapshot: str) -> F.Column:
+    return F.struct(snapshot, "file_path", "line_no")
 
-def ratings_updates(lines: DataFrame) -> DataFrame:
-    """Per title, the newest good rating record seen so far."""
-    good = good_records(lines, "title.ratings")
-    payload = F.struct("averageRating", "numVotes", F.col("snapshot_at").alias("updated_at"))
-    return good.groupBy("tconst").agg(F.max_by(payload, _order()).alias("r")).select("tconst", "r.*")
-
-
-def maintained_ratings(title_ratings: DataFrame, updates: DataFrame) -> DataFrame:
-    base = title_ratings.select("tconst", "averageRating", "numVotes", F.lit(None).cast("timestamp").alias("updated_at"))
-    return base.join(updates.select("tconst"), "tconst", "left_anti").unionByName(updates.select(RATINGS_COLUMNS))
 
-
-# --- validation counts -------------------------------------------------------------
+def _rating_rows(lines: DataFrame) -> DataFrame:
+    good = good_records(lines, "title.ratings")
+    return good.select("tconst", "averageRating", "numVotes", F.col("snapshot_at").alias("updated_at"), "file_path", "line_no")
 
 
-def validation_updates(lines: DataFrame) -> DataFrame:
-    """Per delivered file: data, bad and late lines, and the latest arrival."""
-    status = line_status(lines)
-    late = F.col("is_data") & (F.col("received_at") > F.col("snapshot_at") + F.expr(LATE_AFTER))
-    return status.groupBy("source", "snapshot_at", "file_path").agg(
-        F.count(F.when(F.col("is_data"), 1)).alias("data_lines"),
-        F.count(F.when(F.col("is_bad"), 1)).alias("bad_lines"),
-        F.count(F.when(late, 1)).alias("late_lines"),
-        F.max("received_at").alias("last_received_at"),
-    )
+def _newest_rating(rows: DataFrame) -> DataFrame:
+    rating = F.struct("averageRating", "numVotes", "updated_at", "file_path", "line_no")
+    return rows.groupBy("tconst").agg(F.max_by(rating, _record_order("updated_at")).alias("r")).select("tconst", "r.*")
 
 
-def validation_counts(per_file: DataFrame) -> DataFrame:
-    return per_file.groupBy("source", "snapshot_at").agg(
-        F.count(F.lit(1)).alias("files"),
-        F.sum("data_lines").cast("bigint").alias("data_lines"),
-        F.sum("bad_lines").cast("bigint").alias("bad_lines"),
-        F.sum("late_lines").cast("bigint").alias("late_lines"),
-        F.max("last_received_at").alias("last_received_at"),
+def stream_ratings_upsert(spark: SparkSession, feed_path: str, title_ratings: DataFrame, location: str) -> DataFrame:
+    """The ratings table with every title's newest delivered rating."""
+    start = title_ratings.select(
+        "tconst",
+        "averageRating",
+        "numVotes",
+        F.lit(None).cast("timestamp").alias("updated_at"),
+        F.lit(None).cast("string").alias("file_path"),
+        F.lit(None).cast("long").alias("line_no"),
     )
+    table = maintain(spark, feed_path, location, _rating_rows, _newest_rating, start, "title.ratings")
+    return table.drop("file_path", "line_no")
 
 
-# --- new titles ----------------------------------------------------------------------
-
-BASICS_COLUMNS = [n for n, _ in SOURCE_FIELDS["title.basics"]]
+# --- validation counts -------------------------------------------------------------
 
 
-def first_seen_updates(lines: DataFrame) -> DataFrame:
-    """Per title, its earliest good basics record seen so far."""
-    good = good_records(lines, "title.basics")
-    payload = F.struct(*[c for c in BASICS_COLUMNS if c != "tconst"], F.col("snapshot_at").alias("first_seen_at"))
-    return good.groupBy("tconst").agg(F.min_by(payload, _order()).alias("r")).select("tconst", "r.*")
+def _checked_lines(lines: DataFrame) -> DataFrame:
+    late = F.col("is_data") & (F.col("received_at") > F.col("snapshot_at") + F.expr(LATE_AFTER))
+    flags = {"data_lines": F.col("is_data"), "bad_lines": F.col("is_bad"), "late_lines": late}
+    return line_status(lines).select(
+        "source",
+        "snapshot_at",
+        "file_path",
+        *[F.when(flag, 1).otherwise(0).cast("bigint").alias(name) for name, flag in flags.items()],
+        F.col("received_at").alias("last_received_at"),
+    )
 
 
-# --- localized counts by region -----------------------------------------------------
+COUNTS = ("data_lines", "bad_lines", "late_lines")
 
 
-def delivery_region_updates(lines: DataFrame) -> DataFrame:
-    """Per title, delivery and region: versions and localized versions delivered."""
-    good = good_records(lines, "title.akas")
-    return good.groupBy("titleId", "snapshot_at", code_or_unknown("region").alias("region_code")).agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.count(F.when(is_localized("isOriginalTitle"), 1)).alias("localized"),
+def _file_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("source", "snapshot_at", "file_path").agg(
+        *[F.sum(c).alias(c) for c in COUNTS], F.max("last_received_at").alias("last_received_at")
     )
 
 
-def localized_counts_by_region(title_akas: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Localized versions and titles per region once every delivery has replaced its titles' versions."""
-    base = title_akas.groupBy("titleId", code_or_unknown("region").alias("region_code")).agg(
-        F.count(F.when(is_localized("isOriginalTitle"), 1)).alias("localized")
-    )
-    newest = deliveries.groupBy("titleId").agg(F.max("snapshot_at").alias("snapshot_at"))
-    current = deliveries.join(newest, ["titleId", "snapshot_at"], "left_semi").select(
-        "titleId", "region_code", "localized"
-    )
-    base = base.join(newest.select("titleId"), "titleId", "left_anti").unionByName(current)
-    return (
-        base.where(F.col("localized") > 0)
-        .groupBy("region_code")
-        .agg(F.sum("localized").cast("bigint").alias("localized_versions"), F.countDistinct("titleId").alias("titles"))
+def stream_feed_validation_counts(spark: SparkSession, feed_path: str, location: str) -> DataFrame:
+    """Per source and delivery: its files, and their data, bad and late lines."""
+    per_file = maintain(spark, feed_path, location, _checked_lines, _file_counts)
+    return per_file.groupBy("source", "snapshot_at").agg(
+        F.count("*").alias("files"),
+        *[F.sum(c).alias(c) for c in COUNTS],
+        F.max("last_received_at").alias("last_received_at"),
     )
 
 
-# --- whole jobs ---------------------------------------------------------------------
+# --- new titles ----------------------------------------------------------------------
 
+BASICS_COLUMNS = [n for n, _ in SOURCE_FIELDS["title.basics"]]
 
-def _quarantine(lines: DataFrame, source: str, location: str) -> None:
-    from reelcube.sources.feed import bad_records
 
-    (
-        bad_records(lines, source)
-        .writeStream.format("parquet")
-        .option("path", f"{location}/quarantine/{source}")
-        .option("checkpointLocation", f"{location}/_checkpoints/quarantine/{source}")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+def _earliest_record(rows: DataFrame) -> DataFrame:
+    record = F.struct(*[c for c in BASICS_COLUMNS if c != "tconst"], "first_seen_at", "file_path", "line_no")
+    return rows.groupBy("tconst").agg(F.min_by(record, _record_order("first_seen_at")).alias("r")).select("tconst", "r.*")
 
 
-def _changes(spark: SparkSession, updates: DataFrame, location: str, keys: list[str], prepare=None) -> DataFrame:
-    run_to_completion(updates, f"{location}/changes", f"{location}/_checkpoints/changes", prepare)
-    schema = prepare(updates).schema if prepare else updates.schema
-    return read_change_log(spark, f"{location}/changes", schema, keys)
+def stream_new_titles(spark: SparkSession, feed_path: str, title_basics: DataFrame, location: str) -> DataFrame:
+    """Titles first seen in deliveries: their earliest good record, never an existing title."""
 
+    def new_titles(lines: DataFrame) -> DataFrame:
+        good = good_records(lines, "title.basics").join(title_basics.select("tconst"), "tconst", "left_anti")
+        return good.select(*BASICS_COLUMNS, F.col("snapshot_at").alias("first_seen_at"), "file_path", "line_no")
 
-def stream_ratings_upsert(spark: SparkSession, feed_path: str, title_ratings: DataFrame, location: str) -> DataFrame:
-    """Run the ratings upsert stream at ``location`` and return the maintained table."""
-    lines = read_feed_stream(spark, feed_path)
-    _quarantine(lines, "title.ratings", location)
-    return maintained_ratings(title_ratings, _changes(spark, ratings_updates(lines), location, ["tconst"]))
+    table = maintain(spark, feed_path, location, new_titles, _earliest_record, source="title.basics")
+    return table.select(*BASICS_COLUMNS, "first_seen_at")
 
 
-def stream_feed_validation_counts(spark: SparkSession, feed_path: str, location: str) -> DataFrame:
-    lines = read_feed_stream(spark, feed_path)
-    per_file = _changes(spark, validation_updates(lines), location, ["source", "snapshot_at", "file_path"])
-    return validation_counts(per_file)
+# --- localized counts by region -----------------------------------------------------
 
 
-def stream_new_titles(spark: SparkSession, feed_path: str, title_basics: DataFrame, location: str) -> DataFrame:
-    """Titles first seen in deliveries: their earliest good record, never an existing title."""
-    lines = read_feed_stream(spark, feed_path)
-    existing = title_basics.select("tconst")
+def _version_rows(versions: DataFrame, snapshot: F.Column) -> DataFrame:
+    return versions.select(
+        "titleId",
+        snapshot.alias("snapshot_at"),
+        code_or_unknown("region").alias("region_code"),
+        F.when(is_localized("isOriginalTitle"), 1).otherwise(0).cast("bigint").alias("localized"),
+    )
 
-    def only_new(batch: DataFrame) -> DataFrame:
-        return batch.join(existing, "tconst", "left_anti")
 
-    seen = _changes(spark, first_seen_updates(lines), location, ["tconst"], prepare=only_new)
-    return seen.select(*BASICS_COLUMNS, "first_seen_at")
+def _current_versions(rows: DataFrame) -> DataFrame:
+    """Localized versions per title and region, of each title's newest delivery only."""
+    counts = rows.groupBy("titleId", "snapshot_at", "region_code").agg(F.sum("localized").alias("localized"))
+    newest = F.max("snapshot_at").over(Window.partitionBy("titleId"))
+    return counts.withColumn("newest", newest).where("snapshot_at <=> newest").drop("newest")
 
 
 def stream_localized_counts_by_region(
     spark: SparkSession, feed_path: str, title_akas: DataFrame, location: str
 ) -> DataFrame:
-    lines = read_feed_stream(spark, feed_path)
-    deliveries = _changes(
-        spark, delivery_region_updates(lines), location, ["titleId", "snapshot_at", "region_code"]
+    """Localized versions and their titles per region; a delivery replaces its titles' versions."""
+
+    def delivered(lines: DataFrame) -> DataFrame:
+        return _version_rows(good_records(lines, "title.akas"), F.col("snapshot_at"))
+
+    start = _version_rows(title_akas, F.lit(None).cast("timestamp"))
+    table = maintain(spark, feed_path, location, delivered, _current_versions, start, "title.akas")
+    return (
+        table.where("localized > 0")
+        .groupBy("region_code")
+        .agg(F.sum("localized").alias("localized_versions"), F.count("titleId").alias("titles"))
     )
-    return localized_counts_by_region(title_akas, deliveries)

@@ -7,7 +7,7 @@ from conftest import data_dir
 from helpers import normalized
 from reelcube import jobs
 from reelcube.operators.keys import expand_counted_keys
-from reelcube.plans import build, models, reports
+from reelcube.plans import build, layout, models, reports
 from reelcube.plans.warehouse import ReportView
 from reelcube.sources.raw import RawTables
 
@@ -114,6 +114,17 @@ def test_layouts_keep_every_row(spark):
     assert normalized(subset.collect()) == normalized(fact.where(~F.col("is_original_title")).collect())
 
 
+def test_reports_equal_on_report_layout(spark, tmp_path):
+    wh = jobs.stored_warehouse(spark, data_dir("sf0.01"))
+    laid_out = layout.write_report_layout(wh, str(tmp_path), group_rows=5_000)
+    assert laid_out.fact_film_version.select("title_group").distinct().count() > 1
+    for report in (reports.genre_trend_all, reports.top_region_languages, reports.votes_by_localization):
+        expected = report(ReportView.from_warehouse(wh)).collect()
+        assert normalized(report(ReportView.from_warehouse(laid_out)).collect()) == normalized(expected)
+    joined = laid_out.fact_film_version.join(laid_out.bridge_title_genre, ["title_group", "title_id"])
+    assert joined.count() == wh.fact_film_version.join(wh.bridge_title_genre, "title_id").count()
+
+
 def test_reports_equal_on_published_warehouse(spark, tmp_path):
     d = data_dir("sf0.01")
     store = str(tmp_path / "store")

@@ -8,7 +8,9 @@ from helpers import normalized
 from reelcube import jobs
 from reelcube.plans import feed as feed_plans
 from reelcube.sources import feed
+from reelcube.plans.warehouse import StarBuild
 from reelcube.sources.raw import FEED_LINES_SCHEMA, RawTables
+from reelcube.streaming import feed_stream
 
 T0 = dt.datetime(2026, 1, 5)
 T1 = dt.datetime(2026, 1, 12)
@@ -106,8 +108,6 @@ def test_stream_localized_counts_equals_batch(spark, feed_dir):
 
 
 def test_stream_validation_counts_and_restart(spark, feed_dir, tmp_path):
-    from reelcube.streaming import feed_stream
-
     src = tmp_path / "landing"
     all_lines = jobs.read_feed_lines(spark, feed_dir)
     # Deliver the lines in two drops; the second run of the query resumes from its checkpoint.
@@ -130,14 +130,37 @@ def test_stream_validation_counts_and_restart(spark, feed_dir, tmp_path):
     assert _rows(again) == _rows(want)
 
 
+def test_stream_merges_each_drop_once(spark, tmp_path):
+    # Versions and lines made up for the test: the second drop replaces tt1's versions.
+    akas = spark.createDataFrame([("tt1", 1, "a", "US"), ("tt1", 2, "b", "FR"), ("tt2", 1, "c", "US")], "titleId string, ordering int, title string, region string")
+    akas = akas.withColumn("isOriginalTitle", F.lit(False))
+
+    def drop(number, snapshot, *records):
+        f = f"title.akas/{snapshot:%Y-%m-%d}/chunk-000.tsv.gz"
+        rows = [(f, i + 2, "title.akas", snapshot, snapshot, r) for i, r in enumerate(records)]
+        lines(spark, rows).write.parquet(str(tmp_path / f"landing/{number}"))
+
+    def counts():
+        found = feed_stream.stream_localized_counts_by_region(spark, str(tmp_path / "landing/*"), akas, str(tmp_path / "state"))
+        return {r["region_code"]: (r["localized_versions"], r["titles"]) for r in found.collect()}
+
+    drop(1, T1, "tt3\t1\tx\tJP\t\\N\t\\N\t\\N\t0", "tt3\tone\tx\tJP\t\\N\t\\N\t\\N\t0")
+    assert counts() == {"US": (2, 2), "FR": (1, 1), "JP": (1, 1)}
+    drop(2, T1, "tt1\t1\tx\tDE\t\\N\t\\N\t\\N\t0", "tt1\t2\ty\tDE\t\\N\t\\N\t\\N\t0")
+    drop(3, T0, "tt1\t1\told\tBR\t\\N\t\\N\t\\N\t0")
+    expected = {"US": (1, 1), "JP": (1, 1), "DE": (2, 1)}
+    assert counts() == expected
+    tables = sorted((tmp_path / "state/tables").iterdir())
+    assert counts() == expected and sorted((tmp_path / "state/tables").iterdir()) == tables
+    assert spark.read.parquet(str(tmp_path / "state/quarantine")).count() == 1
+
+
 def test_incremental_fact_refresh_matches_full_rebuild(spark, feed_dir):
     raw = RawTables.from_parquet(spark, feed_dir)
     lines_df = jobs.read_feed_lines(spark, feed_dir)
-    existing = jobs.star(spark, feed_dir).fact_film_version.persist()
-    refreshed = feed_plans.incremental_fact_refresh(existing, raw, lines_df).persist()
+    existing = jobs.stored_warehouse(spark, feed_dir).fact_film_version
+    refreshed = jobs.incremental_fact_refresh(spark, feed_dir)
     cols = ["tconst", "region_code", "language_code", "year", "is_original_title"]
-    from reelcube.plans.warehouse import StarBuild
-
     full = StarBuild(feed_plans.merged_raw(raw, lines_df)).fact_film_version
     assert _rows(refreshed.select(cols)) == _rows(full.select(cols))
     assert refreshed.select("version_id").distinct().count() == refreshed.count()
@@ -145,17 +168,23 @@ def test_incremental_fact_refresh_matches_full_rebuild(spark, feed_dir):
     untouched_old = existing.join(touched, "tconst", "left_anti").select("version_id", *cols)
     untouched_new = refreshed.join(touched, "tconst", "left_anti").select("version_id", *cols)
     assert _rows(untouched_old) == _rows(untouched_new)
-
-
-def test_extend_dimensions_keep_existing_ids(spark, feed_dir):
-    raw = RawTables.from_parquet(spark, feed_dir)
-    from reelcube.plans.warehouse import StarBuild
-
-    before = {r["region_code"]: r["region_id"] for r in StarBuild(raw).dim_region.collect()}
-    after = jobs.extend_dim_region_from_feed(spark, feed_dir).collect()
+    # The same deliveries write nothing again.
+    assert set(jobs.incremental_fact_refresh(spark, feed_dir).inputFiles()) == set(refreshed.inputFiles())
+
+
+@pytest.mark.parametrize("name", ["region", "language", "genre"])
+def test_extended_dimensions_keep_ids_and_append_once(spark, feed_dir, name):
+    extend = getattr(jobs, f"extend_dim_{name}_from_feed")
+    value = "genre_name" if name == "genre" else f"{name}_code"
+    dimension = getattr(jobs.stored_warehouse(spark, feed_dir), f"dim_{name}")
+    before = {r[value]: r[f"{name}_id"] for r in dimension.collect()}
+    first = extend(spark, feed_dir)
+    after = first.collect()
     for r in after:
-        if r["region_code"] in before:
-            assert r["region_id"] == before[r["region_code"]] and not r["is_new"]
+        if r[value] in before:
+            assert r[f"{name}_id"] == before[r[value]] and not r["is_new"]
         else:
-            assert r["is_new"] and r["region_id"] > max(before.values())
-    assert len({r["region_id"] for r in after}) == len(after)
+            assert r["is_new"] and r[f"{name}_id"] > max(before.values())
+    assert len({r[f"{name}_id"] for r in after}) == len({r[value] for r in after}) == len(after)
+    assert before.keys() <= {r[value] for r in after}
+    assert set(extend(spark, feed_dir).inputFiles()) == set(first.inputFiles())
