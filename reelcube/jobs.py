@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcube.plans import approx, audits, build, history, layout, models, reports, variants, version_text
+from reelcube.plans import approx, audits, build, history, languages, layout, models, reports, variants, version_text
 from reelcube.plans import feed as feed_plans
 from reelcube.plans.warehouse import ReportView, StarBuild, Warehouse
 from reelcube.sources import feed, storage
@@ -529,6 +529,10 @@ def rating_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.rating_prediction_model(raw, ReportView.from_raw(raw))
 
 
+def fill_missing_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return languages.fill_missing_languages(raw_tables(spark, tables_dir))
+
+
 def localized_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact = stored_warehouse(spark, tables_dir).fact_film_version
     return layout.write_localized_subset(fact, storage.run_dir(spark, "localized_subset"))
