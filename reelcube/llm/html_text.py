@@ -1,15 +1,20 @@
 """Main text of web pages by the distribution of text over their blocks.
 
-Markup is stripped to lines, one for each block of text, with empty lines where an
-element that never holds the article was taken out. The text lengths in a sliding
-window of lines rise sharply where the article begins and fall where it ends; the
-lines between such a surge and the next dive are the main text.
+Markup is stripped to lines, one for each block of text. The text lengths in a sliding
+window of lines rise sharply where the article begins and fall where it ends; the lines
+between such a surge and the next dive are the main text.
+
+Markup only gives hints. Elements that by name or class hold no article text are left
+out. Short lines before a surge or after a dive still belong to the text if they stand in
+the same element.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 3  # lines
-GAP = WINDOW  # empty lines in place of a removed element, so that no window spans it
 SURGE_CHARS = 80
 SURGE_SHARE = 0.25  # of the largest window of the page
 
@@ -42,70 +46,139 @@ ASIDE_WORDS = re.compile(
     re.IGNORECASE,
 )
 ARTICLE = frozenset(("article", "main"))
-
-
-def page_lines(html: str) -> list[tuple[str, int]]:
-    """The page's blocks of text with their lengths outside links; gaps are empty."""
-    lines: list[tuple[str, int]] = []
+COMMENT = re.compile(r"(?:class|id)\s*=\s*[\"']?[^\"'>]*?(?<![\w-])comment(?!s)", re.IGNORECASE)
+COPYRIGHT = re.compile(r"©|\(c\)\s|copyright\s+(?:©|\(c\)|\d{4})", re.IGNORECASE)
+# Elements that group blocks; others, such as lists, are a part of the text around them.
+GROUPS = frozenset("article aside body center div footer form header html main nav section".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+CELLS = frozenset("caption table td th".split())
+TABLE = CELLS | {"tbody", "tfoot", "thead", "tr"}
+
+
+class Line(NamedTuple):
+    text: str
+    plain: int  # characters outside links
+    group: int  # the element that groups it with other lines
+    row: int  # for text directly in such an element, the one around that, else -1
+    in_article: bool
+    heading: bool
+
+
+class Element(NamedTuple):
+    name: str
+    group: int
+    outer: int  # the group around its group
+    aside: bool  # whether it is left out
+    in_article: bool
+
+
+def page_lines(html: str) -> list[Line]:
+    """The page's blocks of text, without elements beside the article."""
+    lines: list[Line] = []
     parts: list[str] = []
-    plain = position = links = articles = 0
-    skipped: list[str] = []  # open elements from the removed one inwards
+    plain = position = links = groups = 0
+    stack = [Element("", 0, -1, False, False)]
 
     def end_block() -> None:
         nonlocal plain
-        if text := " ".join(unescape("".join(parts)).split()):
-            lines.append((text, plain))
+        top = stack[-1]
+        if not top.aside and (text := " ".join(unescape("".join(parts)).split())):
+            if not top.in_article and COPYRIGHT.match(text):
+                plain = 0
+            row = top.outer if top.name in GROUPS else -1
+            lines.append(Line(text, plain, top.group, row, top.in_article, top.name in HEADINGS))
         parts.clear()
         plain = 0
 
+    def close(names: tuple[str, ...], bounds: frozenset[str] | tuple[str, ...]) -> None:
+        """End the innermost open element of these names and all inside it."""
+        for k in range(len(stack) - 1, 0, -1):
+            if stack[k].name in names:
+                del stack[k:]
+                return
+            if stack[k].name in bounds:
+                return
+
     for tag in TAG.finditer(html):
-        if not skipped:
-            piece = html[position : tag.start()]
-            parts.append(piece)
-            plain += 0 if links else len(piece.strip())
+        piece = html[position : tag.start()]
+        parts.append(piece)
+        plain += 0 if links else len(piece.strip())
         position = tag.end()
         name = (tag[3] or "").lower()
         if not name:
             continue
-        if skipped:
-            if tag[2]:
-                if name in skipped:
-                    del skipped[len(skipped) - 1 - skipped[::-1].index(name) :]
-            elif name == skipped[0]:
-                skipped.append(name)
-            continue
         if name in INLINE:
             links = max(0, links + (-1 if tag[2] else 1)) if name == "a" else links
             parts.append(" " if name == "br" else "")
             continue
         end_block()
         links = 0
-        if name in ARTICLE:
-            articles = max(0, articles + (-1 if tag[2] else 1))
-        elif not tag[2] and name not in VOID and name not in ("html", "body"):
-            if name in ASIDE or name == "header" and not articles or ASIDE_WORDS.search(tag[4]):
-                skipped.append(name)
-                lines.extend([("", 0)] * (0 if articles else GAP))
-    if not skipped:
-        parts.append(html[position:])
-        plain += len(parts[-1].strip())
+        if tag[2]:
+            close((name,), () if name in TABLE else ("ul", "ol", *CELLS) if name == "li" else CELLS)
+            continue
+        if name in VOID:
+            continue
+        _, group, outer, aside, in_article = stack[-1]
+        if name in ARTICLE and not COMMENT.search(tag[4]):
+            in_article = True
+        elif name not in ("html", "body") and (
+            name in ASIDE or name == "header" and not in_article or ASIDE_WORDS.search(tag[4]) or name in ARTICLE
+        ):
+            aside = True
+        if name in GROUPS and not (stack[-1].in_article and in_article):
+            groups += 1
+            group, outer = groups, group
+        stack.append(Element(name, group, outer, aside, in_article))
+    parts.append(html[position:])
+    plain += 0 if links else len(parts[-1].strip())
     end_block()
     return lines
 
 
+def text_stretches(lengths: np.ndarray) -> list[tuple[int, int]]:
+    """First and last lines of the stretches between a surge of the window sums and the next dive."""
+    windows = np.convolve(lengths, np.ones(WINDOW, np.int64))[WINDOW - 1 :]  # from each line on
+    high = windows >= max(1, min(SURGE_CHARS, SURGE_SHARE * windows.max()))
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], high, [False])).astype(np.int8)))
+    stretches = []
+    for first, end in edges.reshape(-1, 2).tolist():
+        # A window rises before its first long line is reached, and falls after the last.
+        rise = np.flatnonzero(lengths[first : first + WINDOW] * WINDOW >= windows[first])[0]
+        fall = np.flatnonzero(lengths[end - 1 : end - 1 + WINDOW] * WINDOW >= windows[end - 1])[-1]
+        stretches.append((first + int(rise), end - 1 + int(fall)))
+    return stretches
+
+
 def main_text(html: str | None) -> str:
     """Blocks of the article, one a line; empty if the page has none."""
     lines = page_lines(html or "")
     if not lines:
         return ""
-    lengths = np.array([plain for _, plain in lines])
-    windows = np.convolve(lengths, np.ones(WINDOW, np.int64))[WINDOW - 1 :]  # from each line on
-    enough = min(SURGE_CHARS, SURGE_SHARE * windows.max())
-    # Between two dives to zero lies a stretch of text; it counts if it surges anywhere.
-    filled = np.array([bool(text) for text, _ in lines])
-    edges = np.flatnonzero(np.diff(np.concatenate(([False], filled, [False])).astype(np.int8)))
-    kept = [text for a, b in edges.reshape(-1, 2) if windows[a:b].max() >= max(1, enough) for text, _ in lines[a:b]]
-    return "\n".join(kept)
+    stretches = text_stretches(np.array([line.plain for line in lines]))
+    ends = [lines[k] for k in sorted({k for stretch in stretches for k in stretch})]
+    groups = {line.group for line in ends}
+    # Elements side by side are paragraphs if several of them hold long text.
+    counts = Counter(line.row for line in ends)
+    rows = {row for row, count in counts.items() if count > 1 and row != -1}
+
+    def beside(line: Line) -> bool:
+        return line.group in groups or line.row in rows
+
+    kept = [beside(line) and (line.in_article or 2 * line.plain >= len(line.text)) for line in lines]
+    # Short lines between two stretches of one element are a part of its text.
+    joined = stretches[:1]
+    for first, last in stretches[1:]:
+        a, b = lines[joined[-1][1]], lines[first]
+        if a.group == b.group or a.row == b.row != -1:
+            joined[-1] = (joined[-1][0], last)
+        else:
+            joined.append((first, last))
+    for first, last in joined:
+        for k in range(first, last + 1):
+            kept[k] = lines[k].plain > 0 or lines[k].group in groups
+    for k in range(len(lines) - 2, -1, -1):
+        kept[k] = kept[k] or lines[k].heading and kept[k + 1]
+    return "\n".join(line.text for line, keep in zip(lines, kept) if keep)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -246,6 +246,18 @@ def test_main_text():
     assert [html_text.main_text(p) for p in (None, "", "<nav>x</nav>", "just text")] == ["", "", "", "just text"]
 
 
+LONG = "A long paragraph of the article, which tells its story in many words and takes its time to do so."
+
+
+def test_main_text_begins_and_ends_without_known_markup():
+    page = f"""<body><div>Home, News, About us</div><div><h1>Title</h1><p>{LONG}<p>{LONG}<p>Short end.</div>
+    <div>Copyright 2024 Example</div><div>Imprint</div>"""
+    assert html_text.main_text(page) == f"Title\n{LONG}\n{LONG}\nShort end."
+    assert html_text.main_text(f"<div>Home, News</div><div>{LONG}</div><div>© Example</div>") == LONG
+    page = f"<h1>Title</h1><div class=ad>Buy</div><p>{LONG}<div class=ad>Buy</div><p>Short end.<div>Imprint</div>"
+    assert html_text.main_text(page) == f"Title\n{LONG}\nShort end."
+
+
 def test_mixture(spark, documents, corpus):
     got = mixing.mixture(documents).collect()
     assert len(got) == len(corpus)
