@@ -5,8 +5,8 @@ window of lines rise sharply where the article begins and fall where it ends; th
 between such a surge and the next dive are the main text.
 
 Markup only gives hints. Elements that by name or class hold no article text are left
-out. Short lines before a surge or after a dive still belong to the text if they stand in
-the same element.
+out, unless the article or most of the page's text is inside. Short lines before a surge
+or after a dive still belong to the text if they stand in the same element.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements that hold no article text, by name and by words in their class, id or role.
 ASIDE = frozenset("aside button dialog footer form head menu nav select".split())
 ASIDE_WORDS = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|"
+    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|"
     r"disqus|footer|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo|promoted|related|replies|share|sharing|"
     r"sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])",
     re.IGNORECASE,
@@ -51,6 +51,16 @@ COPYRIGHT = re.compile(r"©|\(c\)\s|copyright\s+(?:©|\(c\)|\d{4})", re.IGNORECA
 # Elements that group blocks; others, such as lists, are a part of the text around them.
 GROUPS = frozenset("article aside body center div footer form header html main nav section".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+IN_HEAD = frozenset("base head link meta".split())
+IN_PARAGRAPH = frozenset("audio button canvas input map object optgroup option output picture select source video".split())
+# Elements that end where the next of their kind begins, and those that this doesn't reach beyond.
+SIBLINGS = {
+    **dict.fromkeys(("li",), (("li",), ("ul", "ol", "menu"))),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",))),
+    **dict.fromkeys(("td", "th"), (("td", "th"), ("tr", "table"))),
+    **dict.fromkeys(("tr",), (("tr",), ("table",))),
+    **dict.fromkeys(("option", "optgroup"), (("option",), ("select",))),
+}
 CELLS = frozenset("caption table td th".split())
 TABLE = CELLS | {"tbody", "tfoot", "thead", "tr"}
 
@@ -68,25 +78,27 @@ class Element(NamedTuple):
     name: str
     group: int
     outer: int  # the group around its group
-    aside: bool  # whether it is left out
+    aside: int  # innermost element around that may be left out, 0 if none
     in_article: bool
 
 
 def page_lines(html: str) -> list[Line]:
     """The page's blocks of text, without elements beside the article."""
-    lines: list[Line] = []
+    lines: list[tuple[Line, int]] = []
     parts: list[str] = []
     plain = position = links = groups = 0
-    stack = [Element("", 0, -1, False, False)]
+    stack = [Element("", 0, -1, 0, False)]
+    around = [0]  # for each element that may be left out, the next such element around it
+    holds_article = [False]
 
     def end_block() -> None:
         nonlocal plain
-        top = stack[-1]
-        if not top.aside and (text := " ".join(unescape("".join(parts)).split())):
+        if text := " ".join(unescape("".join(parts)).split()):
+            top = stack[-1]
             if not top.in_article and COPYRIGHT.match(text):
                 plain = 0
             row = top.outer if top.name in GROUPS else -1
-            lines.append(Line(text, plain, top.group, row, top.in_article, top.name in HEADINGS))
+            lines.append((Line(text, plain, top.group, row, top.in_article, top.name in HEADINGS), top.aside))
         parts.clear()
         plain = 0
 
@@ -116,15 +128,25 @@ def page_lines(html: str) -> list[Line]:
         if tag[2]:
             close((name,), () if name in TABLE else ("ul", "ol", *CELLS) if name == "li" else CELLS)
             continue
+        if stack[-1].name == "p" and name not in IN_PARAGRAPH or stack[-1].name == "head" and name not in IN_HEAD:
+            stack.pop()
+        if name in SIBLINGS:
+            close(*SIBLINGS[name])
         if name in VOID:
             continue
         _, group, outer, aside, in_article = stack[-1]
         if name in ARTICLE and not COMMENT.search(tag[4]):
             in_article = True
+            while aside and not holds_article[aside]:
+                holds_article[aside] = True
+                aside = around[aside]
+            aside = stack[-1].aside
         elif name not in ("html", "body") and (
             name in ASIDE or name == "header" and not in_article or ASIDE_WORDS.search(tag[4]) or name in ARTICLE
         ):
-            aside = True
+            around.append(aside)
+            holds_article.append(False)
+            aside = len(around) - 1
         if name in GROUPS and not (stack[-1].in_article and in_article):
             groups += 1
             group, outer = groups, group
@@ -132,7 +154,18 @@ def page_lines(html: str) -> list[Line]:
     parts.append(html[position:])
     plain += 0 if links else len(parts[-1].strip())
     end_block()
-    return lines
+
+    sizes = [0] * len(around)
+    for line, aside in lines:
+        sizes[aside] += line.plain
+    for aside in range(len(around) - 1, 0, -1):
+        sizes[around[aside]] += sizes[aside]
+    # Without a marked article, the text is where most of the page's characters are.
+    most = max(SURGE_CHARS, sizes[0] / 2) if not any(line.in_article for line, _ in lines) else sizes[0] + 1
+    left_out = [False]
+    for aside in range(1, len(around)):
+        left_out.append(left_out[around[aside]] or not holds_article[aside] and sizes[aside] < most)
+    return [line for line, aside in lines if not left_out[aside]]
 
 
 def text_stretches(lengths: np.ndarray) -> list[tuple[int, int]]:

@@ -258,6 +258,22 @@ def test_main_text_begins_and_ends_without_known_markup():
     assert html_text.main_text(page) == f"Title\n{LONG}\nShort end."
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="layout has-sidebar"><article><p>{LONG}</article></div>',
+        f'<div class="page sidebar"><div class=sidebar>Buy</div><main><p>{LONG}</main></div>',
+        f'<form><div class="menu">Home</div><p>{LONG}</p></form>',
+        f'<body><p class="notice">Buy<p>{LONG}',
+        f'<ul><li class="promo">Buy<li>{LONG}</ul>',
+        f'<div><section class="promo">Buy</div><p>{LONG}',
+        f"<head><meta charset=utf-8><p>{LONG}",
+    ],
+)
+def test_no_article_is_left_out_with_its_surroundings(page):
+    assert html_text.main_text(page) == LONG
+
+
 def test_mixture(spark, documents, corpus):
     got = mixing.mixture(documents).collect()
     assert len(got) == len(corpus)
