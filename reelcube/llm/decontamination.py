@@ -149,24 +149,32 @@ class Benchmark:
         return codes
 
     def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Pairs of an item and a place in ``words`` where it may start; documents are kept apart by -1."""
+        """Pairs of an item and a place in ``words`` where it may start; each document ends with -1.
+
+        Windows may reach beyond the end of their document, where they hold no words.
+        """
+        ends = np.flatnonzero(words < 0)
+        words = np.append(words, np.full(max(self.by_size, default=0) + 1, -1))
         shared = self.pairs[self._pair_codes(words)] & (words[:-1] > 0) & (words[1:] > 0)
         before = np.concatenate(([0], np.cumsum(shared)))
         changes = np.concatenate(([0], np.cumsum(words[1:] != words[:-1])))
-        padded = np.append(np.maximum(words, 0), np.zeros(max(self.by_size, default=0) + 1, np.int64))
         for size, members in self.by_size.items():
             # Edits of the whole item may all fall into its window.
             least = size - 1 - 2 * max(edit_limit(len(self.items[k])) for k in members)
             starts = np.flatnonzero(before[size - 1 :] - before[: len(before) - size + 1] >= max(1, least))
+            stops = np.minimum(starts + size - 1, ends[np.searchsorted(ends, starts)])
+            inside = before[stops] - before[starts] >= max(1, least)
+            starts, stops = starts[inside], stops[inside]
             # An edit also makes at most two neighbours equal; this passes over runs of one word.
             varied = min(
                 sum(a != b for a, b in pairwise(self.items[k][:size])) - 2 * edit_limit(len(self.items[k])) for k in members
             )
-            starts = starts[changes[starts + size - 1] - changes[starts] >= varied]
+            inside = changes[stops] - changes[starts] >= varied
+            starts, stops = starts[inside], stops[inside]
             for first in range(0, len(starts), WALK_ROWS):
                 some = starts[first : first + WALK_ROWS]
-                windows = padded[some[:, None] + np.arange(size + 1)]
-                windows[:, -1] = 0
+                places = some[:, None] + np.arange(size + 1)
+                windows = np.where(places <= stops[first : first + WALK_ROWS, None], np.maximum(words[places], 0), 0)
                 for walk, table in enumerate(self.tables):
                     codes = self._hashes(windows, size, walk)
                     under = table[size]

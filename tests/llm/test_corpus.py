@@ -216,6 +216,17 @@ def test_edited_benchmark_items_are_found(spark):
     assert decontamination.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_cut_off_by_the_end_of_a_document():
+    rng = random.Random(9)
+    items = [(k, sentence(rng, 36)) for k in range(60)]
+    known = decontamination.Benchmark(items)
+    assert list(known.matches([" ".join(items[0][1].split()[:20])])) == []
+    texts = [f"{sentence(rng, 30)} {' '.join(text.split()[:-3])}" for _, text in items]
+    alone = [(k, *match[1:]) for k, text in enumerate(texts) for match in known.matches([text])]
+    assert len(alone) >= 0.95 * len(items) and all(k == item and edits == 3 for k, item, edits, _ in alone)
+    assert sorted(known.matches(texts)) == alone
+
+
 def test_identity_terms_do_not_make_a_text_toxic(spark):
     # Made-up labelled sentences in which one group is mostly named by insults.
     rng = random.Random(6)
