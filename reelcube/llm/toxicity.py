@@ -35,8 +35,6 @@ IDENTITY_TERMS = (
     ("disabled", "deaf", "blind", "autistic"),
 )
 SAMPLE_ROWS = 20_000
-MAX_WORDS = 1_000
-BLOCK_ROWS = 1_000  # that training holds as numbers at a time
 MIN_CHI_SQUARE = 30.0  # chance alone hardly reaches it among millions of words
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 6)  # letters
@@ -65,37 +63,54 @@ def held_out(doc_id: str) -> Column:
 
 
 def fit_weights(
-    features: np.ndarray, toxic: np.ndarray, swaps: np.ndarray, fairness: float = 1.0, ridge: float = 0.1, steps: int = 100
+    features: Sequence[np.ndarray], toxic: np.ndarray, swaps: np.ndarray, fairness: float = 1.0, ridge: float = 0.1, steps: int = 100
 ) -> np.ndarray:
-    """Weights, bias last, by Newton's method.
+    """Weights, bias last, by Newton's method with conjugate gradients.
 
-    ``features`` and ``swaps`` have a column per feature. A row of ``swaps`` is what a
-    change of groups adds to and takes from a sentence's words; its squared score
-    change counts ``fairness`` times.
+    ``features`` has the columns of the features present in each text, and ``swaps`` a
+    column per feature. A row of ``swaps`` is what a change of groups adds to and takes
+    from a sentence's words; its squared score change counts ``fairness`` times. Time and
+    memory grow with the features present, not with the square of their number.
     """
-    size = features.shape[1]
-    penalty = ridge * np.eye(size + 1)
-    penalty[-1, -1] = 1e-6
-    penalty[:-1, :-1] += fairness * swaps.T @ swaps
-    weights = np.zeros(size + 1)
-    blocks = [slice(at, at + BLOCK_ROWS) for at in range(0, len(features), BLOCK_ROWS)]
+    size = swaps.shape[1]
+    rows = np.repeat(np.arange(len(features)), [len(f) for f in features])
+    columns = np.concatenate([*features, np.zeros(0, np.int64)]).astype(np.int64)
+    ridges = np.append(np.full(size, ridge), 1e-6)
 
     def logits(w: np.ndarray) -> np.ndarray:
-        return np.concatenate([features[rows] @ w[:-1] + w[-1] for rows in blocks])
+        return np.bincount(rows, w[columns], len(features)) + w[-1]
+
+    def gathered(x: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(columns, x[rows], size), x.sum())
+
+    def penalty(w: np.ndarray) -> np.ndarray:
+        return ridges * w + np.append(fairness * ((swaps @ w[:-1]) @ swaps), 0)
 
     def loss(w: np.ndarray) -> float:
         z = logits(w)
-        return float(np.logaddexp(0, z).sum() - toxic @ z + w @ penalty @ w / 2)
+        return float(np.logaddexp(0, z).sum() - toxic @ z + w @ penalty(w) / 2)
+
+    def newton_move(gradient: np.ndarray, spread: np.ndarray) -> np.ndarray:
+        scale = ridges + np.append(fairness * (swaps**2).sum(axis=0), 0) + gathered(spread)
+        move, left = np.zeros(size + 1), gradient.copy()
+        ahead = left / scale
+        now = first = left @ ahead
+        for _ in range(10 * (size + 1)):
+            if now <= 1e-8 * first:
+                break
+            bent = penalty(ahead) + gathered(spread * logits(ahead))
+            length = now / (ahead @ bent)
+            move += length * ahead
+            left -= length * bent
+            before, now = now, left @ (left / scale)
+            ahead = left / scale + now / before * ahead
+        return move
 
+    weights = np.zeros(size + 1)
     now = loss(weights)
     for _ in range(steps):
         p = 1 / (1 + np.exp(-logits(weights)))
-        gradient, curvature = penalty @ weights, penalty.copy()
-        for rows in blocks:
-            x = np.hstack([features[rows], np.ones((len(features[rows]), 1))])
-            gradient += x.T @ (p - toxic)[rows]
-            curvature += x.T @ (x * (p * (1 - p))[rows, None])
-        move = np.linalg.solve(curvature, gradient)
+        move = newton_move(penalty(weights) + gathered(p - toxic), p * (1 - p))
         length = 1.0
         while (after := loss(weights - length * move)) > now and length > 1e-6:
             length /= 2
@@ -116,7 +131,8 @@ def train_toxicity_model(
     """Fit the classifier on ``labels(doc_id, toxic)`` that are not held out.
 
     About ``sample_rows`` labelled documents, chosen by a hash of their ids, give the
-    words and weights. Labels other than 0 and 1, labels without a document and ids
+    words and weights; every word that tells toxic from clean ones significantly has a
+    weight. Labels other than 0 and 1, labels without a document and ids
     with both labels are ignored. Without any label every text scores 0.
     """
     known = (
@@ -150,20 +166,21 @@ def train_toxicity_model(
             .agg(F.sum("toxic").cast("double").alias("with_toxic"), F.sum(1 - F.col("toxic")).cast("double").alias("with_clean"))
             .withColumn("chi_square", F.when((c + d > 0) & (a + c > 0) & (b + d > 0), chi_square))
             .where((F.col("chi_square") >= MIN_CHI_SQUARE) | F.col("word").isin(terms))
-            .orderBy(F.desc("chi_square"), "word")
-            .limit(MAX_WORDS)
         )
         words = sorted({row.word for row in telling.select("word").collect()} | set(terms))
-        rows = sample.select(
-            "toxic", F.array_intersect("words", F.array(*[F.lit(w) for w in words])).alias("words")
-        ).collect()
+        column = {w: k for k, w in enumerate(words)}
+
+        @F.arrow_udf("binary")
+        def columns_of(texts: pa.Array) -> pa.Array:
+            found = (np.array([column[w] for w in t if w in column], np.int32) for t in texts.to_pylist())
+            return pa.array([f.tobytes() for f in found], pa.binary())
+
+        rows = sample.select("toxic", columns_of("words").alias("columns")).collect()
     finally:
         sample.unpersist()
-    column = {w: k for k, w in enumerate(words)}
-    present = np.zeros((len(rows), len(words)), bool)
-    for k, row in enumerate(rows):
-        present[k, [column[w] for w in row.words]] = True
-    swaps = counterfactual_swaps((row.words for row in rows), groups, column)
+    present = [np.frombuffer(row.columns, np.int32) for row in rows]
+    is_term = np.isin(words, terms)
+    swaps = counterfactual_swaps(([words[k] for k in row[is_term[row]]] for row in present), groups, column)
     weights = fit_weights(present, np.array([row.toxic for row in rows], float), swaps, fairness)
     return ToxicityModel({w: float(weights[k]) for w, k in column.items() if weights[k]}, float(weights[-1]))
 

@@ -248,6 +248,16 @@ def test_identity_terms_do_not_make_a_text_toxic(spark):
     assert empty.score("anything") < 1e-6
 
 
+def test_rare_insults_have_weights_in_a_rich_vocabulary(spark):
+    # Made-up words stand for the insults; each is in few of the toxic texts.
+    rng = random.Random(7)
+    insults = [sentence(rng, 1) + "".join(rng.choices(string.ascii_lowercase, k=8)) for _ in range(600)]
+    rows = [(k, " ".join([sentence(rng, 4), *(rng.sample(insults, 20) if k % 4 == 0 else ())]), int(k % 4 == 0)) for k in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity_model(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    assert sum(model.weights.get(w, 0) > 0 for w in insults) > 0.95 * len(insults)
+
+
 def test_main_text():
     page = """<html><head><title>T</title></head><body><nav><a href=/>Home</a></nav><div class="cookie-notice">We use
     cookies to make this a long notice that looks like text.</div><article><h1>A&amp;B</h1><p>First   paragraph of the
