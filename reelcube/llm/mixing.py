@@ -26,6 +26,11 @@ from pyspark.sql import functions as F
 from reelcube.sources.storage import run_dir, write_parquet
 
 WORD = r"[^\x20\x09-\x0D]+"
+SEED = 17
+
+
+def word_count() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), max_passes: int = 3) -> DataFrame:
@@ -68,7 +73,7 @@ def mixture(
     documents: DataFrame,
     weights: Sequence[float] = (1, 2, 3),
     max_passes: int = 3,
-    seed: int = 17,
+    seed: int = SEED,
 ) -> DataFrame:
     """How many words of each document the mix takes, in reading order.
 
@@ -78,14 +83,18 @@ def mixture(
     its own, a null doc_id is an ordinary value. Rows that repeat an id stay
     separate rows; the order, and so the result, depends on ids and sizes only.
     """
-    spark = documents.sparkSession
     sized = documents.select(
-        "doc_id",
-        "source",
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("shuffle"),
+        "doc_id", "source", word_count().alias("size"), F.xxhash64(F.lit(seed), "doc_id").alias("shuffle")
     )
-    sized = write_parquet(sized, run_dir(spark, "mixture"))
+    sized = write_parquet(sized, run_dir(documents.sparkSession, "mixture"))
+    shares = _shares(sized, ("doc_id", "size"), weights, max_passes)
+    return shares.select("doc_id", "source", "size", "source_size", "target", "taken", "finish_time").orderBy(
+        "finish_time", "doc_id"
+    )
+
+
+def _shares(sized: DataFrame, ties: Sequence[str], weights: Sequence[float], max_passes: int) -> DataFrame:
+    """Stored rows with source, size and shuffle, and what the mix takes of each; ``ties`` order equal shuffles."""
     # About as many slots as documents in a slot.
     bits = max(6, math.ceil(math.log2(sized.count() + 1) / 2))
     slotted = sized.withColumn("slot", F.shiftright("shuffle", 64 - bits))
@@ -97,7 +106,7 @@ def mixture(
     offsets = offsets.select("o.source", "o.slot", "slot_start", "source_size", "target")
     within = (
         Window.partitionBy("source", "slot")
-        .orderBy("shuffle", "doc_id", "size")
+        .orderBy("shuffle", *ties)
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     placed = (
@@ -114,9 +123,7 @@ def mixture(
 
     taken = sum((served_in(k) for k in range(1, max_passes)), served_in(0))
     finish = F.when(F.col("target") > 0, (F.col("start") + F.col("size")) / F.col("target"))
-    return placed.select(
-        "doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"), finish.alias("finish_time")
-    ).orderBy("finish_time", "doc_id")
+    return placed.withColumns({"taken": taken.cast("long"), "finish_time": finish})
 
 
 def mixed_corpus(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), max_passes: int = 3) -> DataFrame:
@@ -124,20 +131,24 @@ def mixed_corpus(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), max
 
     ``mix_pass`` counts the passes of a document from 1 and ``mix_words`` says how many
     of its words the pass takes; the text of a pass that the budget cuts short ends
-    after them. Rows without a doc_id can't be told apart and are left out.
+    after them. Every row has a share of its own, also without a doc_id or with a repeated one.
     """
+    # Rows without an id are shuffled by their text.
+    shuffle = F.xxhash64(F.lit(SEED), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    keyed = documents.withColumns({"__size": word_count(), "__shuffle": shuffle, "__row": F.monotonically_increasing_id()})
+    keyed = write_parquet(keyed, run_dir(documents.sparkSession, "mixture"))
+    sized = keyed.select("doc_id", "source", F.col("__size").alias("size"), F.col("__shuffle").alias("shuffle"), "__row")
     shares = (
-        mixture(documents, weights, max_passes)
-        .where("taken > 0 and doc_id is not null")
-        .groupBy("doc_id")
-        .agg(F.max("size").alias("__size"), F.max("taken").alias("__taken"))
+        _shares(sized, ("doc_id", "size", "__row"), weights, max_passes)
+        .where("taken > 0")
+        .select("__row", F.col("taken").alias("__taken"))
     )
     passes = F.sequence(F.lit(1), F.ceil(F.col("__taken") / F.col("__size")).cast("int"))
     words = F.least(F.col("__size"), F.col("__taken") - (F.col("mix_pass") - 1) * F.col("__size"))
     pieces = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
     cut = F.array_join(F.slice(pieces, F.lit(1), F.col("mix_words").cast("int")), "")
     return (
-        documents.join(shares, "doc_id")
+        keyed.join(shares, "__row")
         .withColumn("mix_pass", F.explode(passes))
         .withColumn("mix_words", words)
         .withColumn("text", F.when(F.col("mix_words") < F.col("__size"), cut).otherwise(F.col("text")))

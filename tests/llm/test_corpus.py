@@ -311,6 +311,15 @@ def test_mixture(spark, documents, corpus):
     assert mixing.mixture(documents.limit(0)).count() == 0
 
 
+def test_rows_without_own_ids_are_mixed_by_their_words(spark):
+    rng = random.Random(10)
+    rows = [(None if k % 2 else k % 8, sentence(rng, 5 + k % 9), "en", f"s{k % 2}", 0) for k in range(400)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    targets = {r.source: r.target for r in mixing.mixture(docs).select("source", "target").distinct().collect()}
+    got = mixing.mixed_corpus(docs).groupBy("source").agg(F.sum("mix_words").alias("words")).collect()
+    assert {r.source: r.words for r in got} == {source: pytest.approx(target, abs=13) for source, target in targets.items()}
+
+
 def test_full_sources_pass_their_excess_on(spark):
     sizes = spark.createDataFrame([("a", 1000), ("b", 10), (None, 90)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
