@@ -127,11 +127,11 @@ def _shares(sized: DataFrame, ties: Sequence[str], weights: Sequence[float], max
 
 
 def mixed_corpus(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), max_passes: int = 3) -> DataFrame:
-    """The documents of the mix with all their columns, a row for each pass that takes words.
+    """The documents of the mix with all their columns, a row for each pass that takes it.
 
-    ``mix_pass`` counts the passes of a document from 1 and ``mix_words`` says how many
-    of its words the pass takes; the text of a pass that the budget cuts short ends
-    after them. Every row has a share of its own, also without a doc_id or with a repeated one.
+    ``mix_pass`` counts the passes of a document from 1 and ``mix_words`` is the number of
+    its words. Texts stay whole: the document at which a source's budget ends is taken or
+    left, whichever comes nearer to the target. Every row has a share of its own, also without a doc_id or with a repeated one.
     """
     # Rows without an id are shuffled by their text.
     shuffle = F.xxhash64(F.lit(SEED), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
@@ -143,14 +143,10 @@ def mixed_corpus(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), max
         .where("taken > 0")
         .select("__row", F.col("taken").alias("__taken"))
     )
-    passes = F.sequence(F.lit(1), F.ceil(F.col("__taken") / F.col("__size")).cast("int"))
-    words = F.least(F.col("__size"), F.col("__taken") - (F.col("mix_pass") - 1) * F.col("__size"))
-    pieces = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    cut = F.array_join(F.slice(pieces, F.lit(1), F.col("mix_words").cast("int")), "")
+    passes = F.floor(F.col("__taken") / F.col("__size") + 0.5).cast("int")
     return (
         keyed.join(shares, "__row")
-        .withColumn("mix_pass", F.explode(passes))
-        .withColumn("mix_words", words)
-        .withColumn("text", F.when(F.col("mix_words") < F.col("__size"), cut).otherwise(F.col("text")))
-        .select(*documents.columns, "mix_pass", "mix_words")
+        .where(passes > 0)
+        .withColumn("mix_pass", F.explode(F.sequence(F.lit(1), passes)))
+        .select(*documents.columns, "mix_pass", F.col("__size").alias("mix_words"))
     )

@@ -320,6 +320,13 @@ def test_rows_without_own_ids_are_mixed_by_their_words(spark):
     assert {r.source: r.words for r in got} == {source: pytest.approx(target, abs=13) for source, target in targets.items()}
 
 
+def test_texts_of_the_mix_stay_whole(spark):
+    rows = [(1, "a " * 100, "en", "s0", 0), (2, "b " * 90, "en", "s1", 0), (3, "c " * 110, "en", "s2", 0)]
+    got = mixing.mixed_corpus(spark.createDataFrame(rows, SCHEMA)).collect()
+    # Targets are 50, 100 and 150 words.
+    assert sorted((r.doc_id, r.text, r.mix_pass) for r in got) == [(k, rows[k - 1][1], 1) for k in (1, 2, 3)]
+
+
 def test_full_sources_pass_their_excess_on(spark):
     sizes = spark.createDataFrame([("a", 1000), ("b", 10), (None, 90)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
