@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelcube.llm import (
     decontamination,
+    embedding_dedup,
     html_text,
     line_dedup,
     mixing,
@@ -79,3 +80,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the item and its distance."""
     documents, benchmark = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
     return decontamination.benchmark_matches(documents, benchmark)
+
+
+def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector, its near duplicates by number and the first vector of their group."""
+    return embedding_dedup.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
