@@ -19,6 +19,7 @@ from reelcube.llm import (
     mixing,
     simhash,
     suffix_dedup,
+    token_alignment,
     token_count,
     top_k,
     toxicity,
@@ -85,3 +86,13 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vector, its near duplicates by number and the first vector of their group."""
     return embedding_dedup.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how the tokens of a byte-level and a sentencepiece vocabulary match."""
+    byte_level, pieces = (
+        os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")
+    )
+    aligned = token_alignment.align_tokens(_table(spark, tables_dir, "documents"), byte_level, pieces)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return token_alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 BATCH_BYTES = 1 << 20
 KNOWN_PIECES = 400_000  # lengths a task remembers before it starts afresh
+KNOWN_LENGTH = 64  # characters of the longest piece it remembers
 # A piece is white space and what follows it, up to the next white space.
 PIECE = re.compile(r"\s*\S+|\s+")
 # Python takes these for white space, tokenizers take them for symbols.
@@ -50,27 +51,31 @@ class TokenCounter:
         return PIECE.findall(text) if self.splits and not UNSURE.search(text) else [text] if text else []
 
     def counts(self, texts: Iterable[str]) -> Iterator[int]:
-        for group in _by_bytes(texts):
+        for group in by_bytes(texts):
             split = [self.pieces(text) for text in group]
             if len(self.lengths) > KNOWN_PIECES:
                 self.lengths.clear()
             fresh = list({p for pieces in split for p in pieces}.difference(self.lengths))
-            for part in _by_bytes(fresh):
+            for part in by_bytes(fresh):
                 self.lengths.update(zip(part, self.encode(part)))
             length = self.lengths.__getitem__
-            for pieces in split:
-                yield sum(map(length, pieces))
+            totals = [sum(map(length, pieces)) for pieces in split]
+            for piece in fresh:
+                if len(piece) > KNOWN_LENGTH:
+                    del self.lengths[piece]
+            yield from totals
 
 
-def _by_bytes(texts: Iterable[str]) -> Iterator[list[str]]:
-    """Groups of about BATCH_BYTES, or a single longer text."""
+def by_bytes(texts: Iterable[str]) -> Iterator[list[str]]:
+    """Groups of up to BATCH_BYTES in UTF-8, or a single longer text."""
     group, size = [], 0
     for text in texts:
-        if group and size + len(text) > BATCH_BYTES:
+        own = len(text) if text.isascii() else len(text.encode())
+        if group and size + own > BATCH_BYTES:
             yield group
             group, size = [], 0
         group.append(text)
-        size += len(text)
+        size += own
     if group:
         yield group
 
