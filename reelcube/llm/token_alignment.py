@@ -10,6 +10,7 @@ that both tokenizers cut out whole.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import chain
@@ -19,11 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcube.llm.token_count import PIECE, UNSURE, by_bytes
+from reelcube.llm.token_count import by_bytes
 from reelcube.sources.storage import run_dir, write_parquet
 
-KNOWN_PIECES = 200_000  # pieces a task remembers before it starts afresh
-KNOWN_LENGTH = 40  # characters of the longest piece it remembers
+CUTS = " \n\t"  # white space at which words may begin
+FIRST = "a"  # a word before all others, so that each of them follows one
+HELD_BYTES = 1 << 26  # size of the words that a task remembers before it starts afresh
+WORD_BYTES = 300  # about what is kept of each word
 
 
 def byte_symbols() -> dict[str, int]:
@@ -46,28 +49,17 @@ class ByteTokenizer:
         self.model.no_truncation()
         self.model.no_padding()
         self.model.encode_special_tokens = True
-        self.splits = self.model.normalizer is None and type(self.model.pre_tokenizer).__name__ == "ByteLevel"
-        self.known: dict[str, list[int]] = {}
+        # Others may change white space before they split, or join words across it.
+        splits = self.model.normalizer is None and type(self.model.pre_tokenizer).__name__ == "ByteLevel"
+        self.cuts = set(CUTS if splits else "")
         symbols, vocabulary = byte_symbols(), self.model.get_vocab(with_added_tokens=True)
         self.bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, number in vocabulary.items():
             plain = all(c in symbols for c in token)
             self.bytes[number] = bytes(symbols[c] for c in token) if plain else token.encode()
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text, with a space before it. Words are encoded once."""
-        split = [PIECE.findall(f" {t}") if self.splits and not UNSURE.search(t) else [f" {t}"] for t in texts]
-        if len(self.known) > KNOWN_PIECES:
-            self.known.clear()
-        fresh = list({p for pieces in split for p in pieces}.difference(self.known))
-        for part in by_bytes(fresh):
-            encoded = self.model.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((p, e.ids) for p, e in zip(part, encoded))
-        ids = [np.fromiter(chain.from_iterable(map(self.known.__getitem__, pieces)), np.int64) for pieces in split]
-        for piece in fresh:
-            if len(piece) > KNOWN_LENGTH:
-                del self.known[piece]
-        return ids
+    def encode(self, text: str) -> list[int]:
+        return self.model.encode_batch_fast([f" {text}"], add_special_tokens=False)[0].ids
 
 
 class PieceTokenizer:
@@ -78,13 +70,14 @@ class PieceTokenizer:
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.bytes = [self._bytes(number) for number in range(self.model.get_piece_size())]
+        self.cuts = set(CUTS).difference(*(re.findall(r"(?<=\S)\s", p.decode(errors="replace")) for p in self.bytes))
 
     def _bytes(self, number: int) -> bytes:
         piece = self.model.id_to_piece(number)
         return bytes([int(piece[1:-1], 16)]) if self.model.is_byte(number) else piece.replace("▁", " ").encode()
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(ids, np.int64) for ids in self.model.encode(texts, num_threads=1)]
+    def encode(self, text: str) -> list[int]:
+        return self.model.encode(text, num_threads=1)
 
 
 def token_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,53 +98,95 @@ def token_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np
 
 
 class Aligner:
-    """Aligns texts in batches, with what both vocabularies need for it."""
+    """Aligns texts word by word; a task aligns each distinct word once.
+
+    Words are cut where white space begins with a character that neither side ever joins
+    to the text before it.
+    """
 
     def __init__(self, byte_path: str, piece_path: str):
-        self.a, self.b = ByteTokenizer(byte_path), PieceTokenizer(piece_path)
-        self.size = max(len(self.a.bytes), len(self.b.bytes))
-        self.lengths = [np.array([len(x) for x in side.bytes]) for side in (self.a, self.b)]
+        self.sides = ByteTokenizer(byte_path), PieceTokenizer(piece_path)
+        cuts = "".join(set.intersection(*(side.cuts for side in self.sides)))
+        self.words = re.compile(rf"\s*\S+(?:[^\S{cuts}]\s*\S*)*|\s+" if cuts else r"(?s:.+)").findall
+        self.size = max(len(side.bytes) for side in self.sides)
+        self.lengths = [np.array([len(x) for x in side.bytes]) for side in self.sides]
         self.written = [f"{number}{mark}" for mark in ",|;" for number in range(self.size)]
-
-    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Token ids of both sides; none where a side doesn't give the text's bytes back."""
-        ids_a, ids_b = self.a.encode(texts), self.b.encode(texts)
-        none = np.empty(0, np.int64)
-        for k, text in enumerate(texts):
-            whole = f" {text}".encode()
-            sides = ((self.a, ids_a[k]), (self.b, ids_b[k]))
-            if not text or any(b"".join(map(side.bytes.__getitem__, ids.tolist())) != whole for side, ids in sides):
-                ids_a[k] = ids_b[k] = none
-        return ids_a, ids_b
-
-    def align(self, texts: list[str]) -> list[pa.Array]:
-        """Columns of the aligned texts: n_a, n_b, n_groups, n_links, groups, links."""
-        ids_a, ids_b = self.encode(texts)
-        n_a, n_b = (np.array([len(ids) for ids in side]) for side in (ids_a, ids_b))
-        a, b = np.concatenate(ids_a), np.concatenate(ids_b)
+        self.forget()
+
+    def forget(self) -> None:
+        self.held = 0
+        # Number 0 is for words that a side doesn't give back as they were.
+        self.number: dict[str, int] = {}
+        self.groups = [""]
+        self.counts = np.zeros((4, 1), np.int64)  # of each word: n_a, n_b, n_groups, n_links
+        self.pairs = np.empty(0, np.int64)  # of all words, one after the other
+
+    def learn(self, words: list[str]) -> None:
+        """Align words that are new; they are encoded together, as one text."""
+        text = FIRST + "".join(words)
+        ids = [np.array(side.encode(text), np.int64) for side in self.sides]
+        whole = f" {text}".encode()
+        if all(b"".join(map(side.bytes.__getitem__, own.tolist())) == whole for side, own in zip(self.sides, ids)):
+            self._align(words, *ids)
+        elif len(words) > 1:
+            self.learn(words[: len(words) // 2])
+            self.learn(words[len(words) // 2 :])
+        else:
+            self.number[words[0]] = 0
+
+    def _align(self, words: list[str], a: np.ndarray, b: np.ndarray) -> None:
         ends_a, ends_b = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
         group_a, group_b = token_groups(ends_a, ends_b)
-        text_a, text_b = (np.repeat(np.arange(len(texts)), n) for n in (n_a, n_b))
-        last_a, last_b = (np.append(g[1:] != g[:-1], True)[: len(g)] for g in (group_a, group_b))
+        last_a, last_b = (np.append(g[1:] != g[:-1], True) for g in (group_a, group_b))
         # Between two neighbouring ends of either side lie the bytes that one pair shares.
         cuts = np.union1d(ends_a, ends_b)
-        of_a, of_b = np.searchsorted(ends_a, cuts), np.searchsorted(ends_b, cuts)
-        pairs, times = np.unique((text_a[of_a] * self.size + a[of_a]) * self.size + b[of_b], return_counts=True)
-        text, pair = np.divmod(pairs, self.size**2)
-        links = pa.StructArray.from_arrays(
-            [pa.array(c.astype(np.int32)) for c in (*np.divmod(pair, self.size), times)], ["a", "b", "n"]
-        )
-        starts = pa.array(np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32))
+        pairs = a[np.searchsorted(ends_a, cuts)] * self.size + b[np.searchsorted(ends_b, cuts)]
         # A group's tokens of the first side come before those of the second.
         written = np.empty(len(a) + len(b), np.int64)
-        before_b = np.flatnonzero(np.append(True, last_b[:-1])[: len(b)])
+        before_b = np.flatnonzero(np.append(True, last_b[:-1]))
         written[np.arange(len(a)) + before_b[group_a]] = a + self.size * last_a
         written[np.arange(len(b)) + np.flatnonzero(last_a)[group_b] + 1] = b + 2 * self.size * last_b
-        bounds = np.concatenate(([0], np.cumsum(n_a + n_b))).tolist()
-        groups = ["".join(map(self.written.__getitem__, written[s:e].tolist()))[:-1] for s, e in zip(bounds, bounds[1:])]
-        count = len(texts)
-        numbers = (n_a, n_b, np.bincount(text_b[last_b], minlength=count), np.bincount(text_a[of_a], minlength=count))
-        return [*(pa.array(n, pa.int64()) for n in numbers), pa.array(groups, pa.string()), pa.ListArray.from_arrays(starts, links)]
+        texts = list(map(self.written.__getitem__, written.tolist()))
+        sizes = [len(word) if word.isascii() else len(word.encode()) for word in words]
+        bounds = np.cumsum([len(FIRST) + 1, *sizes])
+        passed = np.stack([np.searchsorted(ends, bounds, "right") for ends in (ends_a, ends_b, ends_b[last_b], cuts)])
+        at = (passed[0] + passed[1]).tolist()
+        self.number.update(zip(words, range(len(self.groups), len(self.groups) + len(words))))
+        self.groups += ["".join(texts[start:end]) for start, end in zip(at, at[1:])]
+        self.counts = np.concatenate((self.counts, np.diff(passed)), axis=1)
+        self.pairs = np.concatenate((self.pairs, pairs[passed[3, 0] :]))
+        self.held += sum(sizes) + WORD_BYTES * len(words)
+
+    def align(self, texts: list[str]) -> list[pa.Array]:
+        """Columns of the aligned texts: n_a, n_b, n_groups, n_links, groups, links."""
+        if self.held > HELD_BYTES:
+            self.forget()
+        split = [self.words(f" {text}" if text else "") for text in texts]
+        fresh = {word for words in split for word in words}.difference(self.number)
+        closed = [word for word in fresh if not word[-1].isspace()]
+        if closed:
+            self.learn(closed)
+        for word in fresh.difference(closed):  # white space at the end would join what follows
+            self.learn([word])
+        numbers = [list(map(self.number.__getitem__, words)) for words in split]
+        numbers = [[] if 0 in own else own for own in numbers]
+        words = np.fromiter(chain.from_iterable(numbers), np.int64)
+        text = np.repeat(np.arange(len(texts)), [len(own) for own in numbers])
+        counts = [np.bincount(text, own[words], len(texts)).astype(np.int64) for own in self.counts]
+        groups = ["".join(map(self.groups.__getitem__, own))[:-1] for own in numbers]
+        n_links = self.counts[3]
+        own = n_links[words]
+        shift = (np.cumsum(n_links) - n_links)[words] - (np.cumsum(own) - own)
+        pairs = self.pairs[np.arange(own.sum()) + np.repeat(shift, own)] + np.repeat(text, own) * self.size**2
+        pairs.sort()
+        firsts = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)])
+        times = np.diff(np.append(firsts, len(pairs)))
+        text, pairs = np.divmod(pairs[firsts], self.size**2)
+        links = pa.StructArray.from_arrays(
+            [pa.array(c.astype(np.int32)) for c in (*np.divmod(pairs, self.size), times)], ["a", "b", "n"]
+        )
+        starts = pa.array(np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32))
+        return [*map(pa.array, counts), pa.array(groups, pa.string()), pa.ListArray.from_arrays(starts, links)]
 
 
 @cache
@@ -203,7 +238,8 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
     counts = write_parquet(pairs.groupBy("a", "b").agg(F.count("*").alias("count")), f"{folder}-counts")
     best = counts.groupBy("a").agg(F.max("count").alias("highest"))
     counts = counts.join(best, "a").select("a", "b", "count", (F.col("count") == F.col("highest")).alias("best"))
-    sums = pairs.join(counts, ["a", "b"]).groupBy("row").agg(
+    # Counts may outgrow a broadcast with the vocabularies and the corpus, so both sides are shuffled.
+    sums = pairs.join(counts.hint("merge"), ["a", "b"]).groupBy("row").agg(
         F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("n_best"),
         F.sum(F.col("n") * F.col("count")).alias("count_sum"),
     )
