@@ -30,6 +30,7 @@ STEP = 2.0  # width of a projection's steps; unrelated vectors are about 1.4 apa
 RECALL = 0.98  # of pairs whose cosine is just high enough
 PARTNERS = 512  # unrelated vectors that a vector may meet in a bucket
 BLOCK = 2048  # vectors compared with each other at a time
+PARTS = 32  # tasks that share the vectors of a very large bucket
 SEED = 11
 PIECE = ["table", "bucket", "low", "high"]
 
@@ -147,7 +148,10 @@ def _found_links(vectors: DataFrame, cosine: float) -> DataFrame:
     hashed = write_parquet(vectors.withColumn("buckets", buckets("embedding")), run_dir(vectors.sparkSession, "vectors"))
     keyed = hashed.select("*", F.posexplode(numbers("buckets")).alias("table", "bucket"))
     large = keyed.groupBy("table", "bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).where("blocks > 1")
-    placed = keyed.join(large, ["table", "bucket"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    # A very large bucket is dealt over several tasks while its vectors learn their block.
+    keyed = keyed.withColumn("part", F.pmod(F.xxhash64("node", F.lit(SEED)), F.lit(PARTS)))
+    large = large.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
+    placed = keyed.join(large, ["table", "bucket", "part"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     own = F.pmod(F.xxhash64("node"), "blocks")
     pieces = placed.withColumn("block", own).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     pieces = pieces.select(
