@@ -6,7 +6,8 @@ moves along the words, and random bits tied to the step and the word decide whet
 stays or moves on. Walks over similar windows fall into step again after an insertion,
 deletion or change, so a small edit distance becomes a small Hamming distance. Sampling a
 few places of the embedding gives a hash that similar windows often share; the walk and
-the sampling are repeated until randomly edited items are found with the wanted recall.
+the sampling are repeated until randomly edited items of every size are found with the
+wanted recall.
 Each window that meets an item under a hash is checked by its exact edit distance.
 
 An edit breaks at most two pairs of neighbouring words. Most windows hold too few word
@@ -26,15 +27,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"\w+")
+# Thai to Burmese, Khmer, kana and Chinese characters are words of their own, as no spaces part them.
+SINGLE = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[{SINGLE}]|[^\W{SINGLE}]+")
 MIN_WORDS = 5
 EDITS = 0.2  # of an item's words
 SAMPLES = 2  # places of the embedding in a hash
 RECALL = 0.98
-TRIALS = 400  # edited items that the recall is measured on
+TRIALS = 200  # edited items of each window size that the recall is measured on
 SIZE_STEP = 1.15  # ratio between window sizes
 BLOCK_BYTES = 32 << 20  # benchmark text that tasks hold at a time
-WALK_ROWS = 1 << 16
+WALK_CELLS = 1 << 21  # words of all windows that walks pass at a time
 PAIR_CODES = 1 << 24  # places in the table of word pairs
 
 
@@ -74,10 +77,12 @@ class Benchmark:
     """Items as word numbers, with the hash tables that windows are looked up in."""
 
     def __init__(self, items: Sequence[tuple[int, str]], seed: int = 7):
-        texts = [(item_id, words) for item_id, text in items if len(words := words_of(text)) >= MIN_WORDS]
+        texts = [(item_id, words) for item_id, text in items if (words := words_of(text))]
+        short = [(item_id, words) for item_id, words in texts if len(words) < MIN_WORDS]
+        texts = [(item_id, words) for item_id, words in texts if len(words) >= MIN_WORDS]
         self.ids = [item_id for item_id, _ in texts]
         # Number 0 is for all words that no item has.
-        self.numbers = {w: k for k, w in enumerate(sorted({w for _, words in texts for w in words}), 1)}
+        self.numbers = {w: k for k, w in enumerate(sorted({w for _, words in texts + short for w in words}), 1)}
         self.items = [[self.numbers[w] for w in words] for _, words in texts]
         self.pairs = np.zeros(PAIR_CODES, bool)
         for item in self.items:
@@ -86,10 +91,14 @@ class Benchmark:
         self.by_size: dict[int, list[int]] = {}
         for k, item in enumerate(self.items):
             self.by_size.setdefault(self._window(len(item)), []).append(k)
-        self.walks: list[tuple[np.ndarray, np.ndarray]] = []
-        self.tables: list[dict[int, dict[int, list[int]]]] = []
-        if self.items:
-            self._reach_recall()
+        # For each window size its walks: factors of the steps, sampled steps, items by hash.
+        self.walks: dict[int, list[tuple[np.ndarray, np.ndarray, dict[int, list[int]]]]] = {}
+        for size in self.by_size:
+            self._reach_recall(size)
+        self.short: dict[int, dict[tuple[int, ...], list[int]]] = {}
+        for item_id, words in short:
+            numbers = tuple(self.numbers[w] for w in words)
+            self.short.setdefault(len(words), {}).setdefault(numbers, []).append(item_id)
 
     @staticmethod
     def _pair_codes(words: np.ndarray) -> np.ndarray:
@@ -101,51 +110,47 @@ class Benchmark:
         """The largest window size that is not above an item's."""
         return int(MIN_WORDS * SIZE_STEP ** math.floor(math.log(words / MIN_WORDS, SIZE_STEP) + 1e-9))
 
-    def _reach_recall(self) -> None:
-        """Repeat walks until edited copies of the items are found."""
-        missed = []
-        for k in self.random.integers(len(self.items), size=TRIALS).tolist():
-            copy = list(self.items[k])
-            for _ in range(edit_limit(len(copy))):
-                at = int(self.random.integers(len(copy)))
-                change = int(self.random.integers(3))
-                copy[at : at + (change != 0)] = [int(self.random.integers(len(self.numbers) + 1))] * (change != 1)
-            missed.append((k, copy))
-        while len(missed) > (1 - RECALL) * TRIALS:
-            self._add_walk()
-            missed = [(k, copy) for k, copy in missed if not self._meets(k, copy)]
-
-    def _meets(self, k: int, copy: list[int]) -> bool:
-        size = self._window(len(self.items[k]))
-        row = np.zeros((1, size + 1), np.int64)
-        row[0, : min(size, len(copy))] = copy[:size]
-        return k in self.tables[-1][size].get(int(self._hashes(row, size, len(self.walks) - 1)[0]), ())
-
-    def _add_walk(self) -> None:
-        longest = 2 * max(self.by_size)
-        steps = self.random.integers(1 << 62, size=longest, dtype=np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-        self.walks.append((steps, self.random.random(SAMPLES)))
-        table: dict[int, dict[int, list[int]]] = {}
-        for size, members in self.by_size.items():
-            windows = np.array([self.items[k][:size] + [0] for k in members])
-            under = table.setdefault(size, {})
-            for k, code in zip(members, self._hashes(windows, size, len(self.walks) - 1).tolist()):
+    def _edited(self, item: list[int]) -> list[int]:
+        """An item with as many edits as allowed; half of the new words are in no item."""
+        copy = list(item)
+        for _ in range(edit_limit(len(item))):
+            at, change = int(self.random.integers(len(copy))), int(self.random.integers(3))
+            word = int(self.random.integers(len(self.numbers) + 1)) * int(self.random.integers(2))
+            copy[at : at + (change != 0)] = [word] * (change != 1)
+        return copy
+
+    def _reach_recall(self, size: int) -> None:
+        """Repeat walks over windows of a size until edited copies of its items are found."""
+        members, walks = self.by_size[size], self.walks.setdefault(size, [])
+        items = np.array([self.items[k][:size] + [0] for k in members])
+        trials = self.random.choice(members, TRIALS)
+        copies = np.zeros((TRIALS, size + 1), np.int64)
+        for row, k in zip(copies, trials.tolist()):
+            copy = self._edited(self.items[k])[:size]
+            row[: len(copy)] = copy
+        missed = np.ones(TRIALS, bool)
+        while missed.sum() > (1 - RECALL) * TRIALS:
+            # Odd factors of 64 bits move the pointer at half of all steps, whatever the word.
+            steps = self.random.integers(1 << 63, size=2 * size, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+            sampled = np.unique((self.random.random(SAMPLES) * 1.8 * size).astype(int))
+            under: dict[int, list[int]] = {}
+            for k, code in zip(members, self._hashes(items, steps, sampled).tolist()):
                 under.setdefault(code, []).append(k)
-        self.tables.append(table)
-
-    def _hashes(self, windows: np.ndarray, size: int, walk: int) -> np.ndarray:
-        """Hashes of rows of ``size`` words and a final 0, by one of the walks."""
-        steps, places = self.walks[walk]
-        # A pointer moves at every other step on average and stays at the end.
-        sampled = np.unique((places * 1.8 * size).astype(int))
-        at, rows = np.zeros(len(windows), np.int64), np.arange(len(windows))
+            walks.append((steps, sampled, under))
+            codes = self._hashes(copies, steps, sampled).tolist()
+            missed &= [k not in under.get(code, ()) for k, code in zip(trials.tolist(), codes)]
+
+    @staticmethod
+    def _hashes(windows: np.ndarray, steps: np.ndarray, sampled: np.ndarray) -> np.ndarray:
+        """Hashes of rows of words, each with a final 0, at which the pointer stays."""
+        at, rows, last = np.zeros(len(windows), np.int64), np.arange(len(windows)), windows.shape[1] - 1
         codes = np.zeros(len(windows), np.uint64)
         for step in range(sampled[-1] + 1):
             words = windows[rows, at].astype(np.uint64)
             if step in sampled:
                 codes = (codes ^ words) * np.uint64(0x9E3779B97F4A7C15)
                 codes ^= codes >> np.uint64(29)
-            at = np.minimum(at + ((words + np.uint64(1)) * steps[step] >> np.uint64(63)).astype(np.int64), size)
+            at = np.minimum(at + ((words + np.uint64(1)) * steps[step] >> np.uint64(63)).astype(np.int64), last)
         return codes
 
     def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -171,17 +176,29 @@ class Benchmark:
             )
             inside = changes[stops] - changes[starts] >= varied
             starts, stops = starts[inside], stops[inside]
-            for first in range(0, len(starts), WALK_ROWS):
-                some = starts[first : first + WALK_ROWS]
+            at_once = max(1, WALK_CELLS // size)
+            for first in range(0, len(starts), at_once):
+                some = starts[first : first + at_once]
                 places = some[:, None] + np.arange(size + 1)
-                windows = np.where(places <= stops[first : first + WALK_ROWS, None], np.maximum(words[places], 0), 0)
-                for walk, table in enumerate(self.tables):
-                    codes = self._hashes(windows, size, walk)
-                    under = table[size]
+                windows = np.where(places <= stops[first : first + at_once, None], np.maximum(words[places], 0), 0)
+                for steps, sampled, under in self.walks[size]:
+                    codes = self._hashes(windows, steps, sampled)
                     for row in np.flatnonzero(np.isin(codes, np.fromiter(under, np.uint64, len(under)))).tolist():
                         for k in under[int(codes[row])]:
                             yield k, int(some[row])
 
+    def short_matches(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Ids of items of few words, and the places in ``words`` where they stand unchanged."""
+        for size, items in self.short.items():
+            if len(words) < size:
+                continue
+            factors = np.array([1_000_003**k for k in range(size)])
+            wanted = np.array(list(items)) @ factors
+            codes = np.lib.stride_tricks.sliding_window_view(words, size) @ factors
+            for start in np.flatnonzero(np.isin(codes, wanted)).tolist():
+                for item_id in items.get(tuple(words[start : start + size].tolist()), ()):
+                    yield item_id, start
+
     def matches(self, texts: Sequence[str | None]) -> Iterator[tuple[int, int, int, int]]:
         """For each text and item in it: text number, item id, edits, and first word of the match."""
         streams = []
@@ -189,10 +206,16 @@ class Benchmark:
             words = words_of(text)
             numbers = map(self.numbers.get, words, repeat(0))
             streams.append(np.append(np.fromiter(numbers, np.int64, len(words)), -1))
-        if not self.items or not streams:
+        if not self.numbers or not streams:
             return
         words = np.concatenate(streams)
         ends = np.cumsum([len(s) for s in streams])
+        first: dict[tuple[int, int], int] = {}
+        for item_id, start in self.short_matches(words):
+            text = int(np.searchsorted(ends, start, side="right"))
+            first.setdefault((text, item_id), start - int(ends[text]) + len(streams[text]))
+        for (text, item_id), place in first.items():
+            yield text, item_id, 0, place
         # Places of an item that lie close together are checked in one go.
         spans: list[list[int]] = []  # item, text, first and last place
         for k, start in sorted(set(self.candidates(words))):
@@ -222,9 +245,10 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Rows ``(doc_id, item_id, edits, first_word)`` for each item found in a document.
 
     An item is found where a part of the document is at most a fifth of the item's words
-    away from it, in words inserted, deleted or changed. Items of fewer than five words,
-    which occur by chance, null texts and rows without an id take no part. The
-    benchmark is read in blocks of bounded size, and documents once for each block.
+    away from it, in words inserted, deleted or changed; items of fewer than five words are
+    found unchanged only. In scripts without spaces each character is a word. Null texts,
+    texts without words and rows without an id take no part. The benchmark is read in
+    blocks of bounded size, and documents once for each block.
     """
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
     found = None
@@ -256,6 +280,10 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, all columns, that hold no item of the benchmark."""
-    leaks = benchmark_matches(documents, benchmark).select("doc_id").distinct()
+    """The documents, all columns, that hold no item of the benchmark.
+
+    Items of fewer than five words don't count here, as they occur in many texts by chance.
+    """
+    words = F.regexp_count(F.lower("text"), F.lit(f"(?U)[{SINGLE}]|[^\\W{SINGLE}]+"))
+    leaks = benchmark_matches(documents, benchmark.where(words >= MIN_WORDS)).select("doc_id").distinct()
     return documents.join(leaks, "doc_id", "left_anti").select(*documents.columns)
