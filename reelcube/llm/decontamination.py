@@ -285,5 +285,5 @@ def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Items of fewer than five words don't count here, as they occur in many texts by chance.
     """
     words = F.regexp_count(F.lower("text"), F.lit(f"(?U)[{SINGLE}]|[^\\W{SINGLE}]+"))
-    leaks = benchmark_matches(documents, benchmark.where(words >= MIN_WORDS)).select("doc_id").distinct()
-    return documents.join(leaks, "doc_id", "left_anti").select(*documents.columns)
+    leaks = benchmark_matches(documents, benchmark.where(words >= MIN_WORDS)).select(F.col("doc_id").alias("__leak")).distinct()
+    return documents.join(leaks, documents["doc_id"] == leaks["__leak"], "left_anti")

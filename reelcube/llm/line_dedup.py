@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from reelcube.llm.columns import column
 from reelcube.llm.perfect_hash import PerfectHash
 from reelcube.sources.storage import run_dir, write_parquet
 
@@ -155,15 +156,28 @@ def lost_lines(documents: DataFrame, min_chars: int) -> tuple[DataFrame, LineInd
     return lost.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("lines")), common_index
 
 
+def without_repeated_lines(documents: DataFrame, min_chars: int = 10) -> DataFrame:
+    """The documents, all columns, without the lines that :func:`dedup_lines` drops."""
+    text = F.col("__done.text").alias("text")
+    return _rewritten(documents, min_chars).select(*[text if c == "text" else column(c) for c in documents.columns])
+
+
 def dedup_lines(documents: DataFrame, min_chars: int = 10) -> DataFrame:
     """Drop every line that an earlier document holds, in all documents.
 
     A line whose key has at least ``min_chars`` code points and occurs in two or more
     documents stays, with its repeats, only in the document with the smallest doc_id.
     Returns all rows and columns with the new text, and ``n_lines`` (before) and
-    ``n_dropped``. A null or empty text is one empty line and stays as it is. Rows
+    ``n_dropped``, which replace columns of these names. A null or empty text is one empty line and stays as it is. Rows
     without a doc_id stay whole and hold no lines; rows that share one are one document.
     """
+    text, counts = F.col("__done.text").alias("text"), ("n_lines", "n_dropped")
+    others = [text if c == "text" else column(c) for c in documents.columns if c not in counts]
+    return _rewritten(documents, min_chars).select(*others, *[F.col(f"__done.{name}") for name in counts])
+
+
+def _rewritten(documents: DataFrame, min_chars: int) -> DataFrame:
+    """The documents with a column ``__done``: new text, lines before and lines dropped."""
     lost, common = lost_lines(documents, min_chars)
     result = "struct<text:string,n_lines:long,n_dropped:long>"
 
@@ -191,6 +205,4 @@ def dedup_lines(documents: DataFrame, min_chars: int = 10) -> DataFrame:
 
     lost = lost.select(F.col("doc_id").alias("__lost_by"), F.col("lines").alias("__lines"))
     joined = documents.join(lost, documents["doc_id"] == lost["__lost_by"], "left")
-    done = joined.withColumn("__done", rewrite(F.col("doc_id").cast("long"), "text", "__lines"))
-    others = [F.col("__done.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns]
-    return done.select(*others, "__done.n_lines", "__done.n_dropped")
+    return joined.withColumn("__done", rewrite(F.col("doc_id").cast("long"), "text", "__lines"))

@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelcube.llm.columns import own_columns
 from reelcube.sources.storage import run_dir, write_parquet
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -130,8 +131,9 @@ def mixed_corpus(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), max
     """The documents of the mix with all their columns, a row for each pass that takes it.
 
     ``mix_pass`` counts the passes of a document from 1 and ``mix_words`` is the number of
-    its words. Texts stay whole: the document at which a source's budget ends is taken or
-    left, whichever comes nearer to the target. Every row has a share of its own, also without a doc_id or with a repeated one.
+    its words; a column that has one of these names already stays as it is. Texts stay whole: the document at which a source's budget ends is taken or
+    left, whichever comes nearer to the target. Every row has a share of its own, also
+    without a doc_id or with a repeated one.
     """
     # Rows without an id are shuffled by their text.
     shuffle = F.xxhash64(F.lit(SEED), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
@@ -144,9 +146,7 @@ def mixed_corpus(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), max
         .select("__row", F.col("taken").alias("__taken"))
     )
     passes = F.floor(F.col("__taken") / F.col("__size") + 0.5).cast("int")
-    return (
-        keyed.join(shares, "__row")
-        .where(passes > 0)
-        .withColumn("mix_pass", F.explode(F.sequence(F.lit(1), passes)))
-        .select(*documents.columns, "mix_pass", F.col("__size").alias("mix_words"))
-    )
+    taken = keyed.join(shares, "__row").where(passes > 0).withColumn("__pass", F.explode(F.sequence(F.lit(1), passes)))
+    added = {"mix_pass": "__pass", "mix_words": "__size"}
+    new = [F.col(held).alias(name) for name, held in added.items() if name not in documents.columns]
+    return taken.select(*own_columns(documents), *new)

@@ -16,9 +16,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelcube.llm.columns import own_columns
 from reelcube.llm.components import connected_components
 from reelcube.llm.golay import near_codewords
 from reelcube.sources.storage import run_dir, write_parquet
@@ -51,15 +52,15 @@ def fingerprint(text: str | None, shingle_words: int = 4) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(starts)).tobytes(), "big")
 
 
-def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """Rows ``(doc_id, fingerprint)``, the 64 bits as a signed long."""
+def text_fingerprint(shingle_words: int = 4) -> Column:
+    """The fingerprint of ``text``, the 64 bits as a signed long."""
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
         prints = np.array([fingerprint(t.as_py(), shingle_words) for t in texts], np.uint64)
         return pa.array(prints.view(np.int64))
 
-    return documents.select("doc_id", simhash("text").alias("fingerprint"))
+    return simhash("text")
 
 
 def codeword_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -145,6 +146,24 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "a long, b long").distinct()
 
 
+def _first_of_group(prints: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """Rows ``(fingerprint, first)``: the smallest value of ``first`` in the group of each fingerprint.
+
+    Nodes of the graph begin with that value, so the smallest node of a group tells it and
+    a large group never has to meet in one place.
+    """
+    smallest = prints.groupBy("fingerprint").agg(F.min(first).alias("first"))
+    node = F.struct(F.col("first").isNull().alias("none"), "first", "fingerprint")
+    nodes = smallest.select("fingerprint", node.alias("node"))
+    links = fingerprint_links(prints, max_bits)
+    for end in ("a", "b"):
+        links = links.join(nodes.withColumnsRenamed({"fingerprint": end, "node": f"node_{end}"}), end)
+    links = links.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+    groups = connected_components(links).select("node.fingerprint", F.struct("component.first").alias("group"))
+    named = smallest.join(groups, "fingerprint", "left")
+    return named.select("fingerprint", F.when(F.col("group").isNull(), F.col("first")).otherwise(F.col("group.first")).alias("first"))
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
     """Groups of near-duplicate documents: rows ``(doc_id, fingerprint, component_id)``.
 
@@ -153,20 +172,21 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int
     have fingerprint 0 and are linked like any other. Rows without a doc_id name no
     group: theirs is the smallest id of the others, or null. Repeated rows stay.
     """
-    prints = write_parquet(fingerprints(documents, shingle_words), run_dir(documents.sparkSession, "simhash"))
-    smallest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    nodes = connected_components(fingerprint_links(prints, max_bits)).withColumnRenamed("node", "fingerprint")
-    members = smallest.join(nodes, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    named = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = members.join(named, "component").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    prints = documents.select("doc_id", text_fingerprint(shingle_words).alias("fingerprint"))
+    prints = write_parquet(prints, run_dir(documents.sparkSession, "simhash"))
+    groups = _first_of_group(prints, F.col("doc_id"), max_bits)
+    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", F.col("first").alias("component_id"))
 
 
 def without_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents but one of each group: the row with the smallest doc_id stays.
+    """One document of each group, with all columns: the one with the smallest doc_id.
 
-    Rows without a doc_id can't be matched to their group and stay.
+    Of several rows with that id one stays; a row without an id stays only if none of its
+    group has one.
     """
-    groups = near_duplicates(documents, shingle_words, max_bits)
-    extra = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(extra, "doc_id", "left_anti").select(*documents.columns)
+    own = {"__row": F.monotonically_increasing_id(), "__fingerprint": text_fingerprint(shingle_words)}
+    keyed = write_parquet(documents.withColumns(own), run_dir(documents.sparkSession, "simhash"))
+    prints = keyed.select("doc_id", F.col("__row").alias("row"), F.col("__fingerprint").alias("fingerprint"))
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    kept = _first_of_group(prints, first, max_bits).select(F.col("first.row").alias("__row")).distinct()
+    return keyed.join(kept, "__row", "left_semi").select(*own_columns(documents))

@@ -38,6 +38,7 @@ SAMPLE_ROWS = 20_000
 MIN_CHI_SQUARE = 30.0  # chance alone hardly reaches it among millions of words
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 6)  # letters
+THRESHOLD = 0.3  # score from which a text counts as toxic
 
 
 def features_of(text: str | None) -> set[str]:
@@ -203,15 +204,26 @@ def counterfactual_swaps(
     return changes
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
-    """All rows and columns of ``documents`` with ``score`` (0 to 1) and ``predicted`` (0 or 1).
-
-    Null and empty texts get the score of a text without telling words.
-    """
+def text_score(model: ToxicityModel) -> Column:
+    """The score of ``text``, from 0 to 1."""
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         return pa.array([model.score(t.as_py()) for t in texts], pa.float64())
 
-    scored = documents.withColumn("score", score("text"))
+    return score("text")
+
+
+def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """All rows and columns of ``documents`` with ``score`` (0 to 1) and ``predicted`` (0 or 1).
+
+    Null and empty texts get the score of a text without telling words. Columns that had
+    these names before are replaced.
+    """
+    scored = documents.withColumn("score", text_score(model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def without_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents, all columns, whose score is below the threshold."""
+    return documents.where(text_score(model) < threshold)

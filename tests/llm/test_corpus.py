@@ -358,3 +358,17 @@ def test_pipeline_stages(spark, documents, tmp_path):
         assert stage(spark, documents, str(tmp_path)).columns == documents.columns, name
     mixed = corpus_pipeline.run(spark, str(tmp_path))
     assert mixed.columns[: len(documents.columns)] == documents.columns and mixed.count() > 0
+
+
+def test_pipeline_keeps_own_columns(spark, tmp_path):
+    """Columns of a corpus may have any name, also those that operators give to their results."""
+    rng = random.Random(8)
+    names = ["score", "predicted", "n_lines", "n_dropped", "mix_pass", "mix_words", "a.b", "fingerprint", "row", "leak_id"]
+    fields = ", ".join(f"`{name}` long" for name in names)
+    rows = [(k, sentence(rng, 40), "en", "s", 0, *[k * 100 + n for n in range(len(names))]) for k in range(30)]
+    rows += [rows[3], (None, rows[4][1], *rows[4][2:]), (50, rows[5][1], *rows[5][2:])]
+    spark.createDataFrame(rows, f"{SCHEMA}, {fields}").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, "x " * 20)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(tuple(r) for r in kept) == sorted(rows[:30])
