@@ -16,12 +16,12 @@ from reelcube.sources.storage import run_dir, write_parquet
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that a classifier, trained on the labelled ones, doesn't find toxic."""
     model = toxicity.train_toxicity_model(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return toxicity.score_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
+    return toxicity.without_toxic(docs, model)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the lines that an earlier one holds."""
-    return line_dedup.dedup_lines(docs).select(*docs.columns)
+    return line_dedup.without_repeated_lines(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
