@@ -12,7 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcube.plans import approx, audits, build, history, languages, layout, models, reports, variants, version_text
+from reelcube.plans import (
+    approx,
+    audits,
+    build,
+    history,
+    languages,
+    layout,
+    models,
+    reports,
+    typed_tables,
+    variants,
+    version_text,
+)
 from reelcube.plans import feed as feed_plans
 from reelcube.plans.warehouse import ReportView, StarBuild, Warehouse
 from reelcube.sources import feed, storage
@@ -474,6 +486,18 @@ def sentinel_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return variants.sentinel_fact(stored_warehouse(spark, tables_dir))
 
 
+def insert_versions_by_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The third design as typed tables, with the versions of delivered new movies inserted by SQL."""
+    raw = raw_tables(spark, tables_dir)
+    version = storage.input_version(spark, _paths(tables_dir, *RAW_NAMES, "feed_lines"))
+    schema = f"third_design_{version}"
+    typed_tables.create_tables(spark, schema, f"{storage.storage_root(spark)}/third_design/{version}")
+    typed_tables.fill_tables(stored_warehouse(spark, tables_dir), schema)
+    versions = typed_tables.new_movie_versions(raw, feed_plans.merged_raw(raw, read_feed_lines(spark, tables_dir)))
+    typed_tables.insert_versions(_written(spark, "new_movie_versions", versions), schema)
+    return typed_tables.named_versions(spark, schema)
+
+
 def sentinel_genre_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = stored_warehouse(spark, tables_dir)
     return variants.sentinel_genre_bridge(variants.sentinel_fact(wh), wh)
@@ -544,6 +568,17 @@ def fact_layout_for_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return laid_out.fact_film_version.select(layout.SUBSET_COLUMNS)
 
 
+def genre_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    location = storage.run_dir(spark, "genre_versions")
+    return layout.genre_versions(layout.write_join_layout(stored_warehouse(spark, tables_dir), "layouts", location))
+
+
+def genre_by_largest_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = stored_warehouse(spark, tables_dir)
+    by_market = layout.write_market_layout(wh.fact_film_version, storage.run_dir(spark, "markets"))
+    return layout.genre_by_largest_regions(by_market, wh)
+
+
 # --- streams ---------------------------------------------------------------------------
 
 

@@ -8,7 +8,8 @@ within its bucket, and the key interleaves bucket and position:
 ``start + bucket + buckets * (position - 1)``. Rows spread evenly over the
 buckets as long as the ordering columns make rows distinct (callers add a row
 tag for that), so a hot title or a large group of copied rows never lands in
-one task. Keys are unique but not dense.
+one task. Keys are unique but not dense; :func:`dense_keys` numbers rows without
+gaps, at the price of a write.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelcube.sources.storage import write_parquet
 
 # Number of hash buckets keys are spread over; each bucket is numbered by one task.
 KEY_BUCKETS = 4096
@@ -27,7 +29,7 @@ def surrogate_keys(
     df: DataFrame,
     order_by: Sequence[str | Column],
     name: str,
-    start: int = 1,
+    start: int | Column = 1,
     buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Add ``name``: a unique key of at least ``start`` for every row.
@@ -48,6 +50,25 @@ def surrogate_keys(
     )
 
 
+def dense_keys(df: DataFrame, order_by: Sequence[str], name: str, path: str, start: int | Column = 1) -> DataFrame:
+    """Number the rows from ``start`` without gaps, in the order of ``order_by``.
+
+    Rows are dealt into ranges and written to ``path``, so that every row stays in its range.
+    Each range is numbered by itself and begins where the ranges before it end; only their
+    row counts meet in one place. The columns of ``order_by`` should tell rows apart: tied
+    rows share a range and get their numbers in an unspecified order.
+    """
+    ranged = df.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
+    ranged = write_parquet(ranged, path)
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_range")) - F.col("_rows")
+    offsets = sizes.select("_range", before.alias("_before"))
+    position = F.row_number().over(Window.partitionBy("_range").orderBy(*order_by))
+    numbered = ranged.withColumn("_position", position).join(F.broadcast(offsets), "_range")
+    key = F.lit(start) + F.col("_before") + F.col("_position") - F.lit(1)
+    return numbered.withColumn(name, key.cast("bigint")).drop("_range", "_before", "_position")
+
+
 # Largest run of consecutive keys handed to one row before the rows are spread.
 KEY_CHUNK_ROWS = 100_000
 
@@ -57,7 +78,7 @@ def expand_counted_keys(
     order_by: Sequence[str | Column],
     count_col: str,
     name: str,
-    start: int = 1,
+    start: int | Column = 1,
     buckets: int = KEY_BUCKETS,
     chunk_rows: int = KEY_CHUNK_ROWS,
 ) -> DataFrame:
@@ -138,6 +159,11 @@ def lookup_key(
     return joined.withColumn(key_col, key).drop("_lookup_value", "_lookup_key")
 
 
+def next_key(table: DataFrame, key_col: str) -> Column:
+    """The key after the largest of ``table``, found when the query that uses it runs."""
+    return table.agg(F.coalesce(F.max(key_col), F.lit(0)) + F.lit(1)).scalar()
+
+
 def absent_members(
     existing: DataFrame,
     incoming: DataFrame,
@@ -155,5 +181,5 @@ def absent_members(
         .distinct()
         .join(existing.select(natural_key), natural_key, "left_anti")
     )
-    top = existing.agg(F.coalesce(F.max(key_col), F.lit(0))).first()[0]
-    return surrogate_keys(new_values, [natural_key], key_col, start=int(top) + 1).select(key_col, natural_key)
+    keyed = surrogate_keys(new_values, [natural_key], key_col, start=next_key(existing, key_col))
+    return keyed.select(key_col, natural_key)

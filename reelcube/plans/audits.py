@@ -8,6 +8,9 @@ them differ by design.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -128,8 +131,19 @@ def audit_fact_count(raw: RawTables, wh: Warehouse) -> DataFrame:
     return audit_result(both, "fact_film_version_rows", F.col("e"), F.col("a"))
 
 
-def audit_title_values(raw: RawTables, wh: Warehouse) -> DataFrame:
-    """Per movie: rating, version count and present regions, raw against dim_title."""
+def audit_title_values(raw: RawTables, wh: Warehouse, tconsts: Sequence[str] | None = None) -> DataFrame:
+    """Per movie: rating, version count and present regions, raw against dim_title.
+
+    With ``tconsts`` only these movies are checked; every table is then read by title id.
+    """
+    if tconsts is not None:
+        wanted = list(tconsts)
+        raw = RawTables(
+            title_basics=raw.title_basics.where(F.col("tconst").isin(wanted)),
+            title_akas=raw.title_akas.where(F.col("titleId").isin(wanted)),
+            title_ratings=raw.title_ratings.where(F.col("tconst").isin(wanted)),
+        )
+        wh = replace(wh, dim_title=wh.dim_title.where(F.col("tconst").isin(wanted)))
     movies = raw.title_basics.where(is_movie()).select("tconst")
     ratings = raw.title_ratings.select("tconst", narrow_rating("averageRating").alias("raw_rating"))
     versions = (

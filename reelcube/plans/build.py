@@ -29,7 +29,8 @@ class AuditFailure(RuntimeError):
 def _writer(location: str):
     def sink(name: str, df: DataFrame) -> DataFrame:
         folder = "staging/" if name in STAGED_TABLES else ""
-        return storage.write_parquet(df, f"{location}/{folder}{name}")
+        looked_up_by = "tconst" if name == "dim_title" else None
+        return storage.write_parquet(df, f"{location}/{folder}{name}", looked_up_by=looked_up_by)
 
     return sink
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcube.functions.text import genre_tokens, present
-from reelcube.operators.keys import absent_members, expand_counted_keys
+from reelcube.operators.keys import absent_members, expand_counted_keys, next_key
 from reelcube.plans.warehouse import is_kept_runtime, is_movie, version_tuples
 from reelcube.sources.feed import SOURCE_FIELDS, good_records
 from reelcube.sources.raw import RawTables
@@ -123,13 +123,12 @@ def touched_versions(existing_fact: DataFrame, touched: DataFrame, raw: RawTable
         .join(touched, "tconst", "left_semi")
         .select("tconst", "startYear")
     )
-    top = existing_fact.agg(F.coalesce(F.max("version_id"), F.lit(0))).first()[0]
     return expand_counted_keys(
         version_tuples(merged.title_akas, kept),
         ["tconst", "region_code", "language_code", "is_original_title"],
         "copies",
         "version_id",
-        start=int(top) + 1,
+        start=next_key(existing_fact, "version_id"),
     ).select(FACT_COLUMNS)
 
 

@@ -133,11 +133,11 @@ def votes_by_localization(v: ReportView) -> DataFrame:
     )
 
 
-def genre_by_region(v: ReportView, regions: Sequence[str] = MARKETS) -> DataFrame:
-    """Localized versions per genre in the given markets (exact region codes)."""
+def genre_by_region(v: ReportView, regions: Sequence[str] | None = MARKETS) -> DataFrame:
+    """Localized versions per genre in the given markets (exact region codes), or in all."""
     per_title = (
         localized(v)
-        .where(F.col("region_code").isin(list(regions)))
+        .where(F.lit(True) if regions is None else F.col("region_code").isin(list(regions)))
         .groupBy("tconst", "region_code")
         .agg(versions_count().alias("n"))
     )

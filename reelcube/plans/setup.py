@@ -31,7 +31,8 @@ def load_title_files(spark: SparkSession, paths: dict[str, str], location: str,
     loaded = {}
     for table in TABLE_SOURCES:
         path = f"{location}/{table}"
-        loaded[table] = storage.write_parquet(read_title_file(spark, paths[table], table, header), path)
+        rows = read_title_file(spark, paths[table], table, header)
+        loaded[table] = storage.write_parquet(rows, path, looked_up_by=rows.columns[0])
         name_table(spark, RAW_SCHEMA, table, path)
     return RawTables(**loaded)
 

@@ -47,9 +47,17 @@ def run_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{storage_root(spark)}/{job}/{run_id or new_run_id()}"
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` (replacing it) and return the table read back."""
+def write_parquet(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, looked_up_by: str | None = None
+) -> DataFrame:
+    """Write ``df`` to ``path`` (replacing it) and return the table read back.
+
+    Files get a Bloom filter on the column ``looked_up_by``, so that a search for single
+    values skips the row groups without them.
+    """
     writer = df.write.mode("overwrite")
+    if looked_up_by:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{looked_up_by}", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
