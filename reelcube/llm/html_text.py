@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from html import unescape
 from typing import NamedTuple
 
@@ -29,7 +30,7 @@ TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>?"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>",
     re.DOTALL | re.IGNORECASE,
 )
 INLINE = frozenset(
@@ -37,16 +38,18 @@ INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+ATTRIBUTE = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*+)|'([^']*+)|([^\s\"'>]++))", re.IGNORECASE)
 # Elements that hold no article text, by name and by words in their class, id or role.
 ASIDE = frozenset("aside button dialog footer form head menu nav select".split())
 ASIDE_WORDS = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|"
+    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|"
     r"disqus|footer|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo|promoted|related|replies|share|sharing|"
     r"sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])",
     re.IGNORECASE,
 )
 ARTICLE = frozenset(("article", "main"))
-COMMENT = re.compile(r"(?:class|id)\s*=\s*[\"']?[^\"'>]*?(?<![\w-])comment(?!s)", re.IGNORECASE)
+COMMENT = re.compile(r"(?<![\w-])comment(?!s)", re.IGNORECASE)
+PARAGRAPHS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 COPYRIGHT = re.compile(r"©|\(c\)\s|copyright\s+(?:©|\(c\)|\d{4})", re.IGNORECASE)
 # Elements that group blocks; others, such as lists, are a part of the text around them.
 GROUPS = frozenset("article aside body center div footer form header html main nav section".split())
@@ -82,12 +85,25 @@ class Element(NamedTuple):
     in_article: bool
 
 
+def names_of(attributes: str) -> str:
+    """The words of an element's class, id and role."""
+    return " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(attributes))
+
+
+def names_aside(names: str, whole: bool) -> bool:
+    """Whether the names tell that an element holds no article text; with ``whole``, one name in all its parts."""
+    if not whole:
+        return ASIDE_WORDS.search(names) is not None
+    return any(all(map(ASIDE_WORDS.fullmatch, re.split("[-_]+", name))) for name in names.split())
+
+
 def page_lines(html: str) -> list[Line]:
     """The page's blocks of text, without elements beside the article."""
     lines: list[tuple[Line, int]] = []
     parts: list[str] = []
     plain = position = links = groups = 0
     stack = [Element("", 0, -1, 0, False)]
+    places: dict[str, list[int]] = {}  # of each name's open elements in the stack
     around = [0]  # for each element that may be left out, the next such element around it
     holds_article = [False]
 
@@ -102,16 +118,20 @@ def page_lines(html: str) -> list[Line]:
         parts.clear()
         plain = 0
 
+    def innermost(names: Iterable[str]) -> int:
+        return max((places[name][-1] for name in names if places.get(name)), default=0)
+
+    def pop() -> None:
+        places[stack.pop().name].pop()
+
     def close(names: tuple[str, ...], bounds: frozenset[str] | tuple[str, ...]) -> None:
-        """End the innermost open element of these names and all inside it."""
-        for k in range(len(stack) - 1, 0, -1):
-            if stack[k].name in names:
-                del stack[k:]
-                return
-            if stack[k].name in bounds:
-                return
-
-    for tag in TAG.finditer(html):
+        """End the innermost open element of these names, unless a bound is inside it, and all in it."""
+        last = innermost(names)
+        if last and last >= innermost(bounds):
+            while len(stack) > last:
+                pop()
+
+    for tag in TAG.finditer(html, 0, html.rfind(">") + 1):
         piece = html[position : tag.start()]
         parts.append(piece)
         plain += 0 if links else len(piece.strip())
@@ -129,20 +149,24 @@ def page_lines(html: str) -> list[Line]:
             close((name,), () if name in TABLE else ("ul", "ol", *CELLS) if name == "li" else CELLS)
             continue
         if stack[-1].name == "p" and name not in IN_PARAGRAPH or stack[-1].name == "head" and name not in IN_HEAD:
-            stack.pop()
+            pop()
         if name in SIBLINGS:
             close(*SIBLINGS[name])
         if name in VOID:
             continue
         _, group, outer, aside, in_article = stack[-1]
-        if name in ARTICLE and not COMMENT.search(tag[4]):
+        names = names_of(tag[4]) if tag[4] else ""
+        if name in ARTICLE and not COMMENT.search(names):
             in_article = True
             while aside and not holds_article[aside]:
                 holds_article[aside] = True
                 aside = around[aside]
             aside = stack[-1].aside
         elif name not in ("html", "body") and (
-            name in ASIDE or name == "header" and not in_article or ASIDE_WORDS.search(tag[4]) or name in ARTICLE
+            name in ASIDE
+            or name == "header" and not in_article
+            or name in ARTICLE
+            or names_aside(names, whole=in_article and name in PARAGRAPHS)
         ):
             around.append(aside)
             holds_article.append(False)
@@ -150,6 +174,7 @@ def page_lines(html: str) -> list[Line]:
         if name in GROUPS and not (stack[-1].in_article and in_article):
             groups += 1
             group, outer = groups, group
+        places.setdefault(name, []).append(len(stack))
         stack.append(Element(name, group, outer, aside, in_article))
     parts.append(html[position:])
     plain += 0 if links else len(parts[-1].strip())
@@ -185,6 +210,9 @@ def text_stretches(lengths: np.ndarray) -> list[tuple[int, int]]:
 def main_text(html: str | None) -> str:
     """Blocks of the article, one a line; empty if the page has none."""
     lines = page_lines(html or "")
+    if sum(line.plain for line in lines if line.in_article) >= SURGE_CHARS:
+        # Beside a marked article only a title is a part of the text.
+        lines = [line for line in lines if line.in_article or line.heading]
     if not lines:
         return ""
     stretches = text_stretches(np.array([line.plain for line in lines]))

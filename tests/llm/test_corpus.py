@@ -3,6 +3,7 @@
 import os
 import random
 import string
+import time
 
 import numpy as np
 import pytest
@@ -279,6 +280,25 @@ def test_main_text_begins_and_ends_without_known_markup():
     assert html_text.main_text(page) == f"Title\n{LONG}\nShort end."
 
 
+def test_class_names_do_not_remove_paragraphs_of_an_article():
+    page = f'<article><p class="share-price">{LONG}</p><p class="ad">Buy</p><p>{LONG}</p></article>'
+    assert html_text.main_text(page) == f"{LONG}\n{LONG}"
+
+
+def test_text_after_a_marked_article_is_not_a_part_of_it():
+    page = f'<h1>Title</h1><article><p>{LONG}</p></article><section class="talk"><p>{LONG}</p><p>{LONG}</p></section>'
+    assert html_text.main_text(page) == f"Title\n{LONG}"
+
+
+@pytest.mark.parametrize(
+    "piece", ["<div>", "<div><x-y></z>", "<li><ul></li>", "<a b=\">", "<a b='", "<a class=", "<p><td></p>", "<!--", "<svg>", "&lt;<"]
+)
+def test_time_grows_with_the_length_of_a_page(piece):
+    start = time.process_time()
+    html_text.main_text(piece * (1_000_000 // len(piece)) + ">")
+    assert time.process_time() - start < 8  # comparing all tags with each other takes hours
+
+
 @pytest.mark.parametrize(
     "page",
     [
