@@ -153,9 +153,10 @@ def genre_by_region(v: ReportView, regions: Sequence[str] | None = MARKETS) -> D
 def genre_region_matrix(v: ReportView, regions: Sequence[str] = MARKETS) -> DataFrame:
     """genre_by_region as one row per region and one column per genre, gaps 0."""
     long = genre_by_region(v, regions)
+    genres = [row.genre_name for row in long.select("genre_name").distinct().orderBy("genre_name").collect()]
     return (
         long.groupBy("region_name")
-        .pivot("genre_name")
+        .pivot("genre_name", genres)
         .agg(F.first("adaptation_count"))
         .na.fill(0)
         .orderBy("region_name")
