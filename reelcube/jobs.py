@@ -19,6 +19,7 @@ from reelcube.plans import (
     history,
     languages,
     layout,
+    markets,
     models,
     reports,
     typed_tables,
@@ -221,6 +222,12 @@ def local_title_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written(spark, "local_title_lookup", version_text.title_lookup(names))
 
 
+def duplicate_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = raw_tables(spark, tables_dir)
+    names = _written(spark, "movie_names", version_text.movie_names(raw))
+    return version_text.duplicate_movies(names, raw.title_basics)
+
+
 def votes_growth_by_localization(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.votes_growth_by_localization(report_view(spark, tables_dir), read_feed_lines(spark, tables_dir))
 
@@ -394,6 +401,20 @@ def title_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written(spark, "title_history", history.title_history(raw.title_basics, read_feed_lines(spark, tables_dir)))
 
 
+def title_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines, notices = read_feed_lines(spark, tables_dir), read_title_withdrawals(spark, tables_dir)
+    return _written(spark, "title_trace", history.title_trace(raw_tables(spark, tables_dir), lines, notices))
+
+
+def market_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stays = markets.market_history(raw_tables(spark, tables_dir), read_feed_lines(spark, tables_dir))
+    return _written(spark, "market_history", stays)
+
+
+def votes_after_market_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return markets.votes_after_market_entry(market_history(spark, tables_dir), read_feed_lines(spark, tables_dir))
+
+
 def apply_title_withdrawals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Take withdrawn titles out of the merged tables, and publish the warehouse without them."""
     applied = history.apply_withdrawals(

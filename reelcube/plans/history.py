@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcube.plans.feed import BASICS_COLUMNS, merged_raw
+from reelcube.plans.feed import BASICS_COLUMNS, merge_feed_akas, merge_feed_basics, merge_feed_ratings, merged_raw
 from reelcube.plans.reports import film_localization, localization_level
-from reelcube.plans.warehouse import ReportView
+from reelcube.plans.warehouse import ReportView, is_kept_runtime, is_movie
 from reelcube.sources import storage
 from reelcube.sources.feed import good_records
 from reelcube.sources.raw import RawTables
@@ -43,20 +45,25 @@ def title_history(title_basics: DataFrame, feed_lines: DataFrame) -> DataFrame:
     )
 
 
+def delivered_votes(feed_lines: DataFrame) -> DataFrame:
+    """Rows ``(tconst, snapshot_at, votes)``: the last votes that each delivery has of a title."""
+    return (
+        good_records(feed_lines, "title.ratings")
+        .where("tconst is not null and numVotes is not null")
+        .groupBy("tconst", "snapshot_at")
+        .agg(F.max_by("numVotes", F.struct("file_path", "line_no")).cast("bigint").alias("votes"))
+    )
+
+
 def votes_growth_by_localization(view: ReportView, feed_lines: DataFrame) -> DataFrame:
     """Weekly gain and relative growth of votes per localization level.
 
     Compares each movie's votes in its earliest and latest delivery; movies delivered only
     once say nothing about growth and are left out.
     """
-    votes = (
-        good_records(feed_lines, "title.ratings")
-        .where("tconst is not null and numVotes is not null")
-        .groupBy("tconst", "snapshot_at")
-        .agg(F.max_by("numVotes", F.struct("file_path", "line_no")).cast("bigint").alias("votes"))
-    )
     span = (
-        votes.groupBy("tconst")
+        delivered_votes(feed_lines)
+        .groupBy("tconst")
         .agg(
             F.min_by("votes", "snapshot_at").alias("first"),
             F.max_by("votes", "snapshot_at").alias("last"),
@@ -117,3 +124,41 @@ def apply_withdrawals(raw: RawTables, feed_lines: DataFrame, notices: DataFrame,
         removed = written.where("withdrawn").groupBy(F.col(key).alias("tconst")).agg(F.count("*").alias(count))
         report = report.join(removed, "tconst", "left").fillna(0, [count])
     return Withdrawals(RawTables(**remaining), report)
+
+
+def title_trace(
+    raw: RawTables, feed_lines: DataFrame, notices: DataFrame, tconsts: Sequence[str] | None = None
+) -> DataFrame:
+    """For every title id of any source, whether it reaches the warehouse after all deliveries, or why not.
+
+    ``tconsts`` traces these titles alone. Every source is reduced to a row for each title
+    before they meet, so a title with very many versions costs no more than any other.
+    """
+    merged = merge_feed_basics(raw.title_basics, feed_lines)
+    movie = is_movie()
+    problem = (
+        F.when(~F.coalesce(movie, F.lit(False)), "not a movie").when(~is_kept_runtime(), "negative runtime").otherwise("kept")
+    )
+    records = merged.select("tconst", F.struct(problem.alias("outcome"), "updated_at").alias("record"))
+    versions = merge_feed_akas(raw.title_akas, feed_lines).groupBy(F.col("titleId").alias("tconst")).agg(
+        F.count("*").alias("version_rows")
+    )
+    ratings = merge_feed_ratings(raw.title_ratings, feed_lines).select("tconst", F.lit(True).alias("has_rating"))
+    notice = F.struct("withdrawn", "withdrawn_at").alias("notice")
+    sources = [records, versions, ratings, withdrawal_status(notices, feed_lines).select("tconst", notice)]
+    wanted = F.col("tconst").isNotNull() if tconsts is None else F.col("tconst").isin(list(tconsts))
+    facts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [source.where(wanted) for source in sources])
+    titles = facts.groupBy("tconst").agg(
+        *[F.max(column).alias(column) for column in ("record", "version_rows", "has_rating", "notice")]
+    )
+    outcome = F.when(F.col("notice.withdrawn"), "withdrawn").otherwise(F.coalesce("record.outcome", F.lit("no record")))
+    count = F.coalesce("version_rows", F.lit(0)).cast("bigint")
+    return titles.select(
+        "tconst",
+        outcome.alias("outcome"),
+        count.alias("version_rows"),
+        F.when(outcome == "kept", count).otherwise(0).cast("bigint").alias("fact_rows"),
+        F.coalesce("has_rating", F.lit(False)).alias("has_rating"),
+        "record.updated_at",
+        "notice.withdrawn_at",
+    )

@@ -126,3 +126,20 @@ def title_lookup(names: DataFrame) -> DataFrame:
     """:func:`movie_names` with the number of movies that share each name."""
     shared = names.groupBy("name").agg(F.count("*").alias("candidates"))
     return names.join(shared, "name").select("name", "tconst", "versions", "candidates")
+
+
+def duplicate_movies(names: DataFrame, title_basics: DataFrame) -> DataFrame:
+    """Pairs of movies of one year that share a name: ``tconst_a`` before ``tconst_b``.
+
+    ``names`` are those of :func:`movie_names`. ``overlap`` is the share of the names of the
+    movie with fewer. Only movies whose name occurs twice in their year meet each other.
+    """
+    years = title_basics.where("startYear is not null").select("tconst", "startYear")
+    own = names.groupBy("tconst").agg(F.count("*").alias("names"))
+    movies = names.select("name", "tconst").join(years, "tconst").join(own, "tconst")
+    a, b = (movies.withColumnsRenamed({"tconst": f"tconst_{side}", "names": f"names_{side}"}) for side in "ab")
+    pairs = a.join(b, ["name", "startYear"]).where("tconst_a < tconst_b")
+    shared = F.count("*")
+    return pairs.groupBy("tconst_a", "tconst_b").agg(
+        shared.alias("shared_names"), (shared / F.least(F.first("names_a"), F.first("names_b"))).alias("overlap")
+    )
