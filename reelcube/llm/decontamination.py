@@ -29,7 +29,9 @@ from pyspark.sql import functions as F
 
 # Thai to Burmese, Khmer, kana and Chinese characters are words of their own, as no spaces part them.
 SINGLE = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
-WORD = re.compile(rf"[{SINGLE}]|[^\W{SINGLE}]+")
+SINGLE_WORD = re.compile(f"[{SINGLE}]")
+MIXED_WORD = re.compile(rf"[{SINGLE}]|[^\W{SINGLE}]+")
+WORD = re.compile(r"\w+")  # the same in texts without such characters, and much faster
 MIN_WORDS = 5
 EDITS = 0.2  # of an item's words
 SAMPLES = 2  # places of the embedding in a hash
@@ -42,7 +44,8 @@ PAIR_CODES = 1 << 24  # places in the table of word pairs
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+    text = (text or "").lower()
+    return (MIXED_WORD if SINGLE_WORD.search(text) else WORD).findall(text)
 
 
 def edit_limit(words: int) -> int:

@@ -29,6 +29,7 @@ MAX_BITS = 4
 SEED = 42
 CHUNK = 1 << 16
 LARGE_GROUP = 64
+PARTS = 32  # tasks that share the links of one fingerprint
 
 
 def fingerprint(text: str | None, shingle_words: int = 4) -> int:
@@ -154,10 +155,15 @@ def _first_of_group(prints: DataFrame, first: Column, max_bits: int) -> DataFram
     """
     smallest = prints.groupBy("fingerprint").agg(F.min(first).alias("first"))
     node = F.struct(F.col("first").isNull().alias("none"), "first", "fingerprint")
-    nodes = smallest.select("fingerprint", node.alias("node"))
-    links = fingerprint_links(prints, max_bits)
-    for end in ("a", "b"):
-        links = links.join(nodes.withColumnsRenamed({"fingerprint": end, "node": f"node_{end}"}), end)
+    links = write_parquet(fingerprint_links(prints, max_bits), run_dir(prints.sparkSession, "simhash_links"))
+    linked = links.select(F.explode(F.array("a", "b")).alias("fingerprint")).distinct()
+    # One fingerprint may have very many links, which are dealt over several tasks.
+    nodes = smallest.join(linked, "fingerprint").select(
+        "fingerprint", node.alias("node"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))).alias("part")
+    )
+    for end, other in ("ab", "ba"):
+        ends = nodes.withColumnsRenamed({"fingerprint": end, "node": f"node_{end}"})
+        links = links.withColumn("part", F.pmod(F.xxhash64(other), F.lit(PARTS))).join(ends, [end, "part"]).drop("part")
     links = links.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
     groups = connected_components(links).select("node.fingerprint", F.struct("component.first").alias("group"))
     named = smallest.join(groups, "fingerprint", "left")
