@@ -331,6 +331,26 @@ def test_mixture(spark, documents, corpus):
     assert mixing.mixture(documents.limit(0)).count() == 0
 
 
+def test_the_mix_is_a_prefix_of_the_order_of_finish_times(spark):
+    """Compare with a plain walk over all words in order of their finish times."""
+    rng = random.Random(11)
+    sizes = [(k, f"s{k * k % 7 % 3}", rng.choice([0, 1, 3, 40, 900, 7000])) for k in range(300)]
+    docs = spark.createDataFrame([(k, "w " * n, "en", source, n) for k, source, n in sizes], SCHEMA)
+    got = {r.doc_id: r for r in mixing.mixture(docs).collect()}
+    shuffled = docs.select("doc_id", F.xxhash64(F.lit(mixing.SEED), "doc_id").alias("h")).collect()
+    place = {r.doc_id: r.h for r in shuffled}
+    pieces, served = [], {}
+    for _ in range(3):
+        for k, source, n in sorted(sizes, key=lambda d: place[d[0]]):
+            target, at = got[k].target, served.get(source, 0)
+            pieces += [((at + word) / target, place[k], k) for word in range(1, n + 1) if at + word < target + 1]
+            served[source] = at + n
+    left, taken = sum(n for _, _, n in sizes), dict.fromkeys(place, 0)
+    for _, _, k in sorted(pieces)[:left]:
+        taken[k] += 1
+    assert len(pieces) >= left and {k: r.taken for k, r in got.items()} == taken
+
+
 def test_rows_without_own_ids_are_mixed_by_their_words(spark):
     rng = random.Random(10)
     rows = [(None if k % 2 else k % 8, sentence(rng, 5 + k % 9), "en", f"s{k % 2}", 0) for k in range(400)]
