@@ -22,6 +22,7 @@ from reelcube.plans import (
     markets,
     models,
     reports,
+    setup,
     typed_tables,
     variants,
     version_text,
@@ -378,6 +379,26 @@ def refresh_warehouse_from_feed(spark: SparkSession, tables_dir: str) -> DataFra
     return build.build_warehouse(spark, written, build.warehouse_store(spark))
 
 
+def warehouse_rollback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the warehouse, refresh it from the deliveries, and take the refresh back.
+
+    Returns, for each table, the rows that SQL readers saw after each of the three steps.
+    """
+    store = build.warehouse_store(spark)
+    build_warehouse(spark, tables_dir)
+    setup.name_warehouse(spark, store)
+    first = setup.named_contents(spark)
+    refresh_warehouse_from_feed(spark, tables_dir)
+    refreshed = setup.named_contents(spark)
+    build.roll_back(spark, store)
+    restored = setup.named_contents(spark)
+    rows = [
+        (name, first[name].rows, refreshed[name].rows, restored[name].rows, restored[name] == first[name]) for name in first
+    ]
+    columns = "table_name string, first_rows long, refreshed_rows long, restored_rows long, restored boolean"
+    return spark.createDataFrame(rows, columns)
+
+
 def incremental_fact_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored fact, with the versions of delivered titles replaced as it is read.
 
@@ -411,6 +432,11 @@ def market_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written(spark, "market_history", stays)
 
 
+def region_counts_by_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines, notices = read_feed_lines(spark, tables_dir), read_title_withdrawals(spark, tables_dir)
+    return markets.region_counts_by_delivery(raw_tables(spark, tables_dir), lines, notices)
+
+
 def votes_after_market_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return markets.votes_after_market_entry(market_history(spark, tables_dir), read_feed_lines(spark, tables_dir))
 
@@ -480,7 +506,7 @@ def build_wide_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = variants.WideModel(raw_tables(spark, tables_dir))
     store = storage.storage_root(spark) + "/wide_model"
     build_id = storage.new_run_id()
-    location = f"{store}/builds/{build_id}"
+    location = storage.build_location(store, build_id)
     written = {
         "dim_region": storage.write_parquet(model.dim_region, f"{location}/dim_region"),
         "dim_language": storage.write_parquet(model.dim_language, f"{location}/dim_language"),

@@ -10,6 +10,7 @@ input publishes the same rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,10 @@ class AuditFailure(RuntimeError):
     """A blocking audit failed; the build was not published."""
 
 
+class IncompleteBuild(RuntimeError):
+    """A build to put back in force lacks rows or tables it was published with."""
+
+
 def _writer(location: str):
     def sink(name: str, df: DataFrame) -> DataFrame:
         folder = "staging/" if name in STAGED_TABLES else ""
@@ -48,7 +53,7 @@ def build_warehouse(spark: SparkSession, raw: RawTables, store: str) -> DataFram
     Raises :class:`AuditFailure` (without publishing) when a blocking audit fails.
     """
     build_id = storage.new_run_id()
-    location = f"{store}/builds/{build_id}"
+    location = storage.build_location(store, build_id)
     wh = build_tables(raw, location)
 
     blocking = storage.write_parquet(audits.blocking_audits(wh), f"{location}/audits/blocking")
@@ -128,17 +133,45 @@ def build_diff(spark: SparkSession, store: str) -> DataFrame:
     )
 
 
+def roll_back(spark: SparkSession, store: str, build_id: str | None = None) -> str:
+    """Put an older build back in force, by default the one before; returns its id.
+
+    All its tables come back together, by one new manifest. They are counted first: if one
+    is missing or has lost rows, :class:`IncompleteBuild` is raised and nothing changes.
+    """
+    if build_id is None:
+        builds = storage.newest_builds(spark, store, 2)
+        if len(builds) < 2:
+            raise ValueError(f"{store} has no build before the one in force")
+        build_id = builds[1]
+    published = {r["table_name"]: r for r in storage.published_manifest(spark, store, build_id).collect()}
+    if not published:
+        raise ValueError(f"{build_id} was never published in {store}")
+    location = next(iter(published.values()))["location"]
+    for name, row in published.items():
+        try:
+            found = spark.read.parquet(f"{location}/{name}").count()
+        except AnalysisException as error:
+            raise IncompleteBuild(f"{name} of build {build_id} can't be read") from error
+        if found != row["row_count"]:
+            raise IncompleteBuild(f"{name} of build {build_id} has {found} rows instead of {row['row_count']}")
+    storage.publish(spark, store, build_id, location, {name: row["row_count"] for name, row in published.items()})
+    return build_id
+
+
 def warehouse_store(spark: SparkSession) -> str:
     return storage.storage_root(spark) + "/warehouse"
 
 
 __all__ = [
     "AuditFailure",
+    "IncompleteBuild",
     "WAREHOUSE_TABLES",
     "build_diff",
     "build_tables",
     "build_warehouse",
     "published_counts",
     "published_warehouse",
+    "roll_back",
     "warehouse_store",
 ]

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcube.functions.text import UNKNOWN_CODE, is_localized, present
+from reelcube.functions.text import UNKNOWN_CODE, code_or_unknown, is_localized, present
 from reelcube.plans.feed import merge_feed_basics
 from reelcube.plans.history import WEEK_MICROS, delivered_votes
-from reelcube.plans.warehouse import kept_movies, stage_basics
+from reelcube.plans.warehouse import is_kept_runtime, is_movie, kept_movies, stage_basics
 from reelcube.sources.feed import good_records
 from reelcube.sources.raw import RawTables
 
@@ -47,6 +47,66 @@ def market_history(raw: RawTables, feed_lines: DataFrame) -> DataFrame:
     )
 
 
+def region_counts_by_delivery(raw: RawTables, feed_lines: DataFrame, notices: DataFrame) -> DataFrame:
+    """Localized versions and movies of every region, as the warehouse had them after each delivery.
+
+    No build is repeated. A title's versions hold from one of its deliveries to the next, and
+    the title counts while its record is that of a kept movie and isn't withdrawn. Where both
+    hold, its regions gain and later lose its versions; the running total of these changes
+    gives every delivery's counts. Work grows with what deliveries change, not with their number
+    times the tables.
+    """
+    beginning = F.timestamp_seconds(F.lit(-62135596800))  # the year 1, before every delivery
+    until = F.lead("since").over(Window.partitionBy("tconst").orderBy("since"))
+
+    kept = F.coalesce(is_movie() & is_kept_runtime(), F.lit(False)).alias("counts")
+    record = F.struct("file_path", "line_no")
+    sent = good_records(feed_lines, "title.basics").select("tconst", F.col("snapshot_at").alias("since"), record.alias("record"), kept)
+    stored = raw.title_basics.select("tconst", beginning.alias("since"), kept)
+    # A notice overrules the records of its own delivery and earlier ones, until the title is sent again.
+    withdrawn = notices.select("tconst", F.col("snapshot_at").alias("since"), F.lit(True).alias("withdrawn"))
+    events = sent.unionByName(stored, True).unionByName(withdrawn, True).where("tconst is not null")
+    titles = events.groupBy("tconst", "since").agg(
+        (F.max("withdrawn").isNull() & F.max_by("counts", F.coalesce("record", F.struct(F.lit(""), F.lit(0).cast("bigint"))))).alias("counts")
+    )
+    titles = titles.withColumn("until", until).where("counts").drop("counts")
+
+    region = code_or_unknown("region").alias("region_code")
+    columns = [F.col("titleId").alias("tconst"), region, is_localized("isOriginalTitle").alias("localized")]
+    versions = good_records(feed_lines, "title.akas").select(*columns, F.col("snapshot_at").alias("since"))
+    versions = versions.unionByName(raw.title_akas.select(*columns, beginning.alias("since"))).where("tconst is not null")
+    counted = versions.groupBy("tconst", "since", "region_code").agg(F.count_if("localized").alias("versions"))
+    by_state = counted.groupBy("tconst", "since").agg(
+        F.collect_list(F.when(F.col("versions") > 0, F.struct("region_code", "versions"))).alias("regions")
+    )
+    held = by_state.withColumn("until", until)
+
+    both = held.alias("v").join(titles.alias("t"), "tconst").select(
+        "regions",
+        F.greatest("v.since", "t.since").alias("since"),
+        F.least("v.until", "t.until").alias("until"),
+    )
+    spans = both.where("until is null or since < until").select("since", "until", F.inline("regions"))
+    gained = spans.select("region_code", F.col("since").alias("at"), "versions", F.lit(1).alias("movies"))
+    lost = spans.where("until is not null").select(
+        "region_code", F.col("until").alias("at"), (-F.col("versions")).alias("versions"), F.lit(-1).alias("movies")
+    )
+    changes = gained.unionByName(lost).groupBy("region_code", "at").agg(
+        F.sum("versions").alias("versions"), F.sum("movies").alias("movies")
+    )
+    in_time = Window.partitionBy("region_code").orderBy("at")
+    totals = changes.select(
+        "region_code",
+        "at",
+        F.lead("at").over(in_time).alias("next"),
+        F.sum("versions").over(in_time).alias("localized_versions"),
+        F.sum("movies").over(in_time).alias("movies"),
+    ).where("movies > 0")
+    deliveries = feed_lines.select("snapshot_at").union(notices.select("snapshot_at")).agg(F.collect_set("snapshot_at"))
+    shown = F.filter(deliveries.scalar(), lambda d: (d >= F.col("at")) & (F.col("next").isNull() | (d < F.col("next"))))
+    return totals.select(F.explode(shown).alias("snapshot_at"), "region_code", "localized_versions", "movies")
+
+
 def votes_after_market_entry(history: DataFrame, feed_lines: DataFrame) -> DataFrame:
     """Weekly gain of votes before and after movies enter markets, by how many they enter at once.
 

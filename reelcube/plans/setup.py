@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +24,43 @@ def name_table(spark: SparkSession, schema: str, name: str, path: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT * FROM parquet.`{path}`")
 
 
+def name_warehouse(spark: SparkSession, store: str) -> None:
+    """Let SQL read the warehouse in ``store`` by name, always showing the build in force.
+
+    The names look up the newest manifest whenever a query starts, so they need no change
+    when a build is published or put back, and all tables move at once. A query reads the
+    files of that build only.
+    """
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {WAREHOUSE_SCHEMA}")
+    in_force = f"SELECT max_by(build_id, struct(published_at, build_id)) FROM parquet.`{store}/published`"
+    for table in build.WAREHOUSE_TABLES:
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {WAREHOUSE_SCHEMA}.{table} AS SELECT * EXCEPT (build_id) "
+            f"FROM parquet.`{store}/builds/*/{table}` WITH ('basePath' = '{store}/builds') WHERE build_id = ({in_force})"
+        )
+
+
+class Contents(NamedTuple):
+    """What a table holds, whatever the order of its rows: their number and two sums of row hashes."""
+
+    rows: int
+    hashes: int
+    other_hashes: int
+
+
+def named_contents(spark: SparkSession) -> dict[str, Contents]:
+    """The present contents of every named warehouse table."""
+    found = {}
+    for name in build.WAREHOUSE_TABLES:
+        table = spark.table(f"{WAREHOUSE_SCHEMA}.{name}")
+        # Hashes pass over nulls, so where they are is hashed, too.
+        values = [*table.columns, *[F.col(c).isNull() for c in table.columns]]
+        sums = [F.coalesce(F.sum(F.xxhash64(F.lit(k), *values).cast("decimal(20,0)")), F.lit(0)) for k in (1, 2)]
+        rows, *hashes = table.agg(F.count("*"), *sums).first()
+        found[name] = Contents(rows, *map(int, hashes))
+    return found
+
+
 def load_title_files(spark: SparkSession, paths: dict[str, str], location: str, header: bool = False) -> RawTables:
     """Write each file as a typed table below ``location`` and name it in the raw schema.
 
@@ -70,9 +109,7 @@ def warehouse_from_files(
     """
     raw = load_title_files(spark, paths, location, header)
     build.build_warehouse(spark, raw, store)
-    published = storage.published_location(spark, store)
-    for table in build.WAREHOUSE_TABLES:
-        name_table(spark, WAREHOUSE_SCHEMA, table, f"{published}/{table}")
+    name_warehouse(spark, store)
     named = [(RAW_SCHEMA, t) for t in TABLE_SOURCES] + [(WAREHOUSE_SCHEMA, t) for t in build.WAREHOUSE_TABLES]
     profiles = [
         column_profile(spark.table(f"{schema}.{table}")).select(

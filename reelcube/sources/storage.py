@@ -6,10 +6,10 @@ else Spark's catalog warehouse directory. Each run writes into a directory of
 its own, so a failed run never touches the output of an earlier one.
 
 A *publication* is a set of tables that readers must see together. The tables
-are written under ``<store>/builds/<build_id>/``; only after they are complete
-(and audited) is a one-row manifest written to ``<store>/published/``. Readers
-take the newest manifest, so they see either the previous complete set or the
-new one, never a mix.
+are written under ``<store>/builds/build_id=<id>/``; only after they are complete
+(and audited) is a manifest written to ``<store>/published/``. Readers take the
+newest manifest, so they see either the previous complete set or the new one,
+never a mix. Publishing an older build again puts it back in force.
 """
 
 from __future__ import annotations
@@ -64,6 +64,10 @@ def write_parquet(
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def build_location(store: str, build_id: str) -> str:
+    return f"{store}/builds/build_id={build_id}"
+
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("location", T.StringType()),
@@ -89,19 +93,19 @@ def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 
 def publish(spark: SparkSession, store: str, build_id: str, location: str, counts: Mapping[str, int]) -> None:
-    """Make a complete build visible: write its manifest as the newest one."""
+    """Put a complete build in force: add a manifest of it, which is then the newest one."""
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     rows = [(location, name, int(n), now) for name, n in counts.items()]
     (
         spark.createDataFrame(rows, MANIFEST_SCHEMA)
         .coalesce(1)
-        .write.mode("overwrite")
+        .write.mode("append")
         .parquet(f"{store}/published/build_id={build_id}")
     )
 
 
 def newest_builds(spark: SparkSession, store: str, count: int) -> list[str]:
-    """Ids of the builds published last, newest first."""
+    """Ids of the builds published last, the one in force first."""
     manifests = read_if_present(spark, f"{store}/published", MANIFEST_READ_SCHEMA)
     builds = manifests.groupBy("build_id").agg(F.max("published_at").alias("at"))
     return [row["build_id"] for row in builds.orderBy(F.desc("at"), F.desc("build_id")).limit(count).collect()]
@@ -112,7 +116,8 @@ def published_manifest(spark: SparkSession, store: str, build_id: str | None = N
     newest = [build_id] if build_id else newest_builds(spark, store, 1)
     if not newest:
         return None
-    return read_if_present(spark, f"{store}/published", MANIFEST_READ_SCHEMA).where(F.col("build_id") == newest[0])
+    manifests = read_if_present(spark, f"{store}/published", MANIFEST_READ_SCHEMA).where(F.col("build_id") == newest[0])
+    return manifests.dropDuplicates(["table_name"])
 
 
 def published_location(spark: SparkSession, store: str, build_id: str | None = None) -> str | None:

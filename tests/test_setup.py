@@ -6,8 +6,9 @@ from itertools import product
 import pytest
 
 from reelcube import jobs
-from reelcube.plans import setup
+from reelcube.plans import build, setup
 from reelcube.plans.version_text import normalize_title
+from reelcube.sources.raw import RawTables
 
 from conftest import data_dir
 
@@ -86,3 +87,37 @@ def test_cube_against_plain_python(spark):
     want = {(*key, all_, localized, len(movies)) for key, (all_, localized, movies) in cells.items()}
     got = jobs.localization_cube(spark, folder).collect()
     assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+def test_names_follow_the_build_in_force(spark, tmp_path):
+    store = str(tmp_path / "store")
+    columns = "titleId string, ordering int, title string, region string, language string, types string, attributes string, isOriginalTitle boolean"
+
+    def tables(movies: int) -> RawTables:
+        basics = spark.range(movies).selectExpr(
+            "concat('tt', id) tconst", "'movie' titleType", "'a' primaryTitle", "'a' originalTitle", "false isAdult",
+            "2000 startYear", "int(null) endYear", "90 runtimeMinutes", "'Drama' genres",
+        )
+        ratings = basics.selectExpr("tconst", "7.5BD averageRating", "10 numVotes")
+        return RawTables(basics, spark.createDataFrame([("tt0", 1, "b", "US", "en", None, None, False)], columns), ratings)
+
+    def seen() -> int:
+        return spark.table("dwh.dim_title").count()
+
+    build.build_warehouse(spark, tables(2), store)
+    setup.name_warehouse(spark, store)
+    first = setup.named_contents(spark)
+    with pytest.raises(ValueError, match="no build before"):
+        build.roll_back(spark, store)
+    build.build_warehouse(spark, tables(3), store)
+    assert seen() == 3
+    older = build.roll_back(spark, store)
+    assert setup.named_contents(spark) == first and build.published_counts(spark, store).count() == 7
+    build.build_warehouse(spark, tables(4), store)
+    assert seen() == 4
+    # The build to put back has lost a table's rows.
+    location = build.storage.build_location(store, older)
+    spark.table("dwh.bridge_title_genre").limit(0).write.mode("overwrite").parquet(f"{location}/bridge_title_genre")
+    with pytest.raises(build.IncompleteBuild, match="bridge_title_genre"):
+        build.roll_back(spark, store)
+    assert seen() == 4
