@@ -60,14 +60,15 @@ def region_counts_by_delivery(raw: RawTables, feed_lines: DataFrame, notices: Da
     until = F.lead("since").over(Window.partitionBy("tconst").orderBy("since"))
 
     kept = F.coalesce(is_movie() & is_kept_runtime(), F.lit(False)).alias("counts")
-    record = F.struct("file_path", "line_no")
-    sent = good_records(feed_lines, "title.basics").select("tconst", F.col("snapshot_at").alias("since"), record.alias("record"), kept)
-    stored = raw.title_basics.select("tconst", beginning.alias("since"), kept)
+    place = F.struct("file_path", "line_no").alias("place")
+    sent = good_records(feed_lines, "title.basics").select("tconst", F.col("snapshot_at").alias("since"), place, kept)
+    first = F.struct(F.lit("").alias("file_path"), F.lit(0).cast("bigint").alias("line_no")).alias("place")
+    stored = raw.title_basics.select("tconst", beginning.alias("since"), first, kept)
     # A notice overrules the records of its own delivery and earlier ones, until the title is sent again.
     withdrawn = notices.select("tconst", F.col("snapshot_at").alias("since"), F.lit(True).alias("withdrawn"))
     events = sent.unionByName(stored, True).unionByName(withdrawn, True).where("tconst is not null")
     titles = events.groupBy("tconst", "since").agg(
-        (F.max("withdrawn").isNull() & F.max_by("counts", F.coalesce("record", F.struct(F.lit(""), F.lit(0).cast("bigint"))))).alias("counts")
+        (F.max("withdrawn").isNull() & F.max_by("counts", "place")).alias("counts")
     )
     titles = titles.withColumn("until", until).where("counts").drop("counts")
 
@@ -103,8 +104,10 @@ def region_counts_by_delivery(raw: RawTables, feed_lines: DataFrame, notices: Da
         F.sum("movies").over(in_time).alias("movies"),
     ).where("movies > 0")
     deliveries = feed_lines.select("snapshot_at").union(notices.select("snapshot_at")).agg(F.collect_set("snapshot_at"))
-    shown = F.filter(deliveries.scalar(), lambda d: (d >= F.col("at")) & (F.col("next").isNull() | (d < F.col("next"))))
-    return totals.select(F.explode(shown).alias("snapshot_at"), "region_code", "localized_versions", "movies")
+    shown = (F.col("snapshot_at") >= F.col("at")) & (F.col("next").isNull() | (F.col("snapshot_at") < F.col("next")))
+    return totals.withColumn("snapshot_at", F.explode(deliveries.scalar())).where(shown).select(
+        "snapshot_at", "region_code", "localized_versions", F.col("movies").cast("bigint").alias("movies")
+    )
 
 
 def votes_after_market_entry(history: DataFrame, feed_lines: DataFrame) -> DataFrame:

@@ -112,3 +112,37 @@ def test_duplicate_movies(spark, scale):
         shared = len(names[a] & names[b])
         expected.append((a, b, shared, shared / min(len(names[a]), len(names[b]))))
     assert normalized(jobs.duplicate_movies(spark, folder).collect()) == normalized(expected)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_region_counts_by_delivery(spark, scale):
+    """Rebuild the state after every delivery from all records up to it."""
+    folder = data_dir(scale)
+    raw, lines, withdrawals = jobs.raw_tables(spark, folder), read_feed_lines(spark, folder), read_title_withdrawals(spark, folder)
+    basics = {r.tconst: r for r in raw.title_basics.collect()}
+    stored, delivered = defaultdict(list), defaultdict(lambda: defaultdict(list))
+    for r in raw.title_akas.collect():
+        stored[r.titleId].append(r)
+    for r in good_records(lines, "title.akas").collect():
+        delivered[r.snapshot_at][r.titleId].append(r)
+    records = sorted(good_records(lines, "title.basics").collect(), key=lambda r: (r.snapshot_at, r.file_path, r.line_no))
+    notices = withdrawals.collect()
+    dates = {r.snapshot_at for r in lines.select("snapshot_at").distinct().collect()} | {n.snapshot_at for n in notices}
+    expected, sent = {}, {}
+    for date in sorted(dates):
+        for r in records:
+            if r.snapshot_at == date:
+                basics[r.tconst], sent[r.tconst] = r, date
+        stored.update(delivered[date])
+        gone = {n.tconst for n in notices if n.snapshot_at <= date and not (n.tconst in sent and sent[n.tconst] > n.snapshot_at)}
+        versions, movies = Counter(), Counter()
+        for tconst in kept(basics.values()).keys() - gone - {None}:
+            regions = Counter(
+                "UNK" if r.region in (None, "\\N") else r.region for r in stored.get(tconst, []) if r.isOriginalTitle is not True
+            )
+            versions.update(regions)
+            movies.update(regions.keys())
+        expected |= {(date, region): (n, movies[region]) for region, n in versions.items()}
+    got = jobs.region_counts_by_delivery(spark, folder).collect()
+    assert len(got) == len(expected)
+    assert {(r.snapshot_at, r.region_code): (r.localized_versions, r.movies) for r in got} == expected
