@@ -437,6 +437,14 @@ def region_counts_by_delivery(spark: SparkSession, tables_dir: str) -> DataFrame
     return markets.region_counts_by_delivery(raw_tables(spark, tables_dir), lines, notices)
 
 
+def next_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The likeliest next markets of every movie; how well hidden ones were found is written beside them."""
+    out = storage.run_dir(spark, "next_markets")
+    movies = storage.write_parquet(markets.movie_markets(raw_tables(spark, tables_dir)), f"{out}/movies")
+    hits = storage.write_parquet(markets.hidden_market_hits(movies), f"{out}/hidden_market_hits")
+    return storage.write_parquet(markets.next_markets(movies, hits), f"{out}/next_markets")
+
+
 def votes_after_market_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return markets.votes_after_market_entry(market_history(spark, tables_dir), read_feed_lines(spark, tables_dir))
 

@@ -1,4 +1,4 @@
-"""How movies enter and leave markets, and what entering does to their votes.
+"""How movies enter and leave markets, what entering does to their votes, and which come next.
 
 A movie is in a market while it has a version for that region that isn't the original one.
 Deliveries replace all versions of a title, so the markets of a title change from one of
@@ -7,6 +7,8 @@ its deliveries to the next and the older ones are known only from here.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -133,3 +135,94 @@ def votes_after_market_entry(history: DataFrame, feed_lines: DataFrame) -> DataF
         F.avg(gain("first", "turn")).alias("avg_gain_before"),
         F.avg(gain("turn", "last")).alias("avg_gain_after"),
     )
+
+
+NEXT_MARKETS = 5
+# How much the company a market keeps counts against how common it is; 0 ranks by commonness alone.
+COMPANY_WEIGHTS = (0.0, 0.25, 0.5, 0.75, 0.9)
+# Movies added to the count of every known market, so that rare markets say little about others.
+RARE_MARKET_PRIOR = 20
+
+
+def movie_markets(raw: RawTables) -> DataFrame:
+    """Every kept movie with the sorted list of its markets, which may be empty."""
+    movies = kept_movies(stage_basics(raw.title_basics)).select("tconst")
+    entered = _in_markets(raw.title_akas).groupBy(F.col("titleId").alias("tconst")).agg(
+        F.array_sort(F.collect_set("region")).alias("markets")
+    )
+    none = F.array().cast("array<string>")
+    return movies.join(entered, "tconst", "left").select("tconst", F.coalesce("markets", none).alias("markets"))
+
+
+def _known(markets: str) -> F.Column:
+    """What is known of a movie, to be looked up one by one: nothing at all, and each of its markets."""
+    nothing = F.array(F.array().cast("array<string>"))
+    return F.explode(F.concat(nothing, F.transform(markets, lambda market: F.array(market)))).alias("known")
+
+
+def market_shares(movies: DataFrame) -> DataFrame:
+    """Rows ``(known, region_code, share)``: how many movies with a known market are in another one.
+
+    Movies in the same markets are counted together first, and there is at most a row for
+    each pair of region codes.
+    """
+    sets = movies.groupBy("markets").agg(F.count("*").alias("movies")).select("markets", "movies", _known("markets"))
+    totals = sets.groupBy("known").agg(F.sum("movies").alias("total"))
+    both = sets.select("known", "movies", F.explode("markets").alias("region_code"))
+    both = both.where(~F.array_contains("known", F.col("region_code"))).groupBy("known", "region_code")
+    share = F.col("movies") / (F.col("total") + F.when(F.size("known") > 0, RARE_MARKET_PRIOR).otherwise(0))
+    return both.agg(F.sum("movies").alias("movies")).join(totals, "known").select("known", "region_code", share.alias("share"))
+
+
+def likeliest_markets(movies: DataFrame, shares: DataFrame, weights: Sequence[float]) -> DataFrame:
+    """Per set of markets and weight, the likeliest other markets, best first.
+
+    A market's score is the mean of its share among all movies and its mean share among
+    movies that are in each of the known markets, weighted by ``weights``.
+    """
+    sets = movies.select("markets").distinct().select("markets", _known("markets"))
+    open_markets = sets.join(shares, "known").where(~F.array_contains("markets", F.col("region_code")))
+    scored = open_markets.groupBy("markets", "region_code").agg(
+        F.sum(F.when(F.size("known") == 0, F.col("share"))).alias("common"),
+        F.coalesce(F.sum(F.when(F.size("known") > 0, F.col("share"))), F.lit(0.0)).alias("company"),
+    )
+    company = F.col("company") / F.greatest(F.size("markets"), F.lit(1))
+    # Rounded, since the order in which shares are added up changes the last digits.
+    score = F.round((1 - F.col("weight")) * F.col("common") + F.col("weight") * company, 12)
+    best_first = Window.partitionBy("markets", "weight").orderBy(F.desc("score"), "region_code")
+    return (
+        scored.withColumn("weight", F.explode(F.array(*[F.lit(float(w)) for w in weights])))
+        .withColumn("score", score)
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= NEXT_MARKETS)
+        .groupBy("markets", "weight")
+        .agg(F.array_sort(F.collect_list(F.struct("rank", "region_code", "score"))).alias("next"))
+    )
+
+
+def hidden_market_hits(movies: DataFrame, seed: int = 5) -> DataFrame:
+    """How often hidden markets are found again, for each weight.
+
+    One market is hidden from a random tenth of the movies that have several, and the
+    shares are learned without it. The row of weight 0 shows what naming the commonest
+    markets achieves.
+    """
+    chosen = (F.size("markets") > 1) & (F.pmod(F.xxhash64(F.lit(seed), "tconst"), F.lit(10)) == 0)
+    place = F.pmod(F.xxhash64(F.lit(seed + 1), "tconst"), F.size("markets")).cast("int")
+    hidden = movies.withColumn("hidden", F.when(chosen, F.get("markets", place)))
+    known = hidden.withColumn("markets", F.when(chosen, F.array_remove("markets", F.col("hidden"))).otherwise(F.col("markets")))
+    asked = known.where("hidden is not null")
+    found = asked.join(likeliest_markets(asked, market_shares(known), COMPANY_WEIGHTS), "markets")
+    hit = F.exists("next", lambda market: market["region_code"] == F.col("hidden"))
+    return found.groupBy("weight").agg(F.count("*").alias("hidden_markets"), F.count_if(hit).alias("hits"))
+
+
+def next_markets(movies: DataFrame, hits: DataFrame) -> DataFrame:
+    """For every movie of :func:`movie_markets` the markets it is likeliest to enter next.
+
+    Uses the weight that found most hidden markets, so the result is never expected to do
+    worse than naming the commonest markets. Movies in the same markets share one ranking.
+    """
+    best = hits.orderBy(F.desc("hits"), "weight").first()
+    ranking = likeliest_markets(movies, market_shares(movies), [best["weight"] if best else 0.0])
+    return movies.join(ranking, "markets").select("tconst", F.inline("next")).select("tconst", "rank", "region_code", "score")

@@ -7,7 +7,7 @@ from conftest import data_dir
 from helpers import normalized
 
 from reelcube import jobs
-from reelcube.plans import history
+from reelcube.plans import history, markets
 from reelcube.sources.feed import good_records
 from reelcube.sources.raw import read_feed_lines, read_title_withdrawals
 
@@ -146,3 +146,38 @@ def test_region_counts_by_delivery(spark, scale):
     got = jobs.region_counts_by_delivery(spark, folder).collect()
     assert len(got) == len(expected)
     assert {(r.snapshot_at, r.region_code): (r.localized_versions, r.movies) for r in got} == expected
+
+
+def test_next_markets_follow_the_company_that_markets_keep(spark):
+    sets = [["AA", "BB"]] * 40 + [["CC", "DD"]] * 60 + [["CC"]] * 30 + [["AA"], [], ["AA", "BB", "CC", "DD"]]
+    movies = spark.createDataFrame([(f"tt{k}", found) for k, found in enumerate(sets)], "tconst string, markets array<string>")
+    hits = {r.weight: r for r in markets.hidden_market_hits(movies).collect()}
+    assert hits.keys() == set(markets.COMPANY_WEIGHTS) and len({r.hidden_markets for r in hits.values()}) == 1
+    company = spark.createDataFrame([(0.0, 1), (0.9, 2)], "weight double, hits long")
+    found = defaultdict(list)
+    for r in markets.next_markets(movies, company).orderBy("tconst", "rank").collect():
+        assert r.rank == len(found[r.tconst]) + 1
+        found[r.tconst].append(r.region_code)
+    # Alone, CC is the commonest market; next to AA it is BB.
+    assert found["tt130"][0] == "BB" and found["tt131"] == ["CC", "DD", "AA", "BB"]
+    assert "tt132" not in found and found["tt0"] == ["CC", "DD"]
+    nothing = markets.next_markets(movies.limit(0), markets.hidden_market_hits(movies.limit(0)))
+    assert nothing.count() == 0
+
+
+def test_next_markets_of_every_kept_movie(spark):
+    folder = data_dir("odd")
+    raw = jobs.raw_tables(spark, folder)
+    inside = {tconst: set() for tconst in kept(raw.title_basics.collect())}
+    for r in raw.title_akas.collect():
+        if r.titleId in inside:
+            inside[r.titleId] |= in_markets([r])
+    everywhere = set().union(*inside.values())
+    found = defaultdict(list)
+    for r in jobs.next_markets(spark, folder).orderBy("tconst", "rank").collect():
+        found[r.tconst].append((r.rank, r.region_code, r.score))
+    for tconst, own in inside.items():
+        ranks, regions, scores = zip(*found[tconst]) if found[tconst] else ((), (), ())
+        assert ranks == tuple(range(1, min(5, len(everywhere - own)) + 1))
+        assert set(regions) <= everywhere - own and len(set(regions)) == len(regions)
+        assert list(scores) == sorted(scores, reverse=True)
