@@ -31,7 +31,7 @@ from reelcube.plans import feed as feed_plans
 from reelcube.plans.warehouse import ReportView, StarBuild, Warehouse
 from reelcube.sources import feed, storage
 from reelcube.sources.raw import RawTables, read_feed_lines, read_title_withdrawals
-from reelcube.streaming import feed_stream
+from reelcube.streaming import feed_stream, warehouse_stream
 
 
 def raw_tables(spark: SparkSession, tables_dir: str) -> RawTables:
@@ -647,13 +647,13 @@ def _stream_dir(spark: SparkSession, name: str, tables_dir: str, *start_tables:
     return f"{storage.storage_root(spark)}/{name}/{version}"
 
 
-def _feed_path(tables_dir: str) -> str:
-    """The delivered lines as a streaming source path.
+def _feed_path(tables_dir: str, table: str = "feed_lines") -> str:
+    """The delivered lines, or another table that grows, as a streaming source path.
 
     A streaming file source watches a directory or a glob pattern; here the
-    lines are one Parquet file, so it is named by a glob matching only itself.
+    rows are one Parquet file, so it is named by a glob matching only itself.
     """
-    return f"{tables_dir.rstrip('/')}/[f]eed_lines.parquet"
+    return f"{tables_dir.rstrip('/')}/[{table[0]}]{table[1:]}.parquet"
 
 
 def stream_ratings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -681,3 +681,13 @@ def stream_localized_counts_by_region(spark: SparkSession, tables_dir: str) -> D
         spark, _feed_path(tables_dir), raw_tables(spark, tables_dir).title_akas,
         _stream_dir(spark, "stream_localized_counts_by_region", tables_dir, "title_akas"),
     )
+
+
+def stream_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The title dimension that follows deliveries and withdrawals, with each title's rows in the fact."""
+    notices = storage.input_version(spark, [], *_paths(tables_dir, "title_withdrawals"))
+    films = warehouse_stream.stream_warehouse(
+        spark, _feed_path(tables_dir), _feed_path(tables_dir, "title_withdrawals"), raw_tables(spark, tables_dir),
+        f"{_stream_dir(spark, 'stream_warehouse', tables_dir, *RAW_NAMES)}/{notices}",
+    )
+    return films.titles_with_fact_rows().drop("title_id")

@@ -212,9 +212,11 @@ def dim_title(staged_basics: DataFrame, staged_ratings: DataFrame, stats: DataFr
 # --- versions ---------------------------------------------------------------
 
 
-def version_tuples(akas: DataFrame, kept_titles: DataFrame) -> DataFrame:
+def version_tuples(akas: DataFrame, kept_titles: DataFrame, counted_by: str | None = None) -> DataFrame:
     """Versions of kept movies as distinct natural-key rows with a ``copies`` count.
 
+    A row of ``akas`` is one version, or as many as its column ``counted_by`` says.
+
     ``kept_titles`` holds ``tconst`` and ``startYear`` (and optionally
     ``title_id``) of kept movies. Missing regions and languages become ``UNK``,
     a missing or negative year -1, and a NULL original flag false. Versions are
@@ -226,7 +228,7 @@ def version_tuples(akas: DataFrame, kept_titles: DataFrame) -> DataFrame:
         code_or_unknown("region").alias("region_code"),
         code_or_unknown("language").alias("language_code"),
         F.coalesce(F.col("isOriginalTitle"), F.lit(False)).alias("is_original_title"),
-    ).agg(F.count(F.lit(1)).alias("copies"))
+    ).agg((F.sum(counted_by) if counted_by else F.count(F.lit(1))).alias("copies"))
     extra = [c for c in ("title_id",) if c in kept_titles.columns]
     return counted.join(kept_titles, "tconst", "inner").select(
         "tconst",

@@ -30,11 +30,9 @@ LATE_AFTER = "INTERVAL 7 DAYS"
 Step = Callable[[DataFrame], DataFrame]
 
 
-def read_feed_stream(spark: SparkSession, path: str) -> DataFrame:
-    return spark.readStream.schema(FEED_LINES_SCHEMA).parquet(path)
-
-
-def log_new_lines(spark: SparkSession, feed_path: str, location: str, changes: Step, source: str | None) -> None:
+def log_new_lines(
+    spark: SparkSession, feed_path: str, location: str, changes: Step, source: str | None, landed: T.StructType
+) -> None:
     """Write what lines not yet read say to the change log, and bad lines of ``source`` aside."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -43,7 +41,8 @@ def log_new_lines(spark: SparkSession, feed_path: str, location: str, changes: S
             bad_records(batch, source).write.mode("overwrite").parquet(f"{location}/quarantine/batch_id={batch_id}")
 
     (
-        read_feed_stream(spark, feed_path)
+        spark.readStream.schema(landed)
+        .parquet(feed_path)
         .writeStream.foreachBatch(write)
         .option("checkpointLocation", f"{location}/_checkpoint")
         .trigger(availableNow=True)
@@ -60,15 +59,16 @@ def maintain(
     merge: Step,
     start: DataFrame | None = None,
     source: str | None = None,
+    landed: T.StructType = FEED_LINES_SCHEMA,
 ) -> DataFrame:
-    """Bring the table at ``location`` up to date with all lines that have landed.
+    """Bring the table at ``location`` up to date with all lines, or rows of type ``landed``, that have landed.
 
     ``rows`` turns lines into rows of the table, and ``merge`` brings rows down to one for
     each key. The table begins with the rows of ``start``. Each new table is written apart
     from the one before, which readers may still use.
     """
-    log_new_lines(spark, feed_path, location, lambda lines: merge(rows(lines)), source)
-    schema = merge(rows(spark.createDataFrame([], FEED_LINES_SCHEMA))).schema
+    log_new_lines(spark, feed_path, location, lambda lines: merge(rows(lines)), source, landed)
+    schema = merge(rows(spark.createDataFrame([], landed))).schema
     newest = newest_builds(spark, location, 1)
     done = int(newest[0].removeprefix("batch-")) if newest else -1
 
@@ -89,31 +89,30 @@ def maintain(
 # --- ratings ---------------------------------------------------------------------
 
 
-def _record_order(snapshot: str) -> F.Column:
+def record_order(snapshot: str) -> F.Column:
     return F.struct(snapshot, "file_path", "line_no")
 
 
-def _rating_rows(lines: DataFrame) -> DataFrame:
+def rating_rows(lines: DataFrame) -> DataFrame:
     good = good_records(lines, "title.ratings")
     return good.select("tconst", "averageRating", "numVotes", F.col("snapshot_at").alias("updated_at"), "file_path", "line_no")
 
 
-def _newest_rating(rows: DataFrame) -> DataFrame:
+def newest_rating(rows: DataFrame) -> DataFrame:
     rating = F.struct("averageRating", "numVotes", "updated_at", "file_path", "line_no")
-    return rows.groupBy("tconst").agg(F.max_by(rating, _record_order("updated_at")).alias("r")).select("tconst", "r.*")
+    return rows.groupBy("tconst").agg(F.max_by(rating, record_order("updated_at")).alias("r")).select("tconst", "r.*")
+
+
+def before_deliveries(table: DataFrame, *columns: str) -> DataFrame:
+    """Stored rows as the oldest records of their titles."""
+    place = {"updated_at": "timestamp", "file_path": "string", "line_no": "long"}
+    return table.select(*columns, *[F.lit(None).cast(kind).alias(name) for name, kind in place.items()])
 
 
 def stream_ratings_upsert(spark: SparkSession, feed_path: str, title_ratings: DataFrame, location: str) -> DataFrame:
     """The ratings table with every title's newest delivered rating."""
-    start = title_ratings.select(
-        "tconst",
-        "averageRating",
-        "numVotes",
-        F.lit(None).cast("timestamp").alias("updated_at"),
-        F.lit(None).cast("string").alias("file_path"),
-        F.lit(None).cast("long").alias("line_no"),
-    )
-    table = maintain(spark, feed_path, location, _rating_rows, _newest_rating, start, "title.ratings")
+    start = before_deliveries(title_ratings, "tconst", "averageRating", "numVotes")
+    table = maintain(spark, feed_path, location, rating_rows, newest_rating, start, "title.ratings")
     return table.drop("file_path", "line_no")
 
 
@@ -158,7 +157,7 @@ BASICS_COLUMNS = [n for n, _ in SOURCE_FIELDS["title.basics"]]
 
 def _earliest_record(rows: DataFrame) -> DataFrame:
     record = F.struct(*[c for c in BASICS_COLUMNS if c != "tconst"], "first_seen_at", "file_path", "line_no")
-    return rows.groupBy("tconst").agg(F.min_by(record, _record_order("first_seen_at")).alias("r")).select("tconst", "r.*")
+    return rows.groupBy("tconst").agg(F.min_by(record, record_order("first_seen_at")).alias("r")).select("tconst", "r.*")
 
 
 def stream_new_titles(spark: SparkSession, feed_path: str, title_basics: DataFrame, location: str) -> DataFrame:
