@@ -587,7 +587,7 @@ def approx_distinct_movies_per_region(spark: SparkSession, tables_dir: str) -> D
 
 
 def approx_top_region_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_top_region_languages(report_view(spark, tables_dir))
+    return approx.approx_top_region_languages(raw_tables(spark, tables_dir))
 
 
 def approx_vote_quantiles_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,22 +1,18 @@
 """Approximate versions of the reports, for version tables too large to count exactly.
 
 Distinct counts use HyperLogLog++ sketches and quantiles Spark's
-Greenwald-Khanna summaries, both merged across tasks. Heavy region-language
-pairs come from a Misra-Gries summary kept by every task in bounded memory and
-merged by summing counters: a pair's summed counter undercounts it by at most
-N / (k + 1) for N localized versions and k counters per task.
+Greenwald-Khanna summaries. Heavy region-language pairs come from a frequent-items
+sketch. Every task keeps a summary of bounded size, and these are merged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelcube.functions.text import code_or_unknown, is_localized
 from reelcube.plans.reports import localized, voted_films_by_level
-from reelcube.plans.warehouse import ReportView, is_movie
+from reelcube.plans.warehouse import ReportView, is_kept_runtime, is_movie
 from reelcube.sources.raw import RawTables
 
 # Relative standard deviation of the distinct-count sketches.
@@ -25,16 +21,16 @@ DISTINCT_RSD = 0.01
 SKETCH_BITS = 14
 # Accuracy parameter of the quantile summaries (rank error about 1 / accuracy).
 QUANTILE_ACCURACY = 10_000
-# Counters kept by each task for heavy pairs, and the share of N reported.
-HEAVY_COUNTERS = 2_000
+# Counters of the frequent-items sketch, and the share of all versions that makes a pair heavy.
+HEAVY_COUNTERS = 10_000
 HEAVY_SHARE = 0.0075
 
-PAIR_SUMMARY_SCHEMA = "region_code string, language_code string, approx_count long, is_total boolean"
-
 
 def approx_distinct_regions_per_title(raw: RawTables) -> DataFrame:
     """Approximate number of regions per movie; a sketch stays small for the few regions of most."""
-    regions = F.hll_sketch_estimate(F.hll_sketch_agg("region", F.lit(SKETCH_BITS)))
+    # Sketches leave out empty text, so they get hashes.
+    region = F.when(F.col("region").isNotNull(), F.xxhash64("region"))
+    regions = F.hll_sketch_estimate(F.hll_sketch_agg(region, F.lit(SKETCH_BITS)))
     per_title = raw.title_akas.groupBy(F.col("titleId").alias("tconst")).agg(
         F.coalesce(regions, F.lit(0)).cast("bigint").alias("approx_regions")
     )
@@ -47,50 +43,23 @@ def approx_distinct_movies_per_region(v: ReportView) -> DataFrame:
     )
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    counters = None
-    total = 0
-    for pdf in batches:
-        total += int(pdf["copies"].sum())
-        batch = pdf.groupby(["region_code", "language_code"])["copies"].sum()
-        counters = batch if counters is None else counters.add(batch, fill_value=0)
-        if len(counters) > k:
-            cut = counters.nlargest(k + 1).iloc[-1]
-            counters = counters - cut
-            counters = counters[counters > 0]
-    if counters is None:
-        counters = pd.Series(
-            [], index=pd.MultiIndex.from_tuples([], names=["region_code", "language_code"]), dtype="int64"
-        )
-    out = pd.DataFrame(
-        {
-            "region_code": [r for r, _ in counters.index],
-            "language_code": [lang for _, lang in counters.index],
-            "approx_count": counters.astype("int64").to_numpy(),
-            "is_total": False,
-        }
-    )
-    yield pd.concat(
-        [out, pd.DataFrame({"region_code": [None], "language_code": [None], "approx_count": [total], "is_total": [True]})],
-        ignore_index=True,
-    )
-
-
-def approx_top_region_languages(v: ReportView, k: int = HEAVY_COUNTERS, share: float = HEAVY_SHARE) -> DataFrame:
+def approx_top_region_languages(raw: RawTables, share: float = HEAVY_SHARE) -> DataFrame:
     """Region-language pairs holding at least about ``share`` of localized versions.
 
-    With k counters per task every estimate is within N / (k + 1) of the true
-    count, so reporting estimates of at least ``share`` * N keeps every pair
-    above 1% and drops every pair below 0.5% when k >= 1000.
+    The sketch errs by less than a thousandth of all versions, so every pair above 1% is
+    reported and none below 0.5%.
     """
-    pairs = localized(v).select("region_code", "language_code", "copies")
-    summaries = pairs.mapInPandas(lambda it: _misra_gries(it, k), PAIR_SUMMARY_SCHEMA)
-    merged = summaries.groupBy("region_code", "language_code", "is_total").agg(
-        F.sum("approx_count").alias("approx_count")
-    ).persist()
-    total = merged.where("is_total").agg(F.coalesce(F.sum("approx_count"), F.lit(0))).first()[0]
-    return merged.where(~F.col("is_total") & (F.col("approx_count") >= F.lit(share * total))).select(
-        "region_code", "language_code", F.col("approx_count").cast("bigint").alias("approx_count")
+    kept = raw.title_basics.where(is_movie() & is_kept_runtime()).select(F.col("tconst").alias("titleId"))
+    versions = raw.title_akas.where(is_localized("isOriginalTitle")).join(kept, "titleId", "left_semi")
+    # The sketch takes single values only.
+    pair = F.to_json(F.struct(code_or_unknown("region").alias("region"), code_or_unknown("language").alias("language")))
+    top = versions.select(pair.alias("pair")).agg(
+        F.expr(f"approx_top_k(pair, {int(2 / share)}, {HEAVY_COUNTERS})").alias("top"), F.count("*").alias("n")
+    )
+    heavy = top.select("n", F.inline("top")).where(F.col("count") >= share * F.col("n"))
+    codes = F.from_json("item", "region string, language string")
+    return heavy.select(
+        codes["region"].alias("region_code"), codes["language"].alias("language_code"), F.col("count").alias("approx_count")
     )
 
 

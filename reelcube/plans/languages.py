@@ -3,7 +3,8 @@
 Most versions carry none, so reports by language leave them out. A logistic regression
 learns from the versions that do: from the letters of their titles, singly and in pairs,
 the scripts they are written in, and the region. Its probabilities tell which answers to
-trust: where nothing points to a language, they fall back to how common each one is.
+trust: where nothing points to a language, they fall back to how common each one is. Where
+the model is no better than the commonest language, that one is the answer.
 """
 
 from __future__ import annotations
@@ -64,7 +65,20 @@ def predict_languages(model: PipelineModel, versions: DataFrame) -> DataFrame:
 
 
 def fill_missing_languages(raw: RawTables) -> DataFrame:
-    """Every movie version without a language code, with the likeliest language."""
+    """Every movie version without a language code, with the likeliest language.
+
+    A tenth of the titles with codes is held out. If the model tells no more of them right
+    than the commonest language would, all versions get that one, with its share as confidence.
+    """
     versions = versions_with_clues(raw)
-    missing = predict_languages(train_language_model(versions), versions.where("language is null"))
-    return missing.drop("language").withColumnRenamed("predicted_language", "language")
+    held_out = F.pmod(F.xxhash64("titleId"), F.lit(10)) == 0
+    known = versions.where("language is not null")
+    model = train_language_model(known.where(~held_out))
+    counts = known.where(~held_out).groupBy("language").count()
+    common = counts.agg(F.max_by("language", F.struct("count", "language")), F.max("count") / F.sum("count")).first()
+    right = [F.count_if(F.col("language") == told) for told in (F.col("predicted_language"), F.lit(common[0]))]
+    by_model, by_common = predict_languages(model, known.where(held_out)).agg(*right).first()
+    missing = predict_languages(model, versions.where("language is null")).drop("language")
+    if by_model <= by_common:
+        missing = missing.withColumns({"predicted_language": F.lit(common[0]), "confidence": F.lit(common[1])})
+    return missing.withColumnRenamed("predicted_language", "language")

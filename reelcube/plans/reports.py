@@ -446,7 +446,7 @@ def genre_region_long(v: ReportView) -> DataFrame:
 
     The cells are every region that has a localized version with a genre,
     against every genre (other than Unknown) of those versions. The zero cells
-    come from a pivot over the (bounded) genre list, not from a cross join.
+    come from one list of all genres, held against what each region has.
     """
     per_title = (
         localized(v)
@@ -460,34 +460,17 @@ def genre_region_long(v: ReportView) -> DataFrame:
         .agg(F.sum("n").cast("bigint").alias("adaptation_count"))
         .persist()
     )
-    genres = [
-        r[0]
-        for r in counts.where(F.col("genre_name") != F.lit(UNKNOWN_GENRE))
-        .select("genre_name")
-        .distinct()
-        .orderBy("genre_name")
-        .collect()
-    ]
-    if not genres:
-        return counts.where(F.lit(False)).select("region_code", "genre_name", "adaptation_count")
-    wide = counts.groupBy("region_code").pivot("genre_name", genres).agg(F.first("adaptation_count"))
-    names = [f"g{i}" for i in range(len(genres))]
-    wide = wide.toDF("region_code", *names)
-    stacked = wide.select(
-        "region_code",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(g).alias("genre_name"), F.col(c).alias("adaptation_count"))
-                    for g, c in zip(genres, names)
-                ]
-            )
-        ),
-    )
-    return stacked.select(
-        "region_code",
-        "genre_name",
-        F.coalesce("adaptation_count", F.lit(0)).cast("bigint").alias("adaptation_count"),
+    genres = counts.where(F.col("genre_name") != F.lit(UNKNOWN_GENRE)).agg(F.collect_set("genre_name")).scalar()
+    cells = F.map_from_entries(F.collect_list(F.struct("genre_name", "adaptation_count")))
+    return (
+        counts.groupBy("region_code")
+        .agg(cells.alias("cells"))
+        .select("region_code", "cells", F.explode(genres).alias("genre_name"))
+        .select(
+            "region_code",
+            "genre_name",
+            F.coalesce(F.try_element_at("cells", F.col("genre_name")), F.lit(0)).alias("adaptation_count"),
+        )
     )
 
 

@@ -7,7 +7,7 @@ from conftest import data_dir
 from helpers import normalized
 from reelcube import jobs
 from reelcube.operators.keys import expand_counted_keys
-from reelcube.plans import build, layout, models, reports
+from reelcube.plans import approx, build, layout, models, reports
 from reelcube.plans.warehouse import ReportView
 from reelcube.sources.raw import RawTables
 
@@ -32,6 +32,14 @@ def test_approx_distinct_counts_within_bounds(spark, scale):
         assert (per_title[k] == 0) == (n == 0) and abs(per_title[k] - n) <= 0.1 * n
 
 
+def test_an_empty_region_counts_as_one(spark):
+    # Versions made up for the test.
+    akas = spark.createDataFrame([("tt1", ""), ("tt2", None), ("tt3", ""), ("tt3", "US")], "titleId string, region string")
+    basics = akas.select(F.col("titleId").alias("tconst"), F.lit("movie").alias("titleType")).distinct()
+    found = approx.approx_distinct_regions_per_title(RawTables(basics, akas, None)).collect()
+    assert dict(found) == {"tt1": 1, "tt2": 0, "tt3": 2}
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_heavy_pairs_within_bounds(spark, scale):
     d = data_dir(scale)

@@ -49,6 +49,33 @@ def test_wide_fact_rows_keys_and_bridge(spark, scale):
     assert genre.count() == (want or 0)
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_wide_dimensions_hold_every_value_once(spark, scale):
+    d = data_dir(scale)
+    akas, basics = jobs.wide_clean_akas(spark, d).toPandas(), jobs.wide_clean_basics(spark, d).toPandas()
+    genres = {token for text in basics["genres"] if text for token in text.split(",")}
+    found = {
+        "region": set(akas["region"].astype(object).where(akas["region"].notna(), None)),
+        "language": set(akas["language"].astype(object).where(akas["language"].notna(), None)),
+        "genre": genres,
+        "time": set(basics["startYear"]),
+    }
+    names = {"region": "region_code", "language": "language_code", "genre": "genre_name", "time": "start_year"}
+    for dimension, values in found.items():
+        rows = getattr(jobs, f"wide_dim_{dimension}")(spark, d).collect()
+        assert {r[names[dimension]] for r in rows} == values
+        assert len({r[f"{dimension}_id"] for r in rows}) == len(rows) == len(values)
+        if dimension == "time":
+            assert all(r.decade == r.start_year - r.start_year % 10 for r in rows if r.start_year >= 0)
+
+
+def test_wide_model_is_replaced_not_appended(spark):
+    d = data_dir("sf0.001")
+    first, again = (dict(jobs.build_wide_model(spark, d).collect()) for _ in range(2))
+    assert first == again and len(first) == 6
+    assert first["fact_localization"] == jobs.wide_fact_localization(spark, d).count()
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_sentinel_model(spark, scale):
     d = data_dir(scale)
