@@ -152,14 +152,15 @@ def _paths(tables_dir: str, *names: str) -> list[str]:
 RAW_NAMES = ("title_basics", "title_akas", "title_ratings")
 
 
-def stored_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """The warehouse of these raw tables, built when first asked for and then read."""
+def stored_star(spark: SparkSession, tables_dir: str) -> StarBuild:
+    """The star schema of these raw tables, each table built when first asked for and then read."""
     version = storage.input_version(spark, _paths(tables_dir, *RAW_NAMES))
-    location = storage.keep_tables(
-        spark, "stored_warehouse", version,
-        lambda path: build.build_tables(raw_tables(spark, tables_dir), path).tables(),
-    )
-    return Warehouse.read(spark, location)
+    return build.stored_star(spark, raw_tables(spark, tables_dir), version)
+
+
+def stored_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
+    """All tables of :func:`stored_star`."""
+    return stored_star(spark, tables_dir).warehouse()
 
 
 def stage_basics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,7 +360,7 @@ def extend_dim_language_from_feed(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def extend_dim_genre_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    dimension = stored_warehouse(spark, tables_dir).dim_genre
+    dimension = stored_star(spark, tables_dir).dim_genre
     return _extended(spark, tables_dir, dimension, "genre", feed_plans.new_genres)
 
 
@@ -404,7 +405,7 @@ def incremental_fact_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Only those titles' rows are written, once for the same deliveries.
     """
-    fact = stored_warehouse(spark, tables_dir).fact_film_version
+    fact = stored_star(spark, tables_dir).fact_film_version
     raw, lines = raw_tables(spark, tables_dir), read_feed_lines(spark, tables_dir)
 
     def changed_rows(path: str) -> dict[str, DataFrame]:
@@ -538,7 +539,7 @@ def sentinel_dims(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sentinel_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return variants.sentinel_fact(stored_warehouse(spark, tables_dir))
+    return variants.sentinel_fact(stored_star(spark, tables_dir))
 
 
 def insert_versions_by_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -547,8 +548,10 @@ def insert_versions_by_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     version = storage.input_version(spark, _paths(tables_dir, *RAW_NAMES, "feed_lines"))
     schema = f"third_design_{version}"
     typed_tables.create_tables(spark, schema, f"{storage.storage_root(spark)}/third_design/{version}")
-    typed_tables.fill_tables(stored_warehouse(spark, tables_dir), schema)
-    versions = typed_tables.new_movie_versions(raw, feed_plans.merged_raw(raw, read_feed_lines(spark, tables_dir)))
+    typed_tables.fill_tables(stored_star(spark, tables_dir), schema)
+    lines = read_feed_lines(spark, tables_dir)
+    movies = _written(spark, "new_movies", typed_tables.new_movies(raw, lines))
+    versions = typed_tables.new_movie_versions(movies, raw, lines)
     typed_tables.insert_versions(_written(spark, "new_movie_versions", versions), schema)
     return typed_tables.named_versions(spark, schema)
 
@@ -613,7 +616,7 @@ def fill_missing_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def localized_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fact = stored_warehouse(spark, tables_dir).fact_film_version
+    fact = stored_star(spark, tables_dir).fact_film_version
     return layout.write_localized_subset(fact, storage.run_dir(spark, "localized_subset"))
 
 

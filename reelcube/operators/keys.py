@@ -84,25 +84,27 @@ def expand_counted_keys(
 ) -> DataFrame:
     """Expand rows that stand for ``count_col`` identical copies, keying each copy.
 
-    ``df`` holds distinct rows (distinct on ``order_by``) with a copy count.
-    Every copy gets its own unique key, and the keys depend only on the rows'
-    values. A row with many copies is first cut into chunks of at most
-    ``chunk_rows`` keys and the chunks are spread over all tasks before they
-    are expanded, so even a group of copies holding a third of the data is
-    expanded by many tasks in parallel.
+    ``df`` holds rows with a copy count; rows equal on ``order_by`` should be equal in all
+    else but this count. Every copy gets its own unique key, and the keys depend only on
+    the rows' values. A row with more than ``chunk_rows`` copies is cut into chunks of at
+    most so many keys and the chunks are spread over all tasks before they are expanded,
+    so even a group of copies holding a third of the data is expanded by many tasks in
+    parallel. All other rows are expanded where they are.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    before = Window.partitionBy("_key_bucket").orderBy(*order).rowsBetween(
+    before = Window.partitionBy("_key_bucket").orderBy(*order, count_col).rowsBetween(
         Window.unboundedPreceding, -1
     )
     copies = F.col(count_col).cast("long")
     placed = df.withColumn("_key_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets))).withColumn(
         "_key_before", F.coalesce(F.sum(count_col).over(before), F.lit(0)).cast("long")
     )
-    chunks = placed.withColumn(
+    large = copies > F.lit(chunk_rows)
+    chunks = placed.where(large).withColumn(
         "_key_chunk",
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor((copies - 1) / F.lit(chunk_rows)).cast("long"))),
     ).repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    chunks = chunks.unionByName(placed.where(~large).withColumn("_key_chunk", F.lit(0).cast("long")))
     first = F.col("_key_before") + F.col("_key_chunk") * F.lit(chunk_rows) + F.lit(1)
     last = F.least(F.col("_key_before") + copies, first + F.lit(chunk_rows - 1))
     expanded = chunks.withColumn("_key_pos", F.explode(F.sequence(first, last)))

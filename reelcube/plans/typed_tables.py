@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from reelcube.functions.numeric import year_or_unknown
 from reelcube.functions.text import UNKNOWN_CODE, UNKNOWN_YEAR, code_or_unknown
 from reelcube.operators.keys import absent_members
+from reelcube.plans.feed import BASICS_COLUMNS, latest_records, merge_feed_akas
 from reelcube.plans.variants import SENTINEL_KEY, SENTINEL_NAME, sentinel_dims, sentinel_fact
-from reelcube.plans.warehouse import Warehouse, kept_movies, stage_basics
+from reelcube.plans.warehouse import StarBuild, Warehouse, kept_movies, stage_basics
+from reelcube.sources.feed import good_records
 from reelcube.sources.raw import RawTables
 
 # Columns of each table as SQL declares them.
@@ -50,7 +52,7 @@ def insert(rows: DataFrame, table: str) -> None:
     rows.sparkSession.sql(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {{rows}}", rows=rows)
 
 
-def fill_tables(wh: Warehouse, schema: str) -> None:
+def fill_tables(wh: Warehouse | StarBuild, schema: str) -> None:
     """Fill the tables that are still empty from the main warehouse."""
     spark = wh.dim_region.sparkSession
     members = sentinel_dims(wh)
@@ -70,10 +72,22 @@ def fill_tables(wh: Warehouse, schema: str) -> None:
             insert(rows, f"{schema}.{name}")
 
 
-def new_movie_versions(raw: RawTables, merged: RawTables) -> DataFrame:
-    """Versions of kept movies that only deliveries know, with the codes and year the fact gives them."""
-    movies = kept_movies(stage_basics(merged.title_basics)).join(raw.title_basics, "tconst", "left_anti")
-    versions = merged.title_akas.withColumnRenamed("titleId", "tconst")
+def new_movies(raw: RawTables, feed_lines: DataFrame) -> DataFrame:
+    """Kept movies that only deliveries know, with their start year."""
+    # Stored titles aren't new, so there is nothing to merge the deliveries with.
+    delivered = latest_records(good_records(feed_lines, "title.basics"), "tconst", BASICS_COLUMNS)
+    new = kept_movies(stage_basics(delivered)).join(raw.title_basics, "tconst", "left_anti")
+    return new.select("tconst", "startYear")
+
+
+def new_movie_versions(movies: DataFrame, raw: RawTables, feed_lines: DataFrame) -> DataFrame:
+    """The present versions of new ``movies``, with the codes and year the fact gives them.
+
+    Stored versions may already name a movie whose record came later.
+    """
+    ids = movies.select(F.col("tconst").alias("titleId"))
+    stored = raw.title_akas.join(ids, "titleId", "left_semi")
+    versions = merge_feed_akas(stored, feed_lines).withColumnRenamed("titleId", "tconst")
     return versions.join(movies.select("tconst", "startYear"), "tconst").select(
         "tconst",
         code_or_unknown("region").alias("region_code"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelcube.functions.numeric import narrow_rating
 from reelcube.functions.text import split_list
 from reelcube.operators.keys import expand_counted_keys, lookup_key, surrogate_keys
-from reelcube.plans.warehouse import Warehouse, is_movie, movie_ids
+from reelcube.plans.warehouse import StarBuild, Warehouse, is_movie, movie_ids
 from reelcube.sources.raw import RawTables
 
 # Key and name of every unknown member in the sentinel model.
@@ -147,7 +147,7 @@ def _sentinel(key: F.Column) -> F.Column:
     return F.when(key == F.lit(1), F.lit(SENTINEL_KEY).cast("bigint")).otherwise(key)
 
 
-def sentinel_dims(wh: Warehouse) -> DataFrame:
+def sentinel_dims(wh: Warehouse | StarBuild) -> DataFrame:
     """The four small dimensions with the unknown member keyed -1 and named Unknown."""
     def coded(df: DataFrame, dimension: str, key: str, name: str) -> DataFrame:
         return df.select(
@@ -188,7 +188,7 @@ SENTINEL_FACT_COLUMNS = [
 ]
 
 
-def sentinel_fact(wh: Warehouse) -> DataFrame:
+def sentinel_fact(wh: Warehouse | StarBuild) -> DataFrame:
     """The version fact with sentinel keys and the title's rating and votes on every row."""
     titles = wh.dim_title.select("title_id", "average_rating", "num_votes")
     return wh.fact_film_version.join(titles, "title_id", "left").select(
@@ -206,7 +206,7 @@ def sentinel_fact(wh: Warehouse) -> DataFrame:
     )
 
 
-def sentinel_genre_bridge(fact: DataFrame, wh: Warehouse) -> DataFrame:
+def sentinel_genre_bridge(fact: DataFrame, wh: Warehouse | StarBuild) -> DataFrame:
     """Unique pairs of sentinel fact row and genre of its movie."""
     genres = wh.bridge_title_genre.select("tconst", _sentinel(F.col("genre_id")).alias("genre_id"), "genre_name")
     return fact.select("fact_id", "tconst").join(genres, "tconst", "inner").select(

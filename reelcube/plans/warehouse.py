@@ -145,14 +145,23 @@ def dim_time(staged_basics: DataFrame) -> DataFrame:
 # --- titles -----------------------------------------------------------------
 
 
-def title_version_stats(staged_akas: DataFrame) -> DataFrame:
+def counted_versions(akas: DataFrame) -> DataFrame:
+    """Versions as distinct rows of title id, region, language and flag, with a ``copies`` count.
+
+    All that the warehouse says of versions follows from these few narrow columns.
+    """
+    return akas.groupBy("titleId", "region", "language", "isOriginalTitle").agg(F.count(F.lit(1)).alias("copies"))
+
+
+def title_version_stats(staged_akas: DataFrame, counted: bool = False) -> DataFrame:
     """Per title id: all versions, distinct present regions and languages.
 
+    A row of ``staged_akas`` is one version, or as many as its column ``copies`` says if they are ``counted``.
     NULL is ignored in the distinct counts; any other value, the literal
     missing-value token included, counts as itself.
     """
     return staged_akas.groupBy(F.col("titleId").alias("tconst")).agg(
-        F.count(F.lit(1)).alias("localization_count"),
+        (F.sum("copies") if counted else F.count(F.lit(1))).alias("localization_count"),
         F.countDistinct("region").alias("num_regions"),
         F.countDistinct("language").alias("num_languages"),
     )
@@ -212,10 +221,12 @@ def dim_title(staged_basics: DataFrame, staged_ratings: DataFrame, stats: DataFr
 # --- versions ---------------------------------------------------------------
 
 
-def version_tuples(akas: DataFrame, kept_titles: DataFrame, counted_by: str | None = None) -> DataFrame:
-    """Versions of kept movies as distinct natural-key rows with a ``copies`` count.
+def version_tuples(akas: DataFrame, kept_titles: DataFrame, counted: bool = False) -> DataFrame:
+    """Versions of kept movies as natural-key rows with a ``copies`` count.
 
-    A row of ``akas`` is one version, or as many as its column ``counted_by`` says.
+    A row of ``akas`` is one version, or as many as its column ``copies`` says if they are ``counted``. Rows
+    counted before aren't grouped again; those that differ only in how a missing value is
+    written then stay separate.
 
     ``kept_titles`` holds ``tconst`` and ``startYear`` (and optionally
     ``title_id``) of kept movies. Missing regions and languages become ``UNK``,
@@ -223,14 +234,18 @@ def version_tuples(akas: DataFrame, kept_titles: DataFrame, counted_by: str | No
     counted per title, region, language and flag before the join, so a title
     with a very large number of versions sends only a few rows into it.
     """
-    counted = akas.groupBy(
+    natural = [
         F.col("titleId").alias("tconst"),
         code_or_unknown("region").alias("region_code"),
         code_or_unknown("language").alias("language_code"),
         F.coalesce(F.col("isOriginalTitle"), F.lit(False)).alias("is_original_title"),
-    ).agg((F.sum(counted_by) if counted_by else F.count(F.lit(1))).alias("copies"))
+    ]
+    if counted:
+        tuples = akas.select(*natural, "copies")
+    else:
+        tuples = akas.groupBy(*natural).agg(F.count(F.lit(1)).alias("copies"))
     extra = [c for c in ("title_id",) if c in kept_titles.columns]
-    return counted.join(kept_titles, "tconst", "inner").select(
+    return tuples.join(kept_titles, "tconst", "inner").select(
         "tconst",
         "region_code",
         "language_code",
@@ -262,25 +277,28 @@ def fact_film_version(
     dim_region_df: DataFrame,
     dim_language_df: DataFrame,
     dim_time_df: DataFrame,
+    counted: bool = False,
 ) -> DataFrame:
     """One row per version of a kept movie, repeats kept, with all member keys.
 
-    Keys are looked up once per distinct version row; the copies are expanded
-    (and given their version ids) last.
+    Versions get their ids while their rows are narrow; the keys of the small dimensions
+    are looked up last, so they aren't moved between tasks.
     """
     kept_titles = dim_title_df.select("tconst", "title_id").join(
         staged_basics.select("tconst", "startYear"), "tconst", "inner"
     )
-    tuples = version_tuples(staged_akas, kept_titles)
+    keyed = expand_counted_keys(
+        version_tuples(staged_akas, kept_titles, counted),
+        ["tconst", "region_code", "language_code", "is_original_title"],
+        "copies",
+        "version_id",
+    )
     for natural, key, dim in (
         ("region_code", "region_id", dim_region_df),
         ("language_code", "language_id", dim_language_df),
         ("year", "time_id", dim_time_df),
     ):
-        tuples = lookup_key(tuples, dim, natural, natural, key)
-    keyed = expand_counted_keys(
-        tuples, ["tconst", "region_code", "language_code", "is_original_title"], "copies", "version_id"
-    )
+        keyed = lookup_key(keyed, dim, natural, natural, key)
     return keyed.select(FACT_COLUMNS)
 
 
@@ -334,33 +352,50 @@ class StarBuild:
     ``big`` and ``small`` decide what happens to each intermediate table:
     by default big tables stay lazy and small dimensions are cached, so the
     broadcast decisions count materialised rows. A build that writes passes
-    sinks that write each table and return it read back.
+    sinks that write each table and return it read back. With ``staged`` false
+    it leaves out the staging tables, which hold all columns of the movies' rows.
+
+    It has the tables of a :class:`Warehouse` by the same names, each built when asked for.
     """
 
-    def __init__(self, raw: RawTables, big: Sink = _pass, small: Sink = _keep_small):
+    def __init__(self, raw: RawTables, big: Sink = _pass, small: Sink = _keep_small, staged: bool = True):
         self.raw = raw
         self._big = big
         self._small = small
+        self._stage = big if staged else _pass
 
     @cached_property
     def staged_basics(self) -> DataFrame:
-        return self._big("stage_basics", stage_basics(self.raw.title_basics))
+        return self._stage("stage_basics", stage_basics(self.raw.title_basics))
 
     @cached_property
     def staged_ratings(self) -> DataFrame:
-        return self._big("stage_ratings", stage_ratings(self.raw.title_ratings, self.raw.title_basics))
+        return self._stage("stage_ratings", stage_ratings(self.raw.title_ratings, self.raw.title_basics))
 
     @cached_property
     def staged_akas(self) -> DataFrame:
-        return self._big("stage_akas", stage_akas(self.raw.title_akas, self.raw.title_basics))
+        return self._stage("stage_akas", stage_akas(self.raw.title_akas, self.raw.title_basics))
+
+    @cached_property
+    def counted_versions(self) -> DataFrame:
+        """The movies' versions, counted once for all tables that a writing build makes of them."""
+        if self._stage is _pass:
+            counted = stage_akas(counted_versions(self.raw.title_akas), self.raw.title_basics)
+        else:
+            counted = counted_versions(self.staged_akas)
+        return self._big("counted_versions", counted)
+
+    @property
+    def _writes(self) -> bool:
+        return self._big is not _pass
 
     @cached_property
     def dim_region(self) -> DataFrame:
-        return self._small("dim_region", dim_region(self.staged_akas))
+        return self._small("dim_region", dim_region(self.counted_versions if self._writes else self.staged_akas))
 
     @cached_property
     def dim_language(self) -> DataFrame:
-        return self._small("dim_language", dim_language(self.staged_akas))
+        return self._small("dim_language", dim_language(self.counted_versions if self._writes else self.staged_akas))
 
     @cached_property
     def dim_genre(self) -> DataFrame:
@@ -372,6 +407,8 @@ class StarBuild:
 
     @cached_property
     def title_version_stats(self) -> DataFrame:
+        if self._writes:
+            return title_version_stats(self.counted_versions, counted=True)
         return title_version_stats(self.staged_akas)
 
     @cached_property
@@ -392,12 +429,13 @@ class StarBuild:
             "fact_film_version",
             fact_film_version(
                 # Versions are counted before they are joined, so unstored staging is skipped.
-                self.raw.title_akas if self._big is _pass else self.staged_akas,
+                self.counted_versions if self._writes else self.raw.title_akas,
                 self.staged_basics,
                 self.dim_title,
                 self.dim_region,
                 self.dim_language,
                 self.dim_time,
+                counted=self._writes,
             ),
         )
 

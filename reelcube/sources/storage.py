@@ -145,6 +145,28 @@ def input_version(spark: SparkSession, tables: list[str], landing: str | None =
     return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
 
 
+def table_keeper(spark: SparkSession, name: str, version: str) -> Callable[..., DataFrame]:
+    """A function that stores tables one by one, each once for each version of a job's input.
+
+    Called with a table's name and rows, it writes them if the table isn't there yet, and
+    returns the stored table. A run that stops while it writes leaves nothing that later runs read.
+    """
+    store = f"{storage_root(spark)}/{name}/{version}"
+    manifests = read_if_present(spark, f"{store}/published", MANIFEST_READ_SCHEMA)
+    locations = dict(map(tuple, manifests.groupBy("table_name").agg(F.max_by("location", "published_at")).collect()))
+
+    def keep(table: str, df: DataFrame, looked_up_by: str | None = None) -> DataFrame:
+        if table not in locations:
+            build_id = new_run_id()
+            location = f"{store}/builds/{build_id}"
+            written = write_parquet(df, f"{location}/{table}", looked_up_by=looked_up_by)
+            publish(spark, store, build_id, location, {table: written.count()})
+            locations[table] = location
+        return spark.read.schema(df.schema).parquet(f"{locations[table]}/{table}")
+
+    return keep
+
+
 def keep_tables(
     spark: SparkSession, name: str, version: str, make: Callable[[str], Mapping[str, DataFrame]]
 ) -> str:

@@ -141,7 +141,7 @@ def _updated(known: dict[str, DataFrame], old: Films | None, touched: DataFrame
 
     kept = titles.select("tconst", "title_id").join(movies.select("tconst", "startYear"), "tconst")
     versions = expand_counted_keys(
-        version_tuples(known["versions"], kept, counted_by="copies"),
+        version_tuples(known["versions"], kept, counted=True),
         ["tconst", "region_code", "language_code", "is_original_title"],
         "copies",
         "version_id",
