@@ -557,7 +557,7 @@ def insert_versions_by_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sentinel_genre_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = stored_warehouse(spark, tables_dir)
+    wh = stored_star(spark, tables_dir)
     return variants.sentinel_genre_bridge(variants.sentinel_fact(wh), wh)
 
 

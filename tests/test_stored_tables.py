@@ -23,6 +23,7 @@ def root(spark, tmp_path):
 @pytest.mark.parametrize(
     ("job", "tables"),
     [
+        ("sentinel_genre_bridge", FACT_TABLES | {"dim_genre", "bridge_title_genre"}),
         ("insert_versions_by_sql", FACT_TABLES | {"dim_genre"}),
     ],
 )
