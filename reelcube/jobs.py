@@ -350,7 +350,7 @@ def _extended(spark: SparkSession, tables_dir: str, dimension: DataFrame, name:
 
 
 def extend_dim_region_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    dimension = stored_warehouse(spark, tables_dir).dim_region
+    dimension = stored_star(spark, tables_dir).dim_region
     return _extended(spark, tables_dir, dimension, "region", feed_plans.new_regions)
 
 
