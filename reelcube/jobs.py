@@ -355,7 +355,7 @@ def extend_dim_region_from_feed(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def extend_dim_language_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    dimension = stored_warehouse(spark, tables_dir).dim_language
+    dimension = stored_star(spark, tables_dir).dim_language
     return _extended(spark, tables_dir, dimension, "language", feed_plans.new_languages)
 
 

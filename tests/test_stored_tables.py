@@ -26,6 +26,7 @@ def root(spark, tmp_path):
         ("sentinel_genre_bridge", FACT_TABLES | {"dim_genre", "bridge_title_genre"}),
         ("insert_versions_by_sql", FACT_TABLES | {"dim_genre"}),
         ("extend_dim_region_from_feed", {"counted_versions", "dim_region"}),
+        ("extend_dim_language_from_feed", {"counted_versions", "dim_language"}),
     ],
 )
 def test_only_needed_tables_are_stored(spark, root, job, tables):
