@@ -7,8 +7,10 @@ its deliveries to the next and the older ones are known only from here.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -178,26 +180,41 @@ def likeliest_markets(movies: DataFrame, shares: DataFrame, weights: Sequence[fl
     """Per set of markets and weight, the likeliest other markets, best first.
 
     A market's score is the mean of its share among all movies and its mean share among
-    movies that are in each of the known markets, weighted by ``weights``.
+    movies that are in each of the known markets, weighted by ``weights``. The shares, at most
+    one for each pair of region codes, go to every task, which ranks its sets one by one; so
+    no row is made for each set and market.
     """
-    sets = movies.select("markets").distinct().select("markets", _known("markets"))
-    open_markets = sets.join(shares, "known").where(~F.array_contains("markets", F.col("region_code")))
-    scored = open_markets.groupBy("markets", "region_code").agg(
-        F.sum(F.when(F.size("known") == 0, F.col("share"))).alias("common"),
-        F.coalesce(F.sum(F.when(F.size("known") > 0, F.col("share"))), F.lit(0.0)).alias("company"),
-    )
-    company = F.col("company") / F.greatest(F.size("markets"), F.lit(1))
-    # Rounded, since the order in which shares are added up changes the last digits.
-    score = F.round((1 - F.col("weight")) * F.col("common") + F.col("weight") * company, 12)
-    best_first = Window.partitionBy("markets", "weight").orderBy(F.desc("score"), "region_code")
-    return (
-        scored.withColumn("weight", F.explode(F.array(*[F.lit(float(w)) for w in weights])))
-        .withColumn("score", score)
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= NEXT_MARKETS)
-        .groupBy("markets", "weight")
-        .agg(F.array_sort(F.collect_list(F.struct("rank", "region_code", "score"))).alias("next"))
-    )
+    learned = shares.select(F.get("known", F.lit(0)).alias("known"), "region_code", "share").toPandas()
+    codes = sorted(set(learned["region_code"]))
+    place = {code: i for i, code in enumerate(codes)}
+    learned["place"] = learned["region_code"].map(place)
+    by_known = {known: (rows["place"].to_numpy(), rows["share"].to_numpy()) for known, rows in learned.groupby("known")}
+    common = learned[learned["known"].isna()].sort_values("place")["share"].to_numpy()
+
+    def ranked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for markets in batch["markets"]:
+                company = np.zeros(len(codes))
+                for known in markets:
+                    if known in by_known:
+                        at, share = by_known[known]
+                        company[at] += share
+                company /= max(len(markets), 1)
+                taken = [place[market] for market in markets if market in place]
+                for weight in weights:
+                    # Rounded, since the order in which shares are added up changes the last digits.
+                    score = np.round((1 - weight) * common + weight * company, 12)
+                    score[taken] = -1
+                    # Codes are in order, and a stable sort leaves those of one score so.
+                    best = [i for i in np.argsort(-score, kind="stable")[:NEXT_MARKETS] if score[i] >= 0]
+                    following = [{"rank": n, "region_code": codes[i], "score": float(score[i])} for n, i in enumerate(best, 1)]
+                    if following:
+                        rows.append((markets, float(weight), following))
+            yield pd.DataFrame(rows, columns=["markets", "weight", "next"])
+
+    following = "array<struct<rank: int, region_code: string, score: double>>"
+    return movies.select("markets").distinct().mapInPandas(ranked, f"markets array<string>, weight double, next {following}")
 
 
 def hidden_market_hits(movies: DataFrame, seed: int = 5) -> DataFrame:

@@ -165,6 +165,17 @@ def test_next_markets_follow_the_company_that_markets_keep(spark):
     assert nothing.count() == 0
 
 
+def test_next_markets_are_ranked_without_a_row_for_each_set_and_market(spark, capsys):
+    movies = spark.createDataFrame([("tt1", ["AA", "BB"]), ("tt2", ["AA"]), ("tt3", [])], "tconst string, markets array<string>")
+    ranking = markets.likeliest_markets(movies, markets.market_shares(movies), [0.0])
+    ranking.explain()
+    plan = capsys.readouterr().out
+    # The one exchange finds the distinct sets.
+    assert plan.count("Exchange") == 1 and "Generate" not in plan
+    found = {tuple(r.markets): [(m.rank, m.region_code) for m in r.next] for r in ranking.collect()}
+    assert found == {("AA",): [(1, "BB")], (): [(1, "AA"), (2, "BB")]}
+
+
 def test_next_markets_of_every_kept_movie(spark):
     folder = data_dir("odd")
     raw = jobs.raw_tables(spark, folder)
