@@ -479,7 +479,8 @@ def localization_cube(v: ReportView) -> DataFrame:
 
     Holds every combination with versions and all subtotals, where null stands for a column
     left out. Each movie is first summed up within every combination; counting its rows then
-    counts movies, without keeping sets of ids.
+    counts movies, without keeping sets of ids. Every row turns into many, so the rows are
+    dealt over all shuffle partitions, which small ones aren't merged into fewer of.
     """
     members = ["region_code", "language_code", "decade"]
     per_title = v.versions.groupBy(
@@ -488,8 +489,11 @@ def localization_cube(v: ReportView) -> DataFrame:
     genres = v.genres.groupBy("tconst").agg(F.collect_set("genre_name").alias("genres"))
     # The added null genre carries the totals over genres, which count each version once.
     genre = F.explode(F.concat(F.array(F.lit(None).cast("string")), F.coalesce("genres", F.array())))
-    rows = per_title.join(genres, "tconst", "left").withColumn("genre_name", genre)
-    sets = [["tconst", "genre_name", *kept] for n in range(4) for kept in combinations(members, n)]
+    partitions = int(per_title.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = per_title.repartition(partitions, "tconst").join(genres, "tconst", "left").withColumn("genre_name", genre)
     sums = [F.sum(c).alias(c) for c in ("versions", "localized_versions")]
-    by_title = rows.groupingSets([[F.col(c) for c in s] for s in sets], "tconst", "genre_name", *members).agg(*sums)
+    # Spread by hand, not by grouping sets, so that a movie's rows are known to stay together.
+    kept = [[F.when(F.lit(m in some), F.col(m)).alias(m) for m in members] for n in range(4) for some in combinations(members, n)]
+    spread = rows.select("tconst", "genre_name", "versions", "localized_versions", F.inline(F.array(*[F.struct(*s) for s in kept])))
+    by_title = spread.groupBy("tconst", "genre_name", *members).agg(*sums)
     return by_title.groupBy(*members, "genre_name").agg(*sums, F.count("*").alias("movies"))
