@@ -221,13 +221,14 @@ def model_reconciliation(raw: RawTables, wh_titles: DataFrame) -> DataFrame:
     """Per movie: inclusion and counts in the main warehouse against the wide model.
 
     ``wh_titles`` is the main title dimension. Both models count the same
-    version rows, so one aggregation of the versions serves both.
+    version rows, so one aggregation of the versions serves both. It comes before the join
+    with the movies, so that no task has to sort single versions.
     """
     movies = raw.title_basics.where(is_movie()).select(
         "tconst",
         (F.col("startYear").isNotNull() & F.col("genres").isNotNull()).alias("in_wide"),
     )
-    per_title = wide_clean_akas(raw).groupBy(F.col("titleId").alias("tconst")).agg(
+    per_title = raw.title_akas.groupBy(F.col("titleId").alias("tconst")).agg(
         F.count(F.lit(1)).alias("_versions"),
         F.count(F.when(F.col("isOriginalTitle") == F.lit(False), 1)).alias("_flag_false"),
         F.count(F.when(~F.coalesce(F.col("isOriginalTitle"), F.lit(False)), 1)).alias("_not_true"),
