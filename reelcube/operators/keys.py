@@ -71,6 +71,8 @@ def dense_keys(df: DataFrame, order_by: Sequence[str], name: str, path: str, sta
 
 # Largest run of consecutive keys handed to one row before the rows are spread.
 KEY_CHUNK_ROWS = 100_000
+# Keys set aside for each group whose copies are numbered apart from others.
+GROUP_KEYS = 1 << 32
 
 
 def expand_counted_keys(
@@ -81,6 +83,7 @@ def expand_counted_keys(
     start: int | Column = 1,
     buckets: int = KEY_BUCKETS,
     chunk_rows: int = KEY_CHUNK_ROWS,
+    within: Sequence[str] | None = None,
 ) -> DataFrame:
     """Expand rows that stand for ``count_col`` identical copies, keying each copy.
 
@@ -90,13 +93,20 @@ def expand_counted_keys(
     most so many keys and the chunks are spread over all tasks before they are expanded,
     so even a group of copies holding a third of the data is expanded by many tasks in
     parallel. All other rows are expanded where they are.
+
+    ``within`` names columns that rows are already joined on, and last a unique positive key
+    of these groups below 2^31. Copies are then numbered within their group, so rows stay in
+    the tasks that hold them, and the keys are that key times :data:`GROUP_KEYS` and more.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    before = Window.partitionBy("_key_bucket").orderBy(*order, count_col).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    if within:
+        groups, bucket = list(within), F.col(within[-1]) * F.lit(GROUP_KEYS)
+        buckets = 1
+    else:
+        groups, bucket = ["_key_bucket"], F.pmod(F.xxhash64(*order), F.lit(buckets))
+    before = Window.partitionBy(*groups).orderBy(*order, count_col).rowsBetween(Window.unboundedPreceding, -1)
     copies = F.col(count_col).cast("long")
-    placed = df.withColumn("_key_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets))).withColumn(
+    placed = df.withColumn("_key_bucket", bucket).withColumn(
         "_key_before", F.coalesce(F.sum(count_col).over(before), F.lit(0)).cast("long")
     )
     large = copies > F.lit(chunk_rows)

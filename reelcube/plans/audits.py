@@ -123,8 +123,10 @@ def movie_versions(raw: RawTables) -> DataFrame:
 
 def audit_fact_count(raw: RawTables, wh: Warehouse) -> DataFrame:
     """Raw versions of movies against the fact's row count."""
+    # Counted for each title first, so a row for each title is moved instead of one for each version.
+    per_title = replace(raw, title_akas=raw.title_akas.groupBy("titleId").agg(F.count("*").alias("e")))
     # One pass over the union of both inputs, each row counted on its own side.
-    sides = movie_versions(raw).select(F.lit(1).alias("e"), F.lit(0).alias("a")).unionByName(
+    sides = movie_versions(per_title).select("e", F.lit(0).alias("a")).unionByName(
         wh.fact_film_version.select(F.lit(0).alias("e"), F.lit(1).alias("a"))
     )
     both = sides.agg(F.coalesce(F.sum("e"), F.lit(0)).alias("e"), F.coalesce(F.sum("a"), F.lit(0)).alias("a"))
@@ -150,7 +152,7 @@ def audit_title_values(raw: RawTables, wh: Warehouse, tconsts: Sequence[str] | N
         raw.title_akas.groupBy(F.col("titleId").alias("tconst"))
         .agg(
             F.count(F.lit(1)).alias("raw_versions"),
-            F.countDistinct(F.when(present("region"), F.col("region"))).alias("raw_regions"),
+            F.size(F.collect_set(F.when(present("region"), F.col("region")))).alias("raw_regions"),
         )
     )
     dim = wh.dim_title.select(

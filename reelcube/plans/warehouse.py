@@ -158,12 +158,13 @@ def title_version_stats(staged_akas: DataFrame, counted: bool = False) -> DataFr
 
     A row of ``staged_akas`` is one version, or as many as its column ``copies`` says if they are ``counted``.
     NULL is ignored in the distinct counts; any other value, the literal
-    missing-value token included, counts as itself.
+    missing-value token included, counts as itself. Sets of codes are counted, since a
+    distinct count of two columns would send every row once for each of them.
     """
     return staged_akas.groupBy(F.col("titleId").alias("tconst")).agg(
         (F.sum("copies") if counted else F.count(F.lit(1))).alias("localization_count"),
-        F.countDistinct("region").alias("num_regions"),
-        F.countDistinct("language").alias("num_languages"),
+        F.size(F.collect_set("region")).cast("bigint").alias("num_regions"),
+        F.size(F.collect_set("language")).cast("bigint").alias("num_languages"),
     )
 
 
@@ -281,8 +282,9 @@ def fact_film_version(
 ) -> DataFrame:
     """One row per version of a kept movie, repeats kept, with all member keys.
 
-    Versions get their ids while their rows are narrow; the keys of the small dimensions
-    are looked up last, so they aren't moved between tasks.
+    Versions are numbered within their title, where the join with the titles put them; the keys
+    of the small dimensions are looked up last. So neither moves them between tasks, and
+    a title's rows are stored together.
     """
     kept_titles = dim_title_df.select("tconst", "title_id").join(
         staged_basics.select("tconst", "startYear"), "tconst", "inner"
@@ -292,6 +294,7 @@ def fact_film_version(
         ["tconst", "region_code", "language_code", "is_original_title"],
         "copies",
         "version_id",
+        within=["tconst", "title_id"],
     )
     for natural, key, dim in (
         ("region_code", "region_id", dim_region_df),
@@ -355,11 +358,22 @@ class StarBuild:
     sinks that write each table and return it read back. With ``staged`` false
     it leaves out the staging tables, which hold all columns of the movies' rows.
 
+    ``movie_versions`` are the movies' rows of title_akas where they are stored already; they
+    then serve as that staging table.
+
     It has the tables of a :class:`Warehouse` by the same names, each built when asked for.
     """
 
-    def __init__(self, raw: RawTables, big: Sink = _pass, small: Sink = _keep_small, staged: bool = True):
+    def __init__(
+        self,
+        raw: RawTables,
+        big: Sink = _pass,
+        small: Sink = _keep_small,
+        staged: bool = True,
+        movie_versions: DataFrame | None = None,
+    ):
         self.raw = raw
+        self._movie_versions = movie_versions
         self._big = big
         self._small = small
         self._stage = big if staged else _pass
@@ -374,6 +388,8 @@ class StarBuild:
 
     @cached_property
     def staged_akas(self) -> DataFrame:
+        if self._movie_versions is not None:
+            return self._movie_versions
         return self._stage("stage_akas", stage_akas(self.raw.title_akas, self.raw.title_basics))
 
     @cached_property
@@ -409,7 +425,8 @@ class StarBuild:
     def title_version_stats(self) -> DataFrame:
         if self._writes:
             return title_version_stats(self.counted_versions, counted=True)
-        return title_version_stats(self.staged_akas)
+        # Titles are summed up before movies are picked, so single versions needn't be sorted.
+        return title_version_stats(self.raw.title_akas).join(movie_ids(self.raw.title_basics), "tconst", "left_semi")
 
     @cached_property
     def dim_title(self) -> DataFrame:

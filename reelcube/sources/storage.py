@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 ROOT_SETTING = "reelcube.storage.root"
 # Raise this when a change of code changes tables that are kept from run to run.
-KEPT_FORMAT = 1
+KEPT_FORMAT = 2
 
 
 def storage_root(spark: SparkSession) -> str:
