@@ -28,7 +28,7 @@ from reelcube.plans import (
     version_text,
 )
 from reelcube.plans import feed as feed_plans
-from reelcube.plans.warehouse import ReportView, StarBuild, Warehouse
+from reelcube.plans.warehouse import ReportView, StarBuild, Warehouse, movie_ids
 from reelcube.sources import feed, storage
 from reelcube.sources.raw import RawTables, read_feed_lines, read_title_withdrawals
 from reelcube.streaming import feed_stream, warehouse_stream
@@ -372,12 +372,12 @@ def refresh_warehouse_from_feed(spark: SparkSession, tables_dir: str) -> DataFra
     for source in feed.SOURCE_FIELDS:
         storage.write_parquet(feed.bad_records(lines, source), f"{out}/quarantine/{source}")
     merged = feed_plans.merged_raw(raw, lines)
-    written = RawTables(
-        storage.write_parquet(merged.title_basics, f"{out}/title_basics"),
-        storage.write_parquet(merged.title_akas, f"{out}/title_akas"),
-        storage.write_parquet(merged.title_ratings, f"{out}/title_ratings"),
-    )
-    return build.build_warehouse(spark, written, build.warehouse_store(spark))
+    basics = storage.write_parquet(merged.title_basics, f"{out}/title_basics")
+    versions = feed_plans.marked_versions(raw.title_akas, lines, movie_ids(basics)).drop("withdrawn")
+    versions = storage.write_parquet(versions, f"{out}/title_akas", ["movie"])
+    ratings = storage.write_parquet(merged.title_ratings, f"{out}/title_ratings")
+    written = RawTables(basics, versions.drop("movie"), ratings)
+    return build.build_warehouse(spark, written, build.warehouse_store(spark), versions.where("movie").drop("movie"))
 
 
 def warehouse_rollback(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -458,7 +458,7 @@ def apply_title_withdrawals(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_title_withdrawals(spark, tables_dir),
         storage.run_dir(spark, "apply_title_withdrawals"),
     )
-    build.build_warehouse(spark, applied.remaining, build.warehouse_store(spark))
+    build.build_warehouse(spark, applied.remaining, build.warehouse_store(spark), applied.movie_versions)
     return applied.report
 
 

@@ -78,6 +78,27 @@ def merged_raw(raw: RawTables, feed_lines: DataFrame) -> RawTables:
     )
 
 
+def marked_versions(title_akas: DataFrame, feed_lines: DataFrame, movies: DataFrame, gone: DataFrame | None = None) -> DataFrame:
+    """The rows of :func:`merge_feed_akas`, marked ``movie`` and ``withdrawn``.
+
+    ``movies`` and ``gone`` hold the ``tconst`` of movies and of withdrawn titles. All that is
+    known of a title meets in one row first, so the wide versions are moved only once.
+    """
+    records = good_records(feed_lines, "title.akas")
+    known = movies.select(F.col("tconst").alias("titleId"), F.lit(True).alias("movie")).unionByName(
+        records.select("titleId", F.col("snapshot_at").alias("newest")), allowMissingColumns=True
+    )
+    withdrawn = (movies.limit(0) if gone is None else gone).select(F.col("tconst").alias("titleId"), F.lit(True).alias("withdrawn"))
+    titles = known.unionByName(withdrawn, allowMissingColumns=True).where("titleId is not null").groupBy("titleId").agg(
+        F.max("newest").alias("newest"), *[F.max(mark).alias(mark) for mark in ("movie", "withdrawn")]
+    )
+    # Stored versions belong to no delivery, and stay where there is no newest one.
+    stored = title_akas.select(*AKAS_COLUMNS, F.lit(None).cast("timestamp").alias("snapshot_at"))
+    versions = stored.unionByName(records.select(*AKAS_COLUMNS, "snapshot_at"))
+    marks = [F.coalesce(mark, F.lit(False)).alias(mark) for mark in ("movie", "withdrawn")]
+    return versions.join(titles, "titleId", "left").where("snapshot_at <=> newest").select(*AKAS_COLUMNS, *marks)
+
+
 def _delivered_movie_versions(raw: RawTables, feed_lines: DataFrame) -> DataFrame:
     merged_movies = merge_feed_basics(raw.title_basics, feed_lines).where(is_movie()).select(
         F.col("tconst").alias("titleId")

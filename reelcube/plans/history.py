@@ -9,9 +9,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcube.plans.feed import BASICS_COLUMNS, merge_feed_akas, merge_feed_basics, merge_feed_ratings, merged_raw
+from reelcube.plans.feed import (
+    BASICS_COLUMNS,
+    marked_versions,
+    merge_feed_akas,
+    merge_feed_basics,
+    merge_feed_ratings,
+    merged_raw,
+)
 from reelcube.plans.reports import film_localization, localization_level
-from reelcube.plans.warehouse import ReportView, is_kept_runtime, is_movie
+from reelcube.plans.warehouse import ReportView, is_kept_runtime, is_movie, movie_ids
 from reelcube.sources import storage
 from reelcube.sources.feed import good_records
 from reelcube.sources.raw import RawTables
@@ -94,9 +101,10 @@ def withdrawal_status(notices: DataFrame, feed_lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Withdrawals:
-    """The raw tables without withdrawn titles, and what each notice removed."""
+    """The raw tables without withdrawn titles, the movies' rows of title_akas, and what each notice removed."""
 
     remaining: RawTables
+    movie_versions: DataFrame
     report: DataFrame
 
 
@@ -104,7 +112,8 @@ def apply_withdrawals(raw: RawTables, feed_lines: DataFrame, notices: DataFrame,
     """Apply deliveries and notices; write the merged tables below ``location``.
 
     Each table is written once, with the rows of withdrawn titles in a partition of their
-    own: readers skip it, and the rows stay at hand for the report.
+    own: readers skip it, and the rows stay at hand for the report. Versions of movies have
+    a partition of their own, too, so that a build needn't look for them again.
     """
     status = storage.write_parquet(withdrawal_status(notices, feed_lines), f"{location}/status")
     gone = status.where("withdrawn").select("tconst", F.lit(True).alias("withdrawn"))
@@ -115,15 +124,18 @@ def apply_withdrawals(raw: RawTables, feed_lines: DataFrame, notices: DataFrame,
         ("title_akas", "titleId", "version_rows"),
         ("title_ratings", "tconst", "rating_rows"),
     ):
-        rows = getattr(merged, table)
-        marked = rows.join(gone.withColumnRenamed("tconst", key), key, "left").select(
-            *rows.columns, F.coalesce("withdrawn", F.lit(False)).alias("withdrawn")
-        )
-        written = storage.write_parquet(marked, f"{location}/{table}", ["withdrawn"])
-        remaining[table] = written.where("not withdrawn").drop("withdrawn")
+        if table == "title_akas":
+            marked = marked_versions(raw.title_akas, feed_lines, movie_ids(remaining["title_basics"]), gone)
+            written = storage.write_parquet(marked, f"{location}/{table}", ["withdrawn", "movie"])
+            movie_versions = written.where("not withdrawn and movie").drop("withdrawn", "movie")
+        else:
+            rows = getattr(merged, table)
+            marked = rows.join(gone, key, "left").select(*rows.columns, F.coalesce("withdrawn", F.lit(False)).alias("withdrawn"))
+            written = storage.write_parquet(marked, f"{location}/{table}", ["withdrawn"])
+        remaining[table] = written.where("not withdrawn").drop("withdrawn", "movie")
         removed = written.where("withdrawn").groupBy(F.col(key).alias("tconst")).agg(F.count("*").alias(count))
         report = report.join(removed, "tconst", "left").fillna(0, [count])
-    return Withdrawals(RawTables(**remaining), report)
+    return Withdrawals(RawTables(**remaining), movie_versions, report)
 
 
 def title_trace(
