@@ -423,8 +423,11 @@ class StarBuild:
 
     @cached_property
     def title_version_stats(self) -> DataFrame:
-        if self._writes:
+        if self._writes and self._stage is _pass:
             return title_version_stats(self.counted_versions, counted=True)
+        if self._writes:
+            # Staging holds a title's rows together, so most are summed up before they are moved.
+            return title_version_stats(self.staged_akas)
         # Titles are summed up before movies are picked, so single versions needn't be sorted.
         return title_version_stats(self.raw.title_akas).join(movie_ids(self.raw.title_basics), "tconst", "left_semi")
 

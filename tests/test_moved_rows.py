@@ -4,10 +4,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from reelcube.operators.keys import expand_counted_keys
 from reelcube.plans import feed, reports
-from reelcube.plans.warehouse import ReportView
-from reelcube.sources.raw import FEED_LINES_SCHEMA, TITLE_AKAS_SCHEMA
+from reelcube.plans.warehouse import ReportView, StarBuild, stage_akas, title_version_stats
+from reelcube.sources.raw import FEED_LINES_SCHEMA, TITLE_AKAS_SCHEMA, RawTables
+from reelcube.sources.storage import write_parquet
 
 
 def test_copies_are_numbered_within_their_group_without_another_exchange(spark, capsys):
@@ -55,3 +57,14 @@ def test_cube_spreads_rows_without_moving_them(spark, capsys):
     assert [(r.versions, r.localized_versions, r.movies) for r in total] == [(4, 3, 2)]
     drama = cube.where((F.col("genre_name") == "Drama") & F.col("region_code").isNull() & F.col("language_code").isNull())
     assert {(r.decade, r.versions, r.movies) for r in drama.collect()} == {(None, 3, 1), (1990, 3, 1)}
+
+
+def test_builds_sum_up_titles_where_staging_holds_their_rows_together(spark, tmp_path):
+    def sink(name, df):
+        return write_parquet(df, str(tmp_path / name))
+
+    raw = RawTables.from_parquet(spark, data_dir("sf0.001"))
+    stats = StarBuild(raw, big=sink, small=sink).title_version_stats
+    assert {file.split("/")[-2] for file in stats.inputFiles()} == {"stage_akas"}
+    expected = title_version_stats(stage_akas(raw.title_akas, raw.title_basics))
+    assert sorted(stats.collect()) == sorted(expected.collect())
