@@ -155,7 +155,7 @@ def _shares(sized: DataFrame, ties: Sequence[str], weights: Sequence[float], max
     left = F.col("budget") - F.col("span_start") - (F.sum("words").over(in_order) - F.col("words"))
     taken = F.least(F.greatest(left, F.lit(0)), F.col("words"))
     read = pieces.join(spans, "span").withColumn("taken", taken)
-    kept = [c for c in queued.columns if c not in ("slot", "shuffle", "budget")]
+    kept = [c for c in queued.columns if c not in ("slot", "budget")]
     shares = read.groupBy(*kept).agg(F.coalesce(F.sum("taken"), F.lit(0)).cast("long").alias("taken"))
     finish = F.when(F.col("target") > 0, (F.col("start") + F.col("size")) / F.col("target"))
     return shares.withColumn("finish_time", finish)
@@ -174,13 +174,18 @@ def mixed_corpus(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), max
     keyed = documents.withColumns({"__size": word_count(), "__shuffle": shuffle, "__row": F.monotonically_increasing_id()})
     keyed = write_parquet(keyed, run_dir(documents.sparkSession, "mixture"))
     sized = keyed.select("doc_id", "source", F.col("__size").alias("size"), F.col("__shuffle").alias("shuffle"), F.col("__row").alias("row"))
-    shares = (
-        _shares(sized, ("doc_id", "size", "row"), weights, max_passes)
-        .where("taken > 0")
-        .select(F.col("row").alias("__row"), F.col("taken").alias("__taken"))
-    )
-    passes = F.floor(F.col("__taken") / F.col("__size") + 0.5).cast("int")
-    taken = keyed.join(shares, "__row").where(passes > 0).withColumn("__pass", F.explode(F.sequence(F.lit(1), passes)))
+    shares = _shares(sized, ("doc_id", "size", "row"), weights, max_passes).where("size > 0")
+    # The mix reads every queue from its start. All rows up to the last one read in the
+    # latest pass are thus taken equally often, and those after it once less or as often.
+    passes = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    last = F.max(F.struct(passes.alias("passes"), F.struct("shuffle", "doc_id", "size", "row").alias("place")))
+    ends = shares.groupBy(F.col("source").alias("__source")).agg(last.alias("__last"), F.min(passes).alias("__fewest"))
+    # With a stored row for each source, Spark knows that the texts needn't be moved to meet them.
+    ends = write_parquet(ends, run_dir(documents.sparkSession, "mixture"))
+    place = F.struct("__shuffle", "doc_id", "__size", "__row")
+    passes = F.when(place <= F.col("__last.place"), F.col("__last.passes")).otherwise(F.col("__fewest"))
+    queues = keyed.where("__size > 0").join(ends, F.col("source").eqNullSafe(F.col("__source")))
+    taken = queues.where(passes > 0).withColumn("__pass", F.explode(F.sequence(F.lit(1), passes)))
     added = {"mix_pass": "__pass", "mix_words": "__size"}
     new = [F.col(held).alias(name) for name, held in added.items() if name not in documents.columns]
     return taken.select(*own_columns(documents), *new)

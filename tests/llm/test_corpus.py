@@ -367,6 +367,26 @@ def test_texts_of_the_mix_stay_whole(spark):
     assert sorted((r.doc_id, r.text, r.mix_pass) for r in got) == [(k, rows[k - 1][1], 1) for k in (1, 2, 3)]
 
 
+def test_texts_are_mixed_where_they_lie(spark, capsys):
+    # Made-up texts of random digits; one source has no name, one is small and read three times.
+    rows = spark.range(600).selectExpr(
+        "id doc_id", "concat_ws(' ', transform(sequence(1, 1 + id % 40), n -> sha2(string(id * 100 + n), 256))) text",
+        "'en' lang", "case when id % 30 = 0 then 's2' when id % 3 = 1 then 's1' end source", "0 n_chars",
+    )
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        mixed = mixing.mixed_corpus(rows)
+        mixed.explain()
+        assert "Exchange hashpartitioning" not in capsys.readouterr().out
+        got = {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shares = mixing.mixture(rows).collect()
+    want = {r.doc_id: int(r.taken / r.size + 0.5) for r in shares}
+    assert got == {doc_id: passes for doc_id, passes in want.items() if passes} and set(want.values()) >= {0, 1, 3}
+
+
 def test_full_sources_pass_their_excess_on(spark):
     sizes = spark.createDataFrame([("a", 1000), ("b", 10), (None, 90)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
